@@ -204,6 +204,7 @@ def apply_days(
     checks: Sequence[Check] = DEFAULT_CHECKS,
     write_reports: bool = True,
     broadcast_limit: int = 2_000_000,
+    audit: bool = False,
 ) -> RunResult:
     """Load the days [start, end] in order onto the warehouse; returns per-day outcomes.
 
@@ -226,6 +227,11 @@ def apply_days(
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
+    base_sizes = None
+    if audit:
+        base_sizes = {"customers": wh.customers().count(), "products": wh.products().count(),
+                      "orders": wh.facts().count()}
+
     # Dimensions: one groupBy per table over target + batches, through scratch.
     merged_c = merge_dimension(wh.customers(), plan.customers, "customer_id", CUSTOMER_ATTRS, "ds")
     tmp_c = wh.scratch("customers")
@@ -285,13 +291,54 @@ def apply_days(
         rows.append({"ds": d["ds"], "outcome": outcome, "order_count": count,
                      "threshold": threshold, "status": status})
 
-    result = RunResult(rows, wh, plan)
+    result = RunResult(rows, wh, plan, {"counts": counts, "touched": touched})
+    if audit:
+        audit_rows = load_audit(plan, merged_c, spark.read.parquet(tmp_p),
+                                spark.read.parquet(tmp_f) if touched else None, base_sizes)
+        audit_rows.write.mode("append").parquet(f"{wh.root}/audit")
+        result.extras["audit_path"] = f"{wh.root}/audit"
     if write_reports:
         write_anomalies(wh, [r for r in rows if r["status"] == LOW])
         wh.append_run_log(result.to_df(spark))
     return result
 
 
+AUDIT_DDL = "ds DATE, target STRING, records BIGINT, batch BIGINT, inserted BIGINT, updated BIGINT, unchanged BIGINT"
+
+
+def load_audit(plan: DayPlan, merged_c: DataFrame, merged_p: DataFrame, merged_f: DataFrame | None,
+               base_sizes: dict) -> DataFrame:
+    """Per (day, target) whose merge ran: staged records, batch rows, inserted, updated, unchanged keys.
+
+    Inserted keys are those first loaded on that day; the target size before a
+    day is the size before the run plus the keys inserted on earlier days.
+    """
+    spark = merged_c.sparkSession
+
+    def by_day(df: DataFrame, col: str) -> dict:
+        return {r[0]: r[1] for r in df.groupBy(col).count().collect()}
+
+    sources = {
+        "customers": (plan.staged_customers, plan.customers, merged_c, "customers_ran"),
+        "products": (plan.staged_products, plan.products, merged_p, "products_ran"),
+        "orders": (plan.staged_orders, plan.facts, merged_f, "orders_ran"),
+    }
+    rows = []
+    for target, (staged, batch, merged, ran_key) in sources.items():
+        records = by_day(staged, "feed_date")
+        batches = by_day(batch, "ds")
+        inserted = by_day(merged, "first_loaded") if merged is not None else {}
+        size = base_sizes[target]
+        for d in plan.days:
+            day = d["ds"]
+            if d[ran_key]:
+                b, ins = batches.get(day, 0), inserted.get(day, 0)
+                upd = b - ins
+                rows.append((day, target, records.get(day, 0), b, ins, upd, size - upd))
+                size += ins
+    return spark.createDataFrame(rows, AUDIT_DDL)
+
+
 def _default_check_values(spark: SparkSession, wh: Warehouse, merged_c: DataFrame, plan: DayPlan):
     """Per-day pass/fail of the two built-in checks, from small aggregates."""
     firsts = {r[0]: r[1] for r in merged_c.groupBy("first_loaded").count().collect()}
