@@ -26,6 +26,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
+import time
+from contextlib import contextmanager
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -51,6 +54,19 @@ from tallyhouse.plans.warehouse import Warehouse, day_spine
 from tallyhouse.schemas import CUSTOMER_ATTRS, FACT_COLS, FEEDS, PRODUCT_ATTRS
 from tallyhouse.sources.files import write_text
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str):
+    """Log how long one step of a run takes (INFO level)."""
+    t0 = time.perf_counter()
+    try:
+        yield
+    finally:
+        log.info("step %s took %.2fs", name, time.perf_counter() - t0)
+
+
 RESULT_DDL = "ds DATE, outcome STRING, order_count BIGINT, threshold INT, status STRING"
 
 # Day outcomes, in the order the steps of a daily run can stop.
@@ -75,15 +91,12 @@ class DayPlan:
     staged_customers: DataFrame
     staged_products: DataFrame
     load_ts: Column | None = None
+    batch_rows: dict = field(default_factory=dict)
 
     def days_where(self, key: str) -> list[dt.date]:
         return [d["ds"] for d in self.days if d[key]]
 
 
-def _day_flags(spark: SparkSession, frame: DataFrame, name: str) -> set:
-    return {r[0] for r in frame.collect()} if frame is not None else set()
-
-
 def plan_days(
     spark: SparkSession,
     feeds: Feeds,
@@ -110,15 +123,39 @@ def plan_days(
     valid = filter_valid_orders(s_orders.drop("bad"))
     projected = project_fact(valid, load_ts)
 
-    ready = _day_flags(spark, present, "ready")
-    bad_stage = (
-        _day_flags(spark, failed_days(s_orders), "o")
-        | _day_flags(spark, failed_days(s_customers), "c")
-        | _day_flags(spark, failed_days(s_products), "p")
-    )
-    bad_cust = _day_flags(spark, cust_days.where("conflict").select("feed_date").distinct(), "c")
-    bad_prod = _day_flags(spark, prod_days.where("conflict").select("feed_date").distinct(), "p")
-    bad_orders = _day_flags(spark, fact_batch_conflicts(projected), "o")
+    # Every per-day decision in one Spark job: a union of small per-day aggregates.
+    def tagged(df: DataFrame, kind: str, count: bool = False) -> DataFrame:
+        if count:
+            df = df.groupBy("feed_date").agg(F.count(F.lit(1)).alias("n"))
+        else:
+            df = df.select("feed_date", F.lit(1).cast("bigint").alias("n"))
+        return df.select(F.lit(kind).alias("kind"), F.col("feed_date").alias("ds"), "n")
+
+    parts = [
+        tagged(present, "ready"),
+        tagged(failed_days(s_orders), "bad_stage"),
+        tagged(failed_days(s_customers), "bad_stage"),
+        tagged(failed_days(s_products), "bad_stage"),
+        tagged(cust_days.where("conflict").select("feed_date").distinct(), "bad_cust"),
+        tagged(prod_days.where("conflict").select("feed_date").distinct(), "bad_prod"),
+        tagged(fact_batch_conflicts(projected), "bad_orders"),
+        tagged(cust_days, "n_cust", count=True),
+        tagged(prod_days, "n_prod", count=True),
+        tagged(projected, "n_orders", count=True),
+    ]
+    flags_df = parts[0]
+    for p in parts[1:]:
+        flags_df = flags_df.unionByName(p)
+    flags: dict[str, dict] = {}
+    for r in flags_df.collect():
+        flags.setdefault(r["kind"], {})[r["ds"]] = r["n"]
+    ready = set(flags.get("ready", {}))
+    bad_stage = set(flags.get("bad_stage", {}))
+    bad_cust = set(flags.get("bad_cust", {}))
+    bad_prod = set(flags.get("bad_prod", {}))
+    bad_orders = set(flags.get("bad_orders", {}))
+    batch_rows = {"customers": flags.get("n_cust", {}), "products": flags.get("n_prod", {}),
+                  "orders": flags.get("n_orders", {})}
 
     days = []
     day = start
@@ -159,6 +196,7 @@ def plan_days(
         staged_customers=s_customers,
         staged_products=s_products,
         load_ts=load_ts,
+        batch_rows=batch_rows,
     )
 
 
@@ -178,7 +216,7 @@ class RunResult:
         )
 
 
-def _touched_fact_dates(wh: Warehouse, batch: DataFrame, broadcast_limit: int) -> list[dt.date]:
+def _touched_fact_dates(facts: DataFrame, batch: DataFrame, n_rows: int, broadcast_limit: int) -> list[dt.date]:
     """Order dates a fact batch touches: stored dates of known ids plus the batch's own dates.
 
     Known ids are found with a semi-join on (order_id, order_date) of the whole
@@ -186,9 +224,8 @@ def _touched_fact_dates(wh: Warehouse, batch: DataFrame, broadcast_limit: int) -
     count shows it is under ``broadcast_limit`` ids; otherwise both sides shuffle.
     """
     ids = batch.select("order_id").distinct()
-    n_ids = ids.count()
-    stored = wh.facts().select("order_id", "order_date")
-    probe = F.broadcast(ids) if n_ids <= broadcast_limit else ids
+    stored = facts.select("order_id", "order_date")
+    probe = F.broadcast(ids) if n_rows <= broadcast_limit else ids
     known_dates = stored.join(probe, "order_id", "left_semi").select("order_date").distinct()
     batch_dates = batch.select("order_date").distinct()
     return sorted({r[0] for r in known_dates.unionByName(batch_dates).distinct().collect()})
@@ -205,6 +242,7 @@ def apply_days(
     write_reports: bool = True,
     broadcast_limit: int = 2_000_000,
     audit: bool = False,
+    only_days: Sequence[dt.date] | None = None,
 ) -> RunResult:
     """Load the days [start, end] in order onto the warehouse; returns per-day outcomes.
 
@@ -213,9 +251,11 @@ def apply_days(
     have changed before stopping, and later days still run.
     """
     spark = wh.spark
-    plan = plan_days(spark, feeds, start, end, load_ts)
+    with _step("plan"):
+        plan = plan_days(spark, feeds, start, end, load_ts)
 
     # Staging tables: the range's typed rows, one partition per load day.
+    t_stage = time.perf_counter()
     for name, staged in (("orders", plan.staged_orders), ("customers", plan.staged_customers),
                          ("products", plan.staged_products)):
         ok_days = plan.days_where("staged")
@@ -227,50 +267,70 @@ def apply_days(
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
+    log.info("step staging took %.2fs", time.perf_counter() - t_stage)
+    facts_now = wh.facts()  # one file listing per run; reused by every step below
     base_sizes = None
     if audit:
         base_sizes = {"customers": wh.customers().count(), "products": wh.products().count(),
-                      "orders": wh.facts().count()}
+                      "orders": facts_now.count()}
 
     # Dimensions: one groupBy per table over target + batches, through scratch.
-    merged_c = merge_dimension(wh.customers(), plan.customers, "customer_id", CUSTOMER_ATTRS, "ds")
-    tmp_c = wh.scratch("customers")
-    merged_c.write.parquet(tmp_c)
-    merged_c = spark.read.parquet(tmp_c)
-    wh.replace_dimension(merged_c, "customers")
-
-    merged_p = merge_dimension(wh.products(), plan.products, "product_id", PRODUCT_ATTRS, "ds")
-    tmp_p = wh.scratch("products")
-    merged_p.write.parquet(tmp_p)
-    wh.replace_dimension(spark.read.parquet(tmp_p), "products")
+    # A dimension with no batch rows on the days its merge runs is left as is.
+    merged = {}
+    for which, batch, key, attrs, ran in (
+        ("customers", plan.customers, "customer_id", CUSTOMER_ATTRS, "customers_ran"),
+        ("products", plan.products, "product_id", PRODUCT_ATTRS, "products_ran"),
+    ):
+        rows_in = sum(plan.batch_rows.get(which, {}).get(day, 0) for day in plan.days_where(ran))
+        current = wh.customers() if which == "customers" else wh.products()
+        if rows_in == 0:
+            merged[which] = current.withColumn("first_loaded", F.lit(TARGET_ORDER).cast("date"))
+            continue
+        with _step(f"merge {which}"):
+            tmp = wh.scratch(which)
+            merge_dimension(current, batch, key, attrs, "ds").write.parquet(tmp)
+            merged[which] = spark.read.parquet(tmp)
+            wh.replace_dimension(merged[which], which)
+    merged_c = merged["customers"]
 
     # Fact: merge only the touched order dates, through scratch.
     loaded_days = plan.days_where("orders_ran")
-    touched = _touched_fact_dates(wh, plan.facts, broadcast_limit) if loaded_days else []
+    with _step("touched dates"):
+        n_batch = sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days)
+        touched = _touched_fact_dates(facts_now, plan.facts, n_batch, broadcast_limit) if n_batch else []
     counts: dict[dt.date, int] = {}
+    merged_f = None
     if touched:
-        target = wh.facts().where(F.col("order_date").isin(touched))
-        merged_f = merge_fact(target, plan.facts, "ds")
+        target = facts_now.where(F.col("order_date").isin(touched))
         tmp_f = wh.scratch("facts")
-        merged_f.write.parquet(tmp_f)
+        with _step("merge facts"):
+            merge_fact(target, plan.facts, "ds").write.parquet(tmp_f)
         merged_f = spark.read.parquet(tmp_f)
         for r in (merged_f.where(F.col("order_date").isin(loaded_days))
                   .groupBy("order_date")
                   .agg(F.count_if(F.col("first_loaded") <= F.col("order_date")).alias("n"))
                   .collect()):
             counts[r[0]] = r[1]
-        wh.replace_fact_dates(merged_f.select(*FACT_COLS))
     untouched = [d for d in loaded_days if d not in set(touched)]
     if untouched:
-        for r in (wh.facts().where(F.col("order_date").isin(untouched))
+        for r in (facts_now.where(F.col("order_date").isin(untouched))
                   .groupBy("order_date").count().collect()):
             counts[r[0]] = r[1]
+    null_keys = None
+    if checks is DEFAULT_CHECKS and loaded_days:
+        null_keys = facts_now.agg(
+            F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull())).collect()[0][0]
+    if merged_f is not None:
+        with _step("write fact dates"):
+            wh.replace_fact_dates(merged_f.select(*FACT_COLS))
 
     # Checks as of each loaded day.  Merges never add a null key to the fact
     # (valid rows have both keys and frozen keys come from a valid delivery),
     # and the customer count only grows, so each day's values follow from the
     # first-loaded day of every customer key.
-    check_values = _default_check_values(spark, wh, merged_c, plan) if checks is DEFAULT_CHECKS else None
+    check_values = None
+    if checks is DEFAULT_CHECKS and loaded_days:
+        check_values = _default_check_values(merged_c, null_keys)
     final_check_failed = False
     if checks is not DEFAULT_CHECKS and loaded_days:
         final_check_failed = not all(r["passed"] for r in run_checks(spark, checks, wh, raise_on_failure=False).collect())
@@ -291,15 +351,18 @@ def apply_days(
         rows.append({"ds": d["ds"], "outcome": outcome, "order_count": count,
                      "threshold": threshold, "status": status})
 
+    if only_days is not None:
+        keep = set(only_days)
+        rows = [r for r in rows if r["ds"] in keep]
     result = RunResult(rows, wh, plan, {"counts": counts, "touched": touched})
     if audit:
-        audit_rows = load_audit(plan, merged_c, spark.read.parquet(tmp_p),
-                                spark.read.parquet(tmp_f) if touched else None, base_sizes)
+        audit_rows = load_audit(plan, merged_c, merged["products"], merged_f, base_sizes)
         audit_rows.write.mode("append").parquet(f"{wh.root}/audit")
         result.extras["audit_path"] = f"{wh.root}/audit"
     if write_reports:
-        write_anomalies(wh, [r for r in rows if r["status"] == LOW])
-        wh.append_run_log(result.to_df(spark))
+        with _step("reports"):
+            write_anomalies(wh, [r for r in rows if r["status"] == LOW])
+            wh.append_run_log(result.to_df(spark))
     return result
 
 
@@ -339,16 +402,12 @@ def load_audit(plan: DayPlan, merged_c: DataFrame, merged_p: DataFrame, merged_f
     return spark.createDataFrame(rows, AUDIT_DDL)
 
 
-def _default_check_values(spark: SparkSession, wh: Warehouse, merged_c: DataFrame, plan: DayPlan):
-    """Per-day pass/fail of the two built-in checks, from small aggregates."""
+def _default_check_values(merged_c: DataFrame, null_keys: int):
+    """Per-day pass/fail of the two built-in checks, from one small aggregate."""
     firsts = {r[0]: r[1] for r in merged_c.groupBy("first_loaded").count().collect()}
-    null_keys = wh.facts().agg(
-        F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull())
-    ).collect()[0][0]
-    target_day = dt.date.fromisoformat(TARGET_ORDER)
 
     def passed(day: dt.date) -> bool:
-        customers = sum(n for first, n in firsts.items() if first == target_day or first <= day)
+        customers = sum(n for first, n in firsts.items() if first <= day)
         return customers >= 1 and null_keys <= 0
 
     return passed

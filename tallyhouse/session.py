@@ -23,6 +23,11 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # The fact table has one folder per order date (about 365 a year).  Listing
+    # that many folders from the driver is faster than a distributed listing job,
+    # which Spark would otherwise launch on every fresh read above 32 folders.
+    if int(conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")) < 1024:
+        conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     return spark
 
 

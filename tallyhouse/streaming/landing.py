@@ -1,7 +1,7 @@
 """Loading order files as they land, each with its day's dimension files.
 
-A file stream over ``landing/orders`` (JSON lines, fixed schema, one file per
-micro-batch) drives ``foreachBatch``.  Each batch loads its file's day through
+A file stream over ``landing/orders`` (JSON lines, fixed schema) drives
+``foreachBatch``.  Each batch loads the days of its files, in date order, through
 the same set-based engine as the batch jobs (staging, customer, product and
 order merges, checks, volume, anomaly file, run log), stamped with the day's
 scheduled load time.  Late orders of any age are accepted: nothing is dropped
@@ -60,27 +60,25 @@ def _orders_as_feed(batch: DataFrame) -> DataFrame:
     )
 
 
-def _dimension_feed(spark: SparkSession, base: str, feed: str, day: dt.date, cols) -> DataFrame:
-    scanned = scan_csv(spark, [f"{base}/{feed_file_path(feed, day)}"], cols)
+def _dimension_feed(spark: SparkSession, base: str, feed: str, days: list[dt.date], cols) -> DataFrame:
+    scanned = scan_csv(spark, [f"{base}/{feed_file_path(feed, d)}" for d in days], cols)
     id_col = cols[0]
     return scanned.select(
         F.col("line").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"),
         F.col(id_col).cast("bigint").alias(id_col), *cols[1:])
 
 
-def load_landed_day(spark: SparkSession, base: str, wh: Warehouse, day: dt.date, orders: DataFrame,
-                    threshold: int):
-    """Load one landed day (orders given, dimension files read from the landing folder)."""
+def load_landed_days(spark: SparkSession, base: str, wh: Warehouse, days: list[dt.date], orders: DataFrame,
+                     threshold: int):
+    """Load landed days in date order as one set-based run (orders given, dimension files read)."""
     files = spark.createDataFrame(
-        [(feed_file_path(f, day), f, day) for f in ("customers", "products", "orders")],
+        [(feed_file_path(f, d), f, d) for d in days for f in ("customers", "products", "orders")],
         "file_path STRING, feed STRING, feed_date DATE")
-    feeds = Feeds(
-        orders=orders,
-        customers=_dimension_feed(spark, base, "customers", day, CUSTOMER_CSV),
-        products=_dimension_feed(spark, base, "products", day, PRODUCT_CSV),
-        files=files,
-    )
-    return apply_days(wh, feeds, day, day, threshold)
+    feeds = Feeds(orders=orders,
+                  customers=_dimension_feed(spark, base, "customers", days, CUSTOMER_CSV),
+                  products=_dimension_feed(spark, base, "products", days, PRODUCT_CSV),
+                  files=files)
+    return apply_days(wh, feeds, min(days), max(days), threshold, only_days=days)
 
 
 def _committed(spark: SparkSession, wh: Warehouse, batch_id: int) -> bool:
@@ -110,20 +108,19 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         if exists(spark, pending_path):
             retry = [r[0] for r in spark.read.parquet(pending_path).select("ds").distinct().collect()
                      if r[0] not in days and _dims_landed(spark, base, r[0])]
-        still_pending, loaded = [], []
-        for day in sorted(retry):
-            orders = _orders_as_feed(
-                spark.read.schema(ORDER_SCAN_DDL).json(f"{base}/{feed_file_path('orders', day)}")
-                .withColumn("_file", F.col("_metadata.file_path")))
-            load_landed_day(spark, base, wh, day, orders, threshold)
-            loaded.append(day)
-        for day in days:
-            if not _dims_landed(spark, base, day):
-                still_pending.append(day)
-                continue
-            orders = _orders_as_feed(batch.where(_day_of(F.col("_file")) == F.lit(day)))
-            load_landed_day(spark, base, wh, day, orders, threshold)
-            loaded.append(day)
+        ready = [d for d in days if _dims_landed(spark, base, d)]
+        still_pending = [d for d in days if d not in ready]
+        loaded = []
+        if retry:
+            paths = [f"{base}/{feed_file_path('orders', d)}" for d in sorted(retry)]
+            orders = _orders_as_feed(spark.read.schema(ORDER_SCAN_DDL).json(paths)
+                                     .withColumn("_file", F.col("_metadata.file_path")))
+            load_landed_days(spark, base, wh, sorted(retry), orders, threshold)
+            loaded += sorted(retry)
+        if ready:
+            orders = _orders_as_feed(batch.where(_day_of(F.col("_file")).isin(ready)))
+            load_landed_days(spark, base, wh, ready, orders, threshold)
+            loaded += ready
         if interrupt is not None and interrupt(batch_id, days):
             raise InterruptedBatch(f"batch {batch_id} stopped before its commit")
         old_pending = []
@@ -141,12 +138,17 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
 
 
 def start_landing_stream(spark: SparkSession, base: str, wh: Warehouse, checkpoint: str, threshold: int = 10,
-                         interrupt=None) -> StreamingQuery:
-    """Process every order file landed so far (availableNow), one file per micro-batch."""
+                         interrupt=None, max_files_per_batch: int | None = None) -> StreamingQuery:
+    """Process every order file landed so far (availableNow).
+
+    A micro-batch takes all files that landed since the last one (or at most
+    ``max_files_per_batch``); its days load in date order as one set-based run.
+    """
+    reader = spark.readStream.schema(ORDER_SCAN_DDL)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = (
-        spark.readStream.schema(ORDER_SCAN_DDL)
-        .option("maxFilesPerTrigger", 1)
-        .json(f"{base}/landing/orders")
+        reader.json(f"{base}/landing/orders")
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )
     return (
