@@ -52,7 +52,7 @@ def stream_daily_counts(spark: SparkSession, source: DataFrame, state: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
-        staged = stage_orders(batch).drop("bad")
+        staged = drop_failed_days(stage_orders(batch))
         valid = staged.where(valid_order() & F.col("order_timestamp").isNotNull()).select(
             F.to_date("order_timestamp").alias("order_date"), "order_id")
         recs = valid.groupBy("order_date").agg(F.count(F.lit(1)).alias("records"))
