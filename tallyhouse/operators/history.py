@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import NULL_MARKERS, is_marker, is_padded, strip_ws
 from tallyhouse.operators.merge import dimension_day_batches
-from tallyhouse.operators.staging import drop_failed_days, stage_customers, stage_orders, stage_products
+from tallyhouse.operators.staging import drop_failed_days, spread, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.operators.projection import project_fact
 from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_LIMITS, PRODUCT_ATTRS, PRODUCT_LIMITS
@@ -23,7 +23,7 @@ from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_LIMITS, P
 
 def staged_order_history(order_feed: DataFrame) -> DataFrame:
     """All staged order rows of the days whose staging succeeded (feed_date kept)."""
-    return drop_failed_days(stage_orders(order_feed))
+    return drop_failed_days(stage_orders(spread(order_feed)))
 
 
 def quarantine_invalid_orders(order_feed: DataFrame) -> DataFrame:

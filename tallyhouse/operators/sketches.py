@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.temporal import parse_wallclock
+from tallyhouse.operators.staging import spread
 
 
 def order_day(col: str = "order_timestamp") -> Column:
@@ -28,7 +29,7 @@ def order_day(col: str = "order_timestamp") -> Column:
 
 def approx_customers_per_day(order_feed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct ordering customers per order day; exact where the estimate is small."""
-    rows = order_feed.select(order_day().alias("order_date"), "customer_id").where(
+    rows = spread(order_feed).select(order_day().alias("order_date"), "customer_id").where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
     )
     est = rows.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))

@@ -22,6 +22,20 @@ from tallyhouse.functions.text import NULL_MARKERS, clean_text
 from tallyhouse.schemas import CUSTOMER_LIMITS, ORDER_LIMITS, PRODUCT_LIMITS
 
 
+def spread(df: DataFrame, key: str = "record_id") -> DataFrame:
+    """Hash-spread rows over all cores when the scan yields fewer partitions than cores.
+
+    Typing is CPU-heavy (regex parsing, rounding, trimming).  A feed stored as
+    one large row group would otherwise be typed by a single task; a large,
+    well-split input is left alone (no shuffle).  Checking the partition count
+    plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def _any(flags: Sequence[Column]) -> Column:
     out = F.lit(False)
     for f in flags:

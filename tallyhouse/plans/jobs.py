@@ -223,3 +223,39 @@ def resume_and_finish(wh: Warehouse, feeds, end: dt.date, threshold: int = 10):
 
 def run_log_rows(wh: Warehouse) -> DataFrame:
     return wh.run_log().select(*[c.split(" ")[0] for c in RESULT_DDL.split(", ")])
+
+
+# ---- storage layout and reports ---------------------------------------------------
+
+def stored_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored fact table in the warehouse layout and read it back.
+
+    One folder per order_date (a date filter reads one folder), rows sorted by
+    customer within a date, Parquet bloom filters on product and customer ids.
+    """
+    from tallyhouse.plans.warehouse import write_fact_layout
+
+    configure(spark)
+    path = f"{work_root(spark, 'fact-layout')}/fact_orders"
+    write_fact_layout(read_table(spark, data_dir, "stored_orders"), path)
+    return spark.read.schema(FACT_DDL).parquet(path).select(*FACT_COLS)
+
+
+def anomaly_report(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END,
+                   threshold: int = 10, base: str | None = None) -> DataFrame:
+    """Write one JSON report per low-volume day of the stored facts; return the files as read back."""
+    from tallyhouse.plans.load import write_anomalies
+    from tallyhouse.plans.warehouse import Warehouse
+
+    configure(spark)
+    wh = Warehouse(spark, base or work_root(spark, "anomalies"))
+    status = stored_volume_status(spark, data_dir, start, end, threshold).where(F.col("status") == "LOW_VOLUME")
+    low = [{"ds": dt.date.fromisoformat(r["date"]), "order_count": r["order_count"], "threshold": r["threshold"],
+            "status": r["status"]} for r in status.collect()]
+    paths = write_anomalies(wh, low)
+    if not paths:
+        return spark.createDataFrame([], "file_name STRING, date STRING, order_count BIGINT, threshold INT, status STRING")
+    back = spark.read.option("multiLine", "true").schema(
+        "date STRING, order_count BIGINT, threshold INT, status STRING").json(paths)
+    return back.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+                       "date", "order_count", "threshold", "status")

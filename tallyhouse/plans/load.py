@@ -46,7 +46,7 @@ from tallyhouse.operators.merge import (
 )
 from tallyhouse.operators.projection import project_fact
 from tallyhouse.operators.quality import DEFAULT_CHECKS, Check, run_checks
-from tallyhouse.operators.staging import failed_days, stage_customers, stage_orders, stage_products
+from tallyhouse.operators.staging import failed_days, spread, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import filter_valid_orders
 from tallyhouse.operators.volume import LOW, NORMAL
 from tallyhouse.plans.feeds import Feeds
@@ -104,8 +104,13 @@ def plan_days(
     end: dt.date,
     load_ts: Column | None = None,
     markers: Sequence[str] = NULL_MARKERS,
+    staged: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> DayPlan:
-    """Decide every day of [start, end] and build the merge batches of the days that load."""
+    """Decide every day of [start, end] and build the merge batches of the days that load.
+
+    ``staged`` may pass already typed (orders, customers, products) rows with
+    their ``bad`` flags, e.g. read back from the staging tables.
+    """
     f = feeds.between(start, end)
     present = (
         f.files.where(F.col("feed").isin(list(FEEDS)))
@@ -114,9 +119,9 @@ def plan_days(
         .where(F.col("n") == len(FEEDS))
         .select("feed_date")
     )
-    s_orders = stage_orders(f.orders)
-    s_customers = stage_customers(f.customers, markers)
-    s_products = stage_products(f.products, markers)
+    if staged is None:
+        staged = stage_feeds(f, markers)
+    s_orders, s_customers, s_products = staged
 
     cust_days = dimension_day_batches(s_customers, "customer_id", CUSTOMER_ATTRS)
     prod_days = dimension_day_batches(s_products, "product_id", PRODUCT_ATTRS)
@@ -200,6 +205,34 @@ def plan_days(
     )
 
 
+def stage_feeds(feeds: Feeds, markers: Sequence[str] = NULL_MARKERS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed rows of the three feeds with their per-row ``bad`` flags."""
+    return (stage_orders(spread(feeds.orders)), stage_customers(feeds.customers, markers),
+            stage_products(feeds.products, markers))
+
+
+def write_staging(wh: Warehouse, staged: tuple[DataFrame, DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replace the staging tables' days with these rows; returns the tables read back.
+
+    Staging is the load's materialisation point: the typing (regex parsing,
+    rounding, trimming) runs once, every later step reads typed columns, and
+    the lineage is cut at a table on shared storage.  Rows keep their ``bad``
+    flag, so a failed day's rows stay visible for diagnosis.
+    """
+    spark = wh.spark
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    out = []
+    try:
+        for name, df in zip(("orders", "customers", "products"), staged):
+            path = f"{wh.root}/staging/{name}"
+            df.hint("rebalance", "feed_date").write.mode("overwrite").partitionBy("feed_date").parquet(path)
+            out.append(spark.read.schema(df.schema).parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    return tuple(out)
+
+
 @dataclass
 class RunResult:
     """Per-day outcome rows of a run and where its tables live."""
@@ -251,23 +284,13 @@ def apply_days(
     have changed before stopping, and later days still run.
     """
     spark = wh.spark
+    with _step("staging"):
+        written = write_staging(wh, stage_feeds(feeds.between(start, end)))
+        staged = tuple(df.where(F.col("feed_date").between(F.lit(start), F.lit(end))) for df in written)
     with _step("plan"):
-        plan = plan_days(spark, feeds, start, end, load_ts)
-
-    # Staging tables: the range's typed rows, one partition per load day.
-    t_stage = time.perf_counter()
-    for name, staged in (("orders", plan.staged_orders), ("customers", plan.staged_customers),
-                         ("products", plan.staged_products)):
-        ok_days = plan.days_where("staged")
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (staged.where(F.col("feed_date").isin(ok_days)).drop("bad")
-             .write.mode("overwrite").partitionBy("feed_date").parquet(f"{wh.root}/staging/{name}"))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-    log.info("step staging took %.2fs", time.perf_counter() - t_stage)
+        plan = plan_days(spark, feeds, start, end, load_ts, staged=staged)
+
+
     facts_now = wh.facts()  # one file listing per run; reused by every step below
     base_sizes = None
     if audit:

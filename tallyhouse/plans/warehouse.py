@@ -34,12 +34,13 @@ FACT_WRITE_OPTIONS = {
 def write_fact_layout(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write fact rows: one folder per order date, sorted by customer, bloom-filtered ids.
 
-    The repartition on ``order_date`` sends each date to one writer task so a
-    date's folder holds few files; AQE splits a skewed date automatically.
+    The rebalance on ``order_date`` gathers each date into few writer tasks so a
+    date's folder holds few files, while adaptive execution splits a hot date
+    across several tasks and merges small ones.
     """
     (
         df.select(*FACT_COLS)
-        .repartition("order_date")
+        .hint("rebalance", "order_date")
         .sortWithinPartitions("order_date", "customer_id", "product_id")
         .write.mode(mode)
         .options(**FACT_WRITE_OPTIONS)
