@@ -3,11 +3,7 @@
 The daily series has one row per day, so its windows run in one ordered
 partition; the heavy work is the aggregation of orders into the series.
 
-Forecast model: the level is the mean of the last four weeks, de-seasonalised
-by weekday factors estimated over the last twelve weeks; a forecast is
-level x weekday factor.  The 80% interval comes from the 10% and 90%
-quantiles of actual/predicted ratios of the same model back-tested one week
-ahead over the training history.
+See :func:`forecast_daily_volume` for the forecast model.
 """
 
 from __future__ import annotations
@@ -36,44 +32,48 @@ def daily_valid_orders(stored_orders: DataFrame, order_feed: DataFrame, start, e
     return spine.join(counts, "date", "left").select("date", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
 
 
-def _seasonal_fit(series: DataFrame) -> DataFrame:
-    """Per day: the one-week-ahead prediction from the 12 weeks (weekday factors) and 4 weeks (level) before it."""
+def _weekday_factors(hist: DataFrame, last: dt.date, weeks: int) -> DataFrame:
+    """Median ratio of each weekday's count to its centred 7-day mean, normalised to average 1."""
     w = Window.orderBy("date")
-    dow = F.dayofweek("date")
-    s = series.withColumn("dow", dow)
-    mean84 = F.avg("orders").over(w.rowsBetween(-90, -7))
-    s = s.withColumn("_m84", mean84)
-    dow_w = Window.partitionBy("dow").orderBy("date")
-    s = s.withColumn("_dow_mean", F.avg("orders").over(dow_w.rowsBetween(-12, -1)))
-    s = s.withColumn("_factor", F.col("_dow_mean") / F.col("_m84"))
-    level = F.avg(F.col("orders") / F.col("_factor")).over(w.rowsBetween(-34, -7))
-    return s.withColumn("pred", level * F.col("_factor"))
-
-
-def forecast_daily_volume(series: DataFrame, horizon: int = 14) -> DataFrame:
-    """Forecast the ``horizon`` days after the series with an 80% interval."""
-    last = series.agg(F.max("date")).collect()[0][0]
+    ratios = hist.select(
+        "date", (F.col("orders") / F.avg("orders").over(w.rowsBetween(-3, 3))).alias("r"),
+        F.count(F.lit(1)).over(w.rowsBetween(-3, 3)).alias("_n"),
+    ).where((F.col("_n") == 7) & (F.col("date") > F.lit(last - dt.timedelta(days=7 * weeks))))
+    med = ratios.groupBy(F.dayofweek("date").alias("dow")).agg(F.percentile_approx("r", 0.5, 10000).alias("m"))
+    mean = med.agg(F.avg("m")).collect()[0][0] or 1.0
+    return med.select("dow", (F.col("m") / F.lit(mean)).alias("factor"))
+
+
+def forecast_daily_volume(series: DataFrame, horizon: int = 14, weeks: int = 8, level_days: int = 21) -> DataFrame:
+    """Forecast the ``horizon`` days after the series with an 80% interval.
+
+    Weekday factors are the median ratio of a weekday's count to its centred
+    7-day mean over the last ``weeks`` weeks; the level is the median of the
+    de-seasonalised counts of the last ``level_days`` days (robust to a failed
+    or exceptional day).  The interval comes from the 10% and 90% quantiles of
+    actual/predicted of the same model back-tested one to two weeks ahead over
+    the last ``weeks`` weeks.
+    """
     spark = series.sparkSession
-    future = day_spine(spark, last + dt.timedelta(days=1), last + dt.timedelta(days=horizon), "date").select(
-        "date", F.lit(None).cast("bigint").alias("orders"))
-    full = series.unionByName(future)
+    last = series.agg(F.max("date")).collect()[0][0]
+    hist = series.where(F.col("orders").isNotNull())
+    factors = _weekday_factors(hist, last, weeks)
+    des = hist.join(F.broadcast(factors), F.dayofweek("date") == F.col("dow")).select(
+        "date", "orders", "factor", (F.col("orders") / F.col("factor")).alias("d"))
+    level = des.where(F.col("date") > F.lit(last - dt.timedelta(days=level_days))).agg(
+        F.percentile_approx("d", 0.5, 10000)).collect()[0][0] or 0.0
+    # back-test: the level known a week earlier, times the weekday factor
     w = Window.orderBy("date")
-    dow_w = Window.partitionBy(F.dayofweek("date")).orderBy("date")
-    hist = full.where(F.col("orders").isNotNull())
-    # weekday factors from the last 12 weeks of history
-    recent = hist.where(F.col("date") > F.lit(last - dt.timedelta(days=84)))
-    overall = recent.agg(F.avg("orders")).collect()[0][0] or 0.0
-    factors = recent.groupBy(F.dayofweek("date").alias("dow")).agg((F.avg("orders") / F.lit(overall or 1.0)).alias("factor"))
-    lvl_rows = hist.where(F.col("date") > F.lit(last - dt.timedelta(days=28))).join(
-        factors, F.dayofweek("date") == F.col("dow")).agg(F.avg(F.col("orders") / F.col("factor"))).collect()
-    level = lvl_rows[0][0] or 0.0
-    # back-test ratios for the interval
-    bt = _seasonal_fit(hist).where(F.col("pred").isNotNull() & (F.col("pred") > 0) & (F.col("orders") > 0))
-    bt = bt.where(F.col("date") > F.lit(last - dt.timedelta(days=120)))
-    qs = bt.agg(F.percentile_approx(F.col("orders") / F.col("pred"), [0.1, 0.9], 10000)).collect()[0][0]
-    lo_r, hi_r = (qs if qs else [0.8, 1.2])
-    lo_r, hi_r = min(lo_r, 1.0), max(hi_r, 1.0)
-    out = future.join(factors, F.dayofweek("date") == F.col("dow"), "left").select(
+    bt = des.select("date", "orders", "factor",
+                    F.percentile_approx("d", 0.5, 10000).over(w.rowsBetween(-(level_days + 6), -7)).alias("lvl"),
+                    F.count(F.lit(1)).over(w.rowsBetween(-(level_days + 6), -7)).alias("_n"))
+    bt = bt.where((F.col("_n") == level_days) & (F.col("date") > F.lit(last - dt.timedelta(days=7 * weeks))))
+    qs = bt.agg(F.percentile_approx(F.col("orders") / (F.col("lvl") * F.col("factor")), [0.1, 0.9], 10000)).collect()[0][0]
+    lo_r, hi_r = qs if qs else (0.85, 1.15)
+    hi_r = max(hi_r, 1.0)
+    lo_r = max(0.0, min(lo_r, 1.0, 2.0 - hi_r))  # at least as wide below as above
+    future = day_spine(spark, last + dt.timedelta(days=1), last + dt.timedelta(days=horizon), "date")
+    out = future.join(F.broadcast(factors), F.dayofweek("date") == F.col("dow"), "left").select(
         "date", (F.lit(level) * F.coalesce("factor", F.lit(1.0))).alias("p"))
     pred = F.greatest(F.col("p"), F.lit(0.0)).cast("double")
     return out.select("date", pred.alias("predicted"), (pred * F.lit(lo_r)).alias("lower"),

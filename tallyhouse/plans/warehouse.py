@@ -95,6 +95,16 @@ class Warehouse:
         return self.spark.read.parquet(self.run_log_path)
 
     # ---- writes ------------------------------------------------------
+    def create_missing(self) -> "Warehouse":
+        """Create any of the three tables that does not exist yet, empty; existing ones are left alone."""
+        spark = self.spark
+        for path, ddl in ((self.customers_path, CUSTOMER_DDL), (self.products_path, PRODUCT_DDL)):
+            if not exists(spark, path):
+                spark.createDataFrame([], ddl).write.parquet(path)
+        if not exists(spark, self.fact_path):
+            write_fact_layout(spark.createDataFrame([], FACT_DDL), self.fact_path)
+        return self
+
     def initialize(self, customers: DataFrame, products: DataFrame, facts: DataFrame) -> "Warehouse":
         """Create the three tables from existing rows (e.g. a previous warehouse export)."""
         customers.select(*CUSTOMER_COLS).write.mode("overwrite").parquet(self.customers_path)
