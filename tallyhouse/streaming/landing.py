@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.feeds import Feeds
-from tallyhouse.plans.load import apply_days
+from tallyhouse.plans.load import RESULT_DDL, apply_days
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.landing import feed_file_path
-from tallyhouse.sources.scans import ORDER_SCAN_DDL, scan_csv, with_positions
+from tallyhouse.sources.scans import ORDER_SCAN_DDL, peek, scan_csv, with_positions
 
 CUSTOMER_CSV = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 PRODUCT_CSV = ["product_id", "product_name", "category", "unit_price"]
@@ -88,6 +88,15 @@ def _committed(spark: SparkSession, wh: Warehouse, batch_id: int) -> bool:
     return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
+def _dims_readable(spark: SparkSession, base: str, day: dt.date) -> bool:
+    """True when both dimension files of a day have a usable header (not empty, no unknown column)."""
+    for feed, cols in (("customers", CUSTOMER_CSV), ("products", PRODUCT_CSV)):
+        head = peek(spark, f"{base}/{feed_file_path(feed, day)}")
+        if head is None or any(h.strip() not in cols for h in head.split(",")):
+            return False
+    return True
+
+
 def _dims_landed(spark: SparkSession, base: str, day: dt.date) -> bool:
     return all(exists(spark, f"{base}/{feed_file_path(f, day)}") for f in ("customers", "products"))
 
@@ -108,8 +117,14 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         if exists(spark, pending_path):
             retry = [r[0] for r in spark.read.parquet(pending_path).select("ds").distinct().collect()
                      if r[0] not in days and _dims_landed(spark, base, r[0])]
-        ready = [d for d in days if _dims_landed(spark, base, d)]
-        still_pending = [d for d in days if d not in ready]
+        landed = [d for d in days if _dims_landed(spark, base, d)]
+        still_pending = [d for d in days if d not in landed]
+        ready = [d for d in landed if _dims_readable(spark, base, d)]
+        unreadable = [d for d in landed if d not in ready]
+        if unreadable:
+            # a dimension file that cannot be staged fails its day, as in the batch load
+            wh.append_run_log(spark.createDataFrame(
+                [(d, "failed_staging", None, threshold, None) for d in unreadable], RESULT_DDL))
         loaded = []
         if retry:
             paths = [f"{base}/{feed_file_path('orders', d)}" for d in sorted(retry)]
@@ -126,7 +141,7 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         old_pending = []
         if exists(spark, pending_path):
             old_pending = [r[0] for r in spark.read.parquet(pending_path).select("ds").distinct().collect()]
-        keep = sorted((set(old_pending) - set(loaded)) | set(still_pending))
+        keep = sorted((set(old_pending) - set(loaded) - set(unreadable)) | set(still_pending))
         tmp = wh.scratch("pending")
         spark.createDataFrame([(d,) for d in keep], "ds DATE").write.mode("overwrite").parquet(tmp)
         spark.read.parquet(tmp).write.mode("overwrite").parquet(pending_path)
