@@ -190,3 +190,75 @@ SELECT order_id, record_id, feed_date,
        lag(status) OVER (PARTITION BY order_id ORDER BY feed_date, record_id) AS prev_status
 FROM staged WHERE order_id IS NOT NULL
 """
+
+SCHEDULED_RUN_OUTCOMES_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2025-10-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS ds),
+f AS (
+  SELECT feed_date,
+         min(arrived_at) FILTER (WHERE feed = 'customers') AS c,
+         min(arrived_at) FILTER (WHERE feed = 'orders') AS o,
+         min(arrived_at) FILTER (WHERE feed = 'products') AS p
+  FROM feed_files GROUP BY feed_date
+),
+j AS (SELECT ds, c, o, p, CAST(ds + INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 2 HOUR AS deadline
+      FROM days LEFT JOIN f ON f.feed_date = days.ds)
+SELECT ds,
+       CASE WHEN c IS NOT NULL AND o IS NOT NULL AND p IS NOT NULL THEN greatest(c, o, p) END AS ready_at,
+       len(list_filter([CASE WHEN c IS NULL OR c > deadline THEN 'customers' END,
+                        CASE WHEN o IS NULL OR o > deadline THEN 'orders' END,
+                        CASE WHEN p IS NULL OR p > deadline THEN 'products' END], lambda x: x IS NOT NULL)) = 0 AS on_time,
+       list_filter([CASE WHEN c IS NULL OR c > deadline THEN 'customers' END,
+                    CASE WHEN o IS NULL OR o > deadline THEN 'orders' END,
+                    CASE WHEN p IS NULL OR p > deadline THEN 'products' END], lambda x: x IS NOT NULL) AS late_feeds,
+       list_filter([CASE WHEN c IS NULL THEN 'customers' END, CASE WHEN o IS NULL THEN 'orders' END,
+                    CASE WHEN p IS NULL THEN 'products' END], lambda x: x IS NOT NULL) AS missing_feeds
+FROM j
+"""
+
+HEADER_DRIFT_SQL = """
+WITH exp AS (
+  SELECT 'customers' AS feed, ['customer_id','first_name','last_name','email','signup_date','country'] AS e
+  UNION ALL SELECT 'products', ['product_id','product_name','category','unit_price']
+),
+h AS (
+  SELECT DISTINCT f.file_path, f.feed, f.feed_date AS ds, list_transform(string_split(f.header, ','), lambda x: trim(x)) AS g, exp.e
+  FROM feed_files f JOIN exp ON f.feed = exp.feed WHERE f.header IS NOT NULL
+)
+SELECT file_path, feed, ds,
+       list_filter(e, lambda x: NOT list_contains(g, x)) AS missing,
+       list_filter(g, lambda x: NOT list_contains(e, x)) AS unknown,
+       list_filter(g, lambda x: list_contains(e, x)) <> list_filter(e, lambda x: list_contains(g, x)) AS reordered
+FROM h WHERE g <> e
+"""
+
+LATE_ORDERS_SQL = f"""
+WITH {STAGED_ORDERS_CTE},
+first_file AS (SELECT order_id, min(feed_date) AS ff FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT s.record_id, s.order_id, CAST(s.order_timestamp AS DATE) AS order_date, s.feed_date,
+       CAST(s.feed_date - CAST(s.order_timestamp AS DATE) AS INTEGER) AS days_late
+FROM staged s JOIN first_file f ON s.order_id = f.order_id AND s.feed_date = f.ff
+WHERE s.quantity > 0 AND s.total_amount >= 0 AND s.customer_id IS NOT NULL AND s.product_id IS NOT NULL
+  AND s.order_id NOT IN (SELECT order_id FROM stored_orders)
+  AND CAST(s.order_timestamp AS DATE) < s.feed_date
+"""
+
+PRICE_CHANGE_LOG_SQL = f"""
+WITH {STAGED_PRODUCTS_CTE},
+d AS (SELECT DISTINCT feed_date, product_id, product_name, category, unit_price FROM staged
+      WHERE feed_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'),
+bad AS (SELECT feed_date FROM d GROUP BY feed_date, product_id HAVING product_id IS NULL OR count(*) > 1),
+ok AS (SELECT * FROM d WHERE feed_date NOT IN (SELECT feed_date FROM bad)),
+seq AS (
+  SELECT product_id, NULL::DATE AS ds, unit_price, 0 AS k FROM stored_products
+  UNION ALL SELECT product_id, feed_date, unit_price, 1 FROM ok
+),
+w AS (
+  SELECT product_id, ds, unit_price AS new_price,
+         lag(unit_price) OVER (PARTITION BY product_id ORDER BY k, ds) AS old_price
+  FROM seq
+)
+SELECT product_id, ds, CAST(old_price AS DECIMAL(12,2)) AS old_price, CAST(new_price AS DECIMAL(12,2)) AS new_price,
+       CASE WHEN old_price IS NULL OR old_price = 0 THEN NULL
+            ELSE CAST((new_price - old_price) / old_price * 100 AS DOUBLE) END AS pct_change
+FROM w WHERE ds IS NOT NULL AND new_price IS DISTINCT FROM old_price
+"""
