@@ -237,3 +237,72 @@ def customers_as_of(versions: DataFrame, as_of) -> DataFrame:
     return versions.where((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") > d))).select(
         *CUSTOMER_COLS
     )
+
+
+def staging_failures(order_feed: DataFrame, customer_feed: DataFrame, product_feed: DataFrame,
+                     markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+    """Per feed, day and rule: how many values would fail staging (and so fail the day's load).
+
+    Rules: amount_overflow, currency_too_long, bad_timestamp, quantity_overflow (orders);
+    text_too_long, bad_signup_date (customers); text_too_long, bad_price, price_overflow (products).
+    """
+    from tallyhouse.functions.money import fit_varchar, money_overflows, round_half_away
+    from tallyhouse.functions.temporal import parse_wallclock
+    from tallyhouse.functions.text import clean_text
+
+    o = spread(order_feed)
+    amount = round_half_away(F.col("total_amount").cast("decimal(38,3)"), 2)
+    qty = round_half_away(F.col("quantity").cast("double"), 0)
+    _, long_cur = fit_varchar(F.col("currency"), 10)
+    order_rules = {
+        "amount_overflow": F.coalesce(money_overflows(amount), F.lit(False)),
+        "currency_too_long": long_cur,
+        "bad_timestamp": F.col("order_timestamp").isNotNull() & parse_wallclock(F.col("order_timestamp")).isNull(),
+        "quantity_overflow": qty.isNotNull() & qty.try_cast("int").isNull(),
+    }
+    cust = {c: clean_text(F.col(c), markers) for c in ("first_name", "last_name", "email", "signup_date", "country")}
+    too_long_c = F.lit(False)
+    for c, n in CUSTOMER_LIMITS.items():
+        too_long_c = too_long_c | F.coalesce(F.length(cust[c]) > n, F.lit(False))
+    customer_rules = {
+        "text_too_long": too_long_c,
+        "bad_signup_date": cust["signup_date"].isNotNull() & parse_wallclock(cust["signup_date"]).isNull(),
+    }
+    price_text = clean_text(F.col("unit_price"), markers)
+    price = round_half_away(price_text.try_cast("decimal(38,6)"), 2)
+    too_long_p = F.lit(False)
+    for c, n in PRODUCT_LIMITS.items():
+        too_long_p = too_long_p | F.coalesce(F.length(clean_text(F.col(c), markers)) > n, F.lit(False))
+    product_rules = {
+        "text_too_long": too_long_p,
+        "bad_price": price_text.isNotNull() & price.isNull(),
+        "price_overflow": F.coalesce(money_overflows(price), F.lit(False)),
+    }
+    out = None
+    for feed, df, rules in (("orders", o, order_rules), ("customers", customer_feed, customer_rules),
+                            ("products", product_feed, product_rules)):
+        per = df.groupBy(F.col("feed_date").alias("ds")).agg(
+            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
+        long = per.select("ds", F.explode(F.array(*[
+            F.struct(F.lit(name).alias("rule"), F.col(name).alias("values")) for name in rules])).alias("x"))
+        part = long.select(F.lit(feed).alias("feed"), "ds", "x.rule", F.col("x.values").cast("bigint").alias("values")) \
+            .where(F.col("values") > 0)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def status_transitions(order_feed: DataFrame) -> DataFrame:
+    """How often each status follows another across an order's valid deliveries (the status lifecycle).
+
+    Odd transitions (e.g. delivered back to placed) point at feed problems; the
+    share of paths ending in returned or cancelled feeds the return-risk model.
+    """
+    staged = staged_order_history(order_feed).where(F.col("order_id").isNotNull() & valid_order())
+    w = Window.partitionBy("order_id").orderBy("feed_date", "record_id")
+    steps = staged.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+                          F.lag(F.lit(1)).over(w).alias("_has_prev"))
+    per = steps.where(F.col("_has_prev").isNotNull()).groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"))
+    total = Window.partitionBy("from_status")
+    return per.select("from_status", "to_status", "transitions",
+                      (F.col("transitions") / F.sum("transitions").over(total)).cast("double").alias("share"))

@@ -256,3 +256,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("_c").isNull(), "customer").when(F.col("_p").isNull(), "product"))
     return j.select("order_id", "customer_id", "product_id", missing.alias("missing")).where(F.col("missing").isNotNull())
 
+
+
+def staging_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.staging_failures(_t(spark, data_dir, "order_feed"), _t(spark, data_dir, "customer_feed"),
+                                    _t(spark, data_dir, "product_feed"))
+
+
+def status_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_transitions(_t(spark, data_dir, "order_feed"))
