@@ -12,6 +12,13 @@ _DAY = "DATE '2025-11-28'"
 _LOAD_TS = "TIMESTAMP '2025-11-29 01:00:00'"
 
 
+def _prefixed(cte: str, prefix: str) -> str:
+    """A staging CTE chain with its intermediate names prefixed, so two can share one WITH."""
+    for name in ("cl", "typed", "flagged", "staged"):
+        cte = cte.replace(f"{name} AS (", f"{prefix}_{name} AS (").replace(f"FROM {name}", f"FROM {prefix}_{name}")
+    return cte.strip()
+
+
 def _ts(col: str) -> str:
     d = f"regexp_extract({col}, '{_ISO}', 1)"
     t = f"regexp_extract({col}, '{_ISO}', 2)"
@@ -262,3 +269,140 @@ SELECT product_id, ds, CAST(old_price AS DECIMAL(12,2)) AS old_price, CAST(new_p
             ELSE CAST((new_price - old_price) / old_price * 100 AS DOUBLE) END AS pct_change
 FROM w WHERE ds IS NOT NULL AND new_price IS DISTINCT FROM old_price
 """
+
+STREAM_DAILY_COUNTS_SQL = f"""
+WITH {STAGED_ORDERS_CTE}
+SELECT CAST(order_timestamp AS DATE) AS order_date, count(DISTINCT order_id) AS distinct_orders, count(*) AS records
+FROM staged
+WHERE quantity > 0 AND total_amount >= 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  AND order_timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+_CUSTOMER_DAYS_CTE = f"""{STAGED_CUSTOMERS_CTE},
+d AS (SELECT DISTINCT feed_date, customer_id, first_name, last_name, email, signup_date, country FROM staged),
+bad AS (SELECT feed_date FROM d GROUP BY feed_date, customer_id HAVING customer_id IS NULL OR count(*) > 1),
+ok AS (SELECT * FROM d WHERE feed_date NOT IN (SELECT feed_date FROM bad)),
+seq AS (
+  SELECT customer_id, DATE '2025-09-30' AS valid_from, first_name, last_name, email, signup_date, country
+  FROM stored_customers
+  UNION ALL SELECT customer_id, feed_date, first_name, last_name, email, signup_date, country FROM ok
+),
+chg AS (
+  SELECT *, lag(struct_pack(first_name, last_name, email, signup_date, country))
+              OVER (PARTITION BY customer_id ORDER BY valid_from) AS prev,
+            row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS n
+  FROM seq
+),
+versions AS (
+  SELECT customer_id, first_name, last_name, email, signup_date, country, valid_from,
+         lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+  FROM chg WHERE n = 1 OR prev IS DISTINCT FROM struct_pack(first_name, last_name, email, signup_date, country)
+)"""
+
+CUSTOMER_VERSIONS_SQL = f"""
+WITH {_CUSTOMER_DAYS_CTE}
+SELECT * FROM versions
+"""
+
+CUSTOMERS_AS_OF_SQL = f"""
+WITH {_CUSTOMER_DAYS_CTE}
+SELECT customer_id, first_name, last_name, email, signup_date, country FROM versions
+WHERE valid_from <= DATE '2025-11-30' AND (valid_to IS NULL OR valid_to > DATE '2025-11-30')
+"""
+
+STREAM_CUSTOMER_UPSERTS_SQL = f"""
+WITH {_CUSTOMER_DAYS_CTE}
+SELECT customer_id, first_name, last_name, email, signup_date, country FROM versions WHERE valid_to IS NULL
+"""
+
+FROZEN_FIELD_CONFLICTS_SQL = f"""
+WITH {STAGED_ORDERS_CTE},
+v AS (
+  SELECT order_id, feed_date AS d, record_id AS r, order_timestamp AS ts, customer_id, product_id, currency
+  FROM staged
+  WHERE order_id IS NOT NULL AND quantity > 0 AND total_amount >= 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  UNION ALL
+  SELECT order_id, DATE '0001-01-01', NULL, order_timestamp_utc, customer_id, product_id, currency FROM stored_orders
+),
+w AS (
+  SELECT *, first_value(ts) OVER o AS f_ts, first_value(customer_id) OVER o AS f_c,
+            first_value(product_id) OVER o AS f_p, first_value(currency) OVER o AS f_cur,
+            row_number() OVER o AS n
+  FROM v WINDOW o AS (PARTITION BY order_id ORDER BY d, r NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+later AS (SELECT * FROM w WHERE n > 1 AND r IS NOT NULL)
+SELECT r AS record_id, order_id, 'order_timestamp_utc' AS field,
+       regexp_replace(strftime(f_ts, '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '') AS first_value,
+       regexp_replace(strftime(ts, '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '') AS new_value
+FROM later WHERE ts IS DISTINCT FROM f_ts
+UNION ALL SELECT r, order_id, 'customer_id', CAST(f_c AS VARCHAR), CAST(customer_id AS VARCHAR) FROM later
+  WHERE customer_id IS DISTINCT FROM f_c
+UNION ALL SELECT r, order_id, 'product_id', CAST(f_p AS VARCHAR), CAST(product_id AS VARCHAR) FROM later
+  WHERE product_id IS DISTINCT FROM f_p
+UNION ALL SELECT r, order_id, 'currency', f_cur, currency FROM later WHERE currency IS DISTINCT FROM f_cur
+"""
+
+NULL_MARKER_PROFILE_SQL = f"""
+WITH cells AS (
+  {" UNION ALL ".join(
+      f"SELECT 'customers' AS feed, feed_date AS ds, '{c}' AS column_name, {c} AS v, {n} AS lim FROM customer_feed"
+      for c, n in (("first_name", 100), ("last_name", 100), ("email", 255), ("signup_date", "NULL"), ("country", 100)))}
+  UNION ALL
+  {" UNION ALL ".join(
+      f"SELECT 'products', feed_date, '{c}', {c}, {n} FROM product_feed"
+      for c, n in (("product_name", 255), ("category", 100), ("unit_price", "NULL")))}
+)
+SELECT feed, ds, column_name, count(*) AS records,
+       count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v = '' OR v IN ({", ".join("'" + m + "'" for m in NULL_MARKERS)})) AS markers,
+       count(*) FILTER (WHERE v <> trim(v, '{WHITESPACE}')) AS padded,
+       count(*) FILTER (WHERE length(trim(v, '{WHITESPACE}')) > lim) AS overlong
+FROM cells GROUP BY feed, ds, column_name
+"""
+
+BATCH_CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH {STAGED_ORDERS_CTE},
+{_prefixed(STAGED_CUSTOMERS_CTE, "c")},
+{_prefixed(STAGED_PRODUCTS_CTE, "p")},
+ob AS (
+  SELECT feed_date, order_id, count(*) AS n, count(*) FILTER (WHERE order_timestamp IS NULL) AS no_ts FROM staged
+  WHERE quantity > 0 AND total_amount >= 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY feed_date, order_id
+),
+cb AS (
+  SELECT feed_date, customer_id AS k, count(*) AS n FROM (
+    SELECT DISTINCT feed_date, customer_id, first_name, last_name, email, signup_date, country FROM c_staged)
+  GROUP BY feed_date, customer_id
+),
+pb AS (
+  SELECT feed_date, product_id AS k, count(*) AS n FROM (
+    SELECT DISTINCT feed_date, product_id, product_name, category, unit_price FROM p_staged)
+  GROUP BY feed_date, product_id
+),
+o AS (
+  SELECT feed_date AS ds, 'orders' AS target,
+         coalesce(sum(n) FILTER (WHERE order_id IS NULL), 0) AS null_key,
+         count(*) FILTER (WHERE order_id IS NOT NULL AND n > 1) AS repeated_key,
+         sum(no_ts) AS null_required
+  FROM ob GROUP BY feed_date
+  UNION ALL
+  SELECT feed_date, 'customers', coalesce(sum(n) FILTER (WHERE k IS NULL), 0),
+         count(*) FILTER (WHERE k IS NOT NULL AND n > 1), 0 FROM cb GROUP BY feed_date
+  UNION ALL
+  SELECT feed_date, 'products', coalesce(sum(n) FILTER (WHERE k IS NULL), 0),
+         count(*) FILTER (WHERE k IS NOT NULL AND n > 1), 0 FROM pb GROUP BY feed_date
+)
+SELECT ds, target, rule, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT ds, target, 'null_key' AS rule, null_key AS violations FROM o
+  UNION ALL SELECT ds, target, 'repeated_key', repeated_key FROM o
+  UNION ALL SELECT ds, target, 'null_required', null_required FROM o
+) WHERE violations > 0
+"""
+
+LANDING_FILES_SQL = """
+SELECT DISTINCT feed, feed_date AS ds, file_path AS path FROM feed_files
+WHERE feed_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+  AND regexp_full_match(file_path, 'landing/(customers/customers_[0-9]{8}\\.csv|products/products_[0-9]{8}\\.csv|orders/orders_[0-9]{8}\\.json)')
+"""

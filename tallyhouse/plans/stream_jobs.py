@@ -8,7 +8,6 @@ its checkpoint and state below a fresh folder of the session's checkpoint dir.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.session import configure, work_root
 from tallyhouse.sources.files import _fs_and_path

@@ -46,7 +46,7 @@ def _day_of(path_col) -> F.Column:
 
 
 def _orders_as_feed(batch: DataFrame) -> DataFrame:
-    rows = with_positions(batch.withColumn("_file", F.col("_file")))
+    rows = with_positions(batch)
     return rows.select(
         F.col("position").cast("bigint").alias("record_id"),
         _day_of(F.col("_file")).alias("feed_date"),
@@ -109,8 +109,6 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(spark, wh, batch_id):
             return
-        batch = batch.withColumn("_file", F.col("_metadata.file_path")).drop("_metadata") \
-            if "_metadata" in batch.columns else batch
         files = sorted({r[0] for r in batch.select("_file").distinct().collect()})
         days = sorted({dt.datetime.strptime(f.rsplit("_", 1)[1][:8], "%Y%m%d").date() for f in files})
         retry: list[dt.date] = []

@@ -1,7 +1,7 @@
 """Feed-history reports on the built two-day rows, checked against answers worked out by hand."""
 
 from tallyhouse.operators import history
-from tests.feeds_fixture import CUSTOMER_FEED_DDL, D1, D2, ORDER_FEED_DDL, ORDERS, PRODUCT_FEED_DDL, _o, build_feeds
+from tests.feeds_fixture import CUSTOMER_FEED_DDL, D1, D2, ORDERS, PRODUCT_FEED_DDL, _o, build_feeds
 
 
 def test_status_transitions_follow_valid_deliveries(spark):
