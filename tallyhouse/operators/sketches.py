@@ -27,8 +27,13 @@ def order_day(col: str = "order_timestamp") -> Column:
     return F.to_date(parse_wallclock(F.col(col)))
 
 
-def approx_customers_per_day(order_feed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct ordering customers per order day; exact where the estimate is small."""
+def approx_customers_per_day(order_feed: DataFrame, rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct ordering customers per order day; exact where the estimate is small.
+
+    ``rsd`` 0.015 gives 8,192 HyperLogLog registers (about 1.2% standard error),
+    so a 5% error bound sits about four standard errors out; days estimated
+    below ``exact_below`` are recounted exactly in a second, filtered pass.
+    """
     rows = spread(order_feed).select(order_day().alias("order_date"), "customer_id").where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.arrivals import late_file_arrivals
 from tallyhouse.operators.history import merged_dimension_days
 from tallyhouse.operators.merge import merge_dimension
-from tallyhouse.operators.staging import drop_failed_days, failed_days, stage_customers, stage_orders
+from tallyhouse.operators.staging import drop_failed_days, failed_days, spread, stage_customers, stage_orders
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS
 from tallyhouse.sources.files import exists
@@ -52,9 +52,9 @@ def stream_daily_counts(spark: SparkSession, source: DataFrame, state: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
-        staged = drop_failed_days(stage_orders(batch))
+        staged = drop_failed_days(stage_orders(spread(batch)))
         valid = staged.where(valid_order() & F.col("order_timestamp").isNotNull()).select(
-            F.to_date("order_timestamp").alias("order_date"), "order_id")
+            F.to_date("order_timestamp").alias("order_date"), "order_id").persist()
         recs = valid.groupBy("order_date").agg(F.count(F.lit(1)).alias("records"))
         new_pairs = valid.where(F.col("order_id").isNotNull()).distinct()
         if exists(spark, pairs_path):
@@ -74,7 +74,8 @@ def stream_daily_counts(spark: SparkSession, source: DataFrame, state: str, chec
         _replace(spark, delta.select("order_date", F.col("distinct_orders").cast("bigint").alias("distinct_orders"),
                                      F.col("records").cast("bigint").alias("records")),
                  counts_path, f"{state}/_scratch/counts-{batch_id}")
-        new_pairs.write.mode("append").partitionBy("order_date").parquet(pairs_path)
+        new_pairs.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(pairs_path)
+        valid.unpersist()
         _commit(spark, state, batch_id)
 
     return _run(source, handle, checkpoint)
@@ -88,7 +89,7 @@ def stream_quarantine(spark: SparkSession, source: DataFrame, state: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
-        rows = quarantine(drop_failed_days(stage_orders(batch)))
+        rows = quarantine(drop_failed_days(stage_orders(spread(batch))))
         rows.write.mode("append").parquet(f"{state}/quarantine")
         _commit(spark, state, batch_id)
 

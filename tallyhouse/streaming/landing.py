@@ -34,7 +34,7 @@ from tallyhouse.sources.scans import ORDER_SCAN_DDL, peek, scan_csv, with_positi
 
 CUSTOMER_CSV = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 PRODUCT_CSV = ["product_id", "product_name", "category", "unit_price"]
-COMMIT_DDL = "batch_id BIGINT, ds DATE, committed_at TIMESTAMP_NTZ"
+COMMIT_DDL = "batch_id BIGINT, ds DATE, loaded BOOLEAN, committed_at TIMESTAMP_NTZ"
 
 
 class InterruptedBatch(RuntimeError):
@@ -144,8 +144,9 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         spark.createDataFrame([(d,) for d in keep], "ds DATE").write.mode("overwrite").parquet(tmp)
         spark.read.parquet(tmp).write.mode("overwrite").parquet(pending_path)
         now = dt.datetime.now().replace(microsecond=0)
-        spark.createDataFrame([(batch_id, d, now) for d in loaded] or [(batch_id, None, now)], COMMIT_DDL) \
-            .write.mode("append").parquet(f"{wh.root}/stream_commits")
+        # one commit row per order file of the batch (loaded or held back); retried days are in the run log
+        spark.createDataFrame([(batch_id, d, d in loaded, now) for d in days] or [(batch_id, None, False, now)],
+                              COMMIT_DDL).write.mode("append").parquet(f"{wh.root}/stream_commits")
 
     return handle
 
@@ -173,6 +174,6 @@ def start_landing_stream(spark: SparkSession, base: str, wh: Warehouse, checkpoi
 
 
 def commits(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Per loaded day: how many batch commits loaded it."""
-    return (spark.read.parquet(f"{wh.root}/stream_commits").where(F.col("ds").isNotNull())
-            .groupBy("ds").agg(F.count(F.lit(1)).cast("int").alias("times_committed")))
+    """Per processed order-file day: how many committed batches contained it."""
+    return (spark.read.parquet(f"{wh.root}/stream_commits").where(F.col("ds").isNotNull() & F.col("batch_id").isNotNull())
+            .groupBy("ds").agg(F.count_distinct("batch_id").cast("int").alias("times_committed")))
