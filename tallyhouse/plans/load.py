@@ -52,7 +52,7 @@ from tallyhouse.operators.volume import LOW, NORMAL
 from tallyhouse.plans.feeds import Feeds
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import CUSTOMER_ATTRS, FACT_COLS, FEEDS, PRODUCT_ATTRS
-from tallyhouse.sources.files import write_text
+from tallyhouse.sources.files import remove_own, write_text
 
 log = logging.getLogger(__name__)
 
@@ -292,6 +292,7 @@ def apply_days(
 
 
     facts_now = wh.facts()  # one file listing per run; reused by every step below
+    own_scratch: list[str] = []  # scratch folders this run creates; removed once its writes are done
     base_sizes = None
     if audit:
         base_sizes = {"customers": wh.customers().count(), "products": wh.products().count(),
@@ -311,6 +312,7 @@ def apply_days(
             continue
         with _step(f"merge {which}"):
             tmp = wh.scratch(which)
+            own_scratch.append(tmp)
             merge_dimension(current, batch, key, attrs, "ds").write.parquet(tmp)
             merged[which] = spark.read.parquet(tmp)
             wh.replace_dimension(merged[which], which)
@@ -326,6 +328,7 @@ def apply_days(
     if touched:
         target = facts_now.where(F.col("order_date").isin(touched))
         tmp_f = wh.scratch("facts")
+        own_scratch.append(tmp_f)
         with _step("merge facts"):
             merge_fact(target, plan.facts, "ds").write.parquet(tmp_f)
         merged_f = spark.read.parquet(tmp_f)
@@ -386,6 +389,7 @@ def apply_days(
         with _step("reports"):
             write_anomalies(wh, [r for r in rows if r["status"] == LOW])
             wh.append_run_log(result.to_df(spark))
+    remove_own(spark, own_scratch)
     return result
 
 

@@ -113,12 +113,14 @@ class Warehouse:
         return self
 
     def replace_dimension(self, merged: DataFrame, which: str) -> None:
-        """Rewrite a dimension from merged rows via a scratch copy (the target is being read)."""
+        """Rewrite a dimension from merged rows that already sit in a scratch copy.
+
+        ``merged`` must not read the dimension itself (a path cannot be
+        overwritten while it is read), so callers pass rows read back from scratch.
+        """
         path = self.customers_path if which == "customers" else self.products_path
         cols = CUSTOMER_COLS if which == "customers" else PRODUCT_COLS
-        tmp = self.scratch(f"dim_{which}")
-        merged.select(*cols).write.mode("overwrite").parquet(tmp)
-        self.spark.read.parquet(tmp).write.mode("overwrite").parquet(path)
+        merged.select(*cols).write.mode("overwrite").parquet(path)
 
     def replace_fact_dates(self, rows: DataFrame) -> None:
         """Overwrite only the order-date folders present in ``rows``; others stay untouched."""

@@ -42,3 +42,11 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list
     while it.hasNext():
         out.append(str(it.next().getPath().toString()))
     return out
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this run created itself (scratch copies); never call it on input paths."""
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)

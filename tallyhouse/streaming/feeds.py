@@ -18,7 +18,7 @@ from tallyhouse.operators.merge import merge_dimension
 from tallyhouse.operators.staging import drop_failed_days, failed_days, spread, stage_customers, stage_orders
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS
-from tallyhouse.sources.files import exists
+from tallyhouse.sources.files import exists, remove_own
 
 
 def _guard(spark: SparkSession, state: str, batch_id: int) -> bool:
@@ -33,6 +33,7 @@ def _commit(spark: SparkSession, state: str, batch_id: int) -> None:
 def _replace(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> None:
     df.write.mode("overwrite").parquet(scratch)
     spark.read.parquet(scratch).write.mode("overwrite").parquet(path)
+    remove_own(spark, [scratch])
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -76,6 +77,7 @@ def stream_daily_counts(spark: SparkSession, source: DataFrame, state: str, chec
                  counts_path, f"{state}/_scratch/counts-{batch_id}")
         new_pairs.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(pairs_path)
         valid.unpersist()
+        remove_own(spark, [tmp_pairs])
         _commit(spark, state, batch_id)
 
     return _run(source, handle, checkpoint)

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans.feeds import Feeds
 from tallyhouse.plans.load import RESULT_DDL, apply_days
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.files import exists
+from tallyhouse.sources.files import exists, remove_own
 from tallyhouse.sources.landing import feed_file_path
 from tallyhouse.sources.scans import ORDER_SCAN_DDL, peek, scan_csv, with_positions
 
@@ -143,6 +143,7 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         tmp = wh.scratch("pending")
         spark.createDataFrame([(d,) for d in keep], "ds DATE").write.mode("overwrite").parquet(tmp)
         spark.read.parquet(tmp).write.mode("overwrite").parquet(pending_path)
+        remove_own(spark, [tmp])
         now = dt.datetime.now().replace(microsecond=0)
         # one commit row per order file of the batch (loaded or held back); retried days are in the run log
         spark.createDataFrame([(batch_id, d, d in loaded, now) for d in days] or [(batch_id, None, False, now)],
