@@ -84,7 +84,8 @@ def merge_fact(target: DataFrame, batch: DataFrame, day_col: str | None = None)
     Frozen columns (time, date, customer, product, currency, flag) come from the
     first delivery, i.e. the target row or else the earliest batch day; quantity,
     amount, status and load time from the latest (a null status overwrites).
-    ``batch`` must hold at most one row per (day, order_id).  Adds ``first_loaded``.
+    ``batch`` must hold at most one row per (day, order_id).  Adds ``first_loaded``
+    and ``last_loaded`` (TARGET_ORDER for rows only in the target).
     """
     tgt = target.select(*FACT_COLS, F.lit(TARGET_ORDER).cast("date").alias("_ord"))
     bat = batch.select(*FACT_COLS, _order(day_col).alias("_ord"))
@@ -95,14 +96,16 @@ def merge_fact(target: DataFrame, batch: DataFrame, day_col: str | None = None)
             F.min_by(F.struct(*FROZEN_FACT_COLS), F.col("_ord")).alias("_first"),
             F.max_by(F.struct(*MUTABLE_FACT_COLS), F.col("_ord")).alias("_last"),
             F.min("_ord").alias("first_loaded"),
+            F.max("_ord").alias("last_loaded"),
         )
         .select(
             "order_id",
             *[F.col(f"_first.{c}").alias(c) for c in FROZEN_FACT_COLS],
             *[F.col(f"_last.{c}").alias(c) for c in MUTABLE_FACT_COLS],
             "first_loaded",
+            "last_loaded",
         )
-        .select(*FACT_COLS, "first_loaded")
+        .select(*FACT_COLS, "first_loaded", "last_loaded")
     )
 
 

@@ -51,7 +51,7 @@ from tallyhouse.operators.validity import filter_valid_orders
 from tallyhouse.operators.volume import LOW, NORMAL
 from tallyhouse.plans.feeds import Feeds
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schemas import CUSTOMER_ATTRS, FACT_COLS, FEEDS, PRODUCT_ATTRS
+from tallyhouse.schemas import CUSTOMER_ATTRS, FEEDS, PRODUCT_ATTRS
 from tallyhouse.sources.files import remove_own, write_text
 
 log = logging.getLogger(__name__)
@@ -291,7 +291,9 @@ def apply_days(
         plan = plan_days(spark, feeds, start, end, load_ts, staged=staged)
 
 
-    facts_now = wh.facts()  # one file listing per run; reused by every step below
+    base_now = wh.base_facts()  # one file listing per run; every order has its base row here
+    facts_now = wh.facts()      # base with the latest changes applied
+    run_seq = int(time.time() * 1000)
     own_scratch: list[str] = []  # scratch folders this run creates; removed once its writes are done
     base_sizes = None
     if audit:
@@ -322,7 +324,7 @@ def apply_days(
     loaded_days = plan.days_where("orders_ran")
     with _step("touched dates"):
         n_batch = sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days)
-        touched = _touched_fact_dates(facts_now, plan.facts, n_batch, broadcast_limit) if n_batch else []
+        touched = _touched_fact_dates(base_now, plan.facts, n_batch, broadcast_limit) if n_batch else []
     counts: dict[dt.date, int] = {}
     merged_f = None
     if touched:
@@ -339,16 +341,17 @@ def apply_days(
             counts[r[0]] = r[1]
     untouched = [d for d in loaded_days if d not in set(touched)]
     if untouched:
-        for r in (facts_now.where(F.col("order_date").isin(untouched))
+        for r in (base_now.where(F.col("order_date").isin(untouched))
                   .groupBy("order_date").count().collect()):
             counts[r[0]] = r[1]
     null_keys = None
     if checks is DEFAULT_CHECKS and loaded_days:
-        null_keys = facts_now.agg(
+        null_keys = base_now.agg(
             F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull())).collect()[0][0]
     if merged_f is not None:
-        with _step("write fact dates"):
-            wh.replace_fact_dates(merged_f.select(*FACT_COLS))
+        with _step("write fact rows"):
+            result_store = wh.apply_fact_merge(merged_f, run_seq)
+            log.info("fact changes pending: %s", result_store)
 
     # Checks as of each loaded day.  Merges never add a null key to the fact
     # (valid rows have both keys and frozen keys come from a valid delivery),

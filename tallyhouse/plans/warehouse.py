@@ -4,9 +4,15 @@ Layout below one root folder:
 
 * ``dim_customers``, ``dim_products`` - Parquet tables, rewritten whole on merge
   (through a scratch copy, because a path cannot be overwritten while it is read).
-* ``fact_orders`` - Parquet partitioned by ``order_date``, sorted by customer
-  within a date, with a Parquet bloom filter on ``product_id``; a merge
-  rewrites only the dates it touches (dynamic partition overwrite).
+* ``fact_orders`` - the base fact table: Parquet partitioned by ``order_date``,
+  sorted by customer within a date, with Parquet bloom filters on the ids.
+  Every order ever loaded has its row here, with its frozen columns.
+* ``fact_changes`` - later values of the mutable columns (quantity, amount,
+  status, load time) of orders already in the base, appended per load and
+  partitioned by ``order_date`` too.  Reading the fact table resolves the
+  latest change per order (merge-on-read), so a daily load appends instead of
+  rewriting every date folder its re-sent orders touch.  Once changes pass a
+  share of the base, the affected dates are compacted into the base.
 * ``staging/{orders,customers,products}`` - partitioned by load day; a load
   replaces its own days only.
 * ``run_log`` - one row per day a run applied, appended; the record a
@@ -22,8 +28,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, PRODUCT_COLS, PRODUCT_DDL
-from tallyhouse.sources.files import exists
+from tallyhouse.schemas import (CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, MUTABLE_FACT_COLS, PRODUCT_COLS,
+                                PRODUCT_DDL)
+from tallyhouse.operators.merge import TARGET_ORDER
+from tallyhouse.sources.files import exists, list_files, remove_own
+
+CHANGE_DDL = ("order_id BIGINT, order_date DATE, quantity INT, total_amount DECIMAL(12,2), status STRING, "
+              "load_timestamp TIMESTAMP_NTZ, seq BIGINT")
 
 FACT_WRITE_OPTIONS = {
     "parquet.bloom.filter.enabled#product_id": "true",
@@ -68,6 +79,10 @@ class Warehouse:
     def fact_path(self) -> str:
         return f"{self.root}/fact_orders"
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/fact_changes"
+
     @property
     def run_log_path(self) -> str:
         return f"{self.root}/run_log"
@@ -86,9 +101,36 @@ class Warehouse:
     def products(self) -> DataFrame:
         return self.spark.read.schema(PRODUCT_DDL).parquet(self.products_path).select(*PRODUCT_COLS)
 
-    def facts(self) -> DataFrame:
+    def base_facts(self) -> DataFrame:
+        """Fact rows as first loaded (frozen columns are final here; mutable ones may be stale)."""
         return self.spark.read.schema(FACT_DDL).parquet(self.fact_path).select(*FACT_COLS)
 
+    def changes(self) -> DataFrame | None:
+        """Appended later values of mutable columns, or None when there are none."""
+        files = [f for f in list_files(self.spark, self.changes_path) if f.endswith(".parquet")]
+        if not files:
+            return None
+        return self.spark.read.schema(CHANGE_DDL).parquet(self.changes_path)
+
+    def facts(self) -> DataFrame:
+        """The current fact table: base rows with the latest change of each order applied.
+
+        The join is on (order_id, order_date), so a date filter on the result
+        prunes the date folders of both the base and the changes.
+        """
+        base = self.base_facts()
+        changes = self.changes()
+        if changes is None:
+            return base
+        latest = changes.groupBy("order_id", "order_date").agg(
+            F.max_by(F.struct(*MUTABLE_FACT_COLS), F.col("seq")).alias("_c"))
+        hit = F.col("_c").isNotNull()
+        cols = [
+            F.when(hit, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) if c in MUTABLE_FACT_COLS else F.col(c)
+            for c in FACT_COLS
+        ]
+        return base.join(latest, ["order_id", "order_date"], "left").select(*cols)
+
     def run_log(self) -> DataFrame | None:
         if not exists(self.spark, self.run_log_path):
             return None
@@ -131,6 +173,46 @@ class Warehouse:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
+    def apply_fact_merge(self, merged: DataFrame, seq: int, compact_ratio: float = 0.2) -> dict:
+        """Store merged fact rows (read from scratch, with first/last loaded days).
+
+        New orders are appended to the base; orders already there get one change
+        row each.  Nothing existing is rewritten unless the changes exceed
+        ``compact_ratio`` of the base, when their dates are folded into the base.
+        """
+        target = F.lit(TARGET_ORDER).cast("date")
+        new = merged.where(F.col("first_loaded") > target)
+        changed = merged.where((F.col("first_loaded") == target) & (F.col("last_loaded") > target))
+        write_fact_layout(new, self.fact_path, mode="append")
+        (changed.select("order_id", "order_date", *MUTABLE_FACT_COLS, F.lit(seq).cast("bigint").alias("seq"))
+         .hint("rebalance", "order_date")
+         .write.mode("append").partitionBy("order_date").parquet(self.changes_path))
+        return self.compact(compact_ratio)
+
+    def compact(self, ratio: float = 0.2) -> dict:
+        """Fold changes into the base when they exceed ``ratio`` of its rows; returns the counts."""
+        changes = self.changes()
+        if changes is None:
+            return {"changes": 0, "compacted": False}
+        n_changes = changes.count()
+        n_base = self.base_facts().count()
+        if n_changes <= ratio * max(n_base, 1):
+            return {"changes": n_changes, "compacted": False}
+        dates = [r[0] for r in changes.select("order_date").distinct().collect()]
+        tmp = self.scratch("compact")
+        self.facts().where(F.col("order_date").isin(dates)).write.parquet(tmp)
+        self.replace_fact_dates(self.spark.read.schema(FACT_DDL).parquet(tmp))
+        # clear the folded changes: a static overwrite replaces every partition
+        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        try:
+            self.spark.createDataFrame([], CHANGE_DDL).write.mode("overwrite").partitionBy("order_date").parquet(
+                self.changes_path)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        remove_own(self.spark, [tmp])
+        return {"changes": n_changes, "compacted": True}
+
     def append_run_log(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.run_log_path)
 

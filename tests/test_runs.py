@@ -53,3 +53,19 @@ def test_audit_counts_add_up(spark):
     assert (rows[(D2, "orders")].batch, rows[(D2, "orders")].inserted, rows[(D2, "orders")].updated,
             rows[(D2, "orders")].unchanged) == (3, 2, 1, 5)
     assert (rows[(D1, "customers")].batch, rows[(D2, "customers")].inserted) == (3, 1)
+
+
+def test_changes_are_appended_then_compacted_without_changing_the_table(spark):
+    wh = fresh(spark)
+    feeds = build_feeds(spark)
+    apply_days(wh, feeds, D1, D1)
+    base_files_day1 = {r[0] for r in wh.base_facts().select(F.input_file_name()).distinct().collect()}
+    apply_days(wh, feeds, D2, D2)
+    # day 2 re-sends order 100: one change row, and the day-1 base files are still there untouched
+    assert wh.changes().count() == 1
+    assert base_files_day1 <= {r[0] for r in wh.base_facts().select(F.input_file_name()).distinct().collect()}
+    before = sorted(map(key, wh.facts().collect()))
+    assert wh.compact(ratio=0.0)["compacted"]
+    assert wh.changes() is None or wh.changes().count() == 0
+    assert sorted(map(key, wh.facts().collect())) == before
+    assert sorted(map(key, wh.base_facts().collect())) == before
