@@ -41,7 +41,6 @@ from tallyhouse.operators.merge import (
     TARGET_ORDER,
     dimension_day_batches,
     fact_batch_conflicts,
-    merge_dimension,
     merge_fact,
 )
 from tallyhouse.operators.projection import project_fact
@@ -300,24 +299,33 @@ def apply_days(
         base_sizes = {"customers": wh.customers().count(), "products": wh.products().count(),
                       "orders": facts_now.count()}
 
-    # Dimensions: one groupBy per table over target + batches, through scratch.
-    # A dimension with no batch rows on the days its merge runs is left as is.
+    # Dimensions: each delivered key's latest row (one groupBy over the batch
+    # only) is appended as a change; the dimension itself is read for its keys.
     merged = {}
+    customers_before = None
+    if checks is DEFAULT_CHECKS and plan.days_where("orders_ran"):
+        customers_before = wh.customers().count()
     for which, batch, key, attrs, ran in (
         ("customers", plan.customers, "customer_id", CUSTOMER_ATTRS, "customers_ran"),
         ("products", plan.products, "product_id", PRODUCT_ATTRS, "products_ran"),
     ):
         rows_in = sum(plan.batch_rows.get(which, {}).get(day, 0) for day in plan.days_where(ran))
-        current = wh.customers() if which == "customers" else wh.products()
         if rows_in == 0:
-            merged[which] = current.withColumn("first_loaded", F.lit(TARGET_ORDER).cast("date"))
+            merged[which] = None
             continue
         with _step(f"merge {which}"):
+            latest = batch.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("ds")).alias("_r"),
+                                            F.min("ds").alias("first_ds"))
+            known = wh.dimension(which).select(key, F.lit(True).alias("_known"))
+            rows = latest.join(known, key, "left").select(
+                key, *[F.col(f"_r.{a}").alias(a) for a in attrs],
+                F.when(F.col("_known").isNotNull(), F.lit(TARGET_ORDER).cast("date"))
+                .otherwise(F.col("first_ds")).alias("first_loaded"))
             tmp = wh.scratch(which)
             own_scratch.append(tmp)
-            merge_dimension(current, batch, key, attrs, "ds").write.parquet(tmp)
+            rows.write.parquet(tmp)
             merged[which] = spark.read.parquet(tmp)
-            wh.replace_dimension(merged[which], which)
+            log.info("%s changes pending: %s", which, wh.apply_dimension_merge(which, merged[which], run_seq))
     merged_c = merged["customers"]
 
     # Fact: merge only the touched order dates, through scratch.
@@ -359,7 +367,7 @@ def apply_days(
     # first-loaded day of every customer key.
     check_values = None
     if checks is DEFAULT_CHECKS and loaded_days:
-        check_values = _default_check_values(merged_c, null_keys)
+        check_values = _default_check_values(merged_c, customers_before, null_keys)
     final_check_failed = False
     if checks is not DEFAULT_CHECKS and loaded_days:
         final_check_failed = not all(r["passed"] for r in run_checks(spark, checks, wh, raise_on_failure=False).collect())
@@ -399,14 +407,14 @@ def apply_days(
 AUDIT_DDL = "ds DATE, target STRING, records BIGINT, batch BIGINT, inserted BIGINT, updated BIGINT, unchanged BIGINT"
 
 
-def load_audit(plan: DayPlan, merged_c: DataFrame, merged_p: DataFrame, merged_f: DataFrame | None,
+def load_audit(plan: DayPlan, merged_c: DataFrame | None, merged_p: DataFrame | None, merged_f: DataFrame | None,
                base_sizes: dict) -> DataFrame:
     """Per (day, target) whose merge ran: staged records, batch rows, inserted, updated, unchanged keys.
 
     Inserted keys are those first loaded on that day; the target size before a
     day is the size before the run plus the keys inserted on earlier days.
     """
-    spark = merged_c.sparkSession
+    spark = plan.staged_orders.sparkSession
 
     def by_day(df: DataFrame, col: str) -> dict:
         return {r[0]: r[1] for r in df.groupBy(col).count().collect()}
@@ -420,7 +428,8 @@ def load_audit(plan: DayPlan, merged_c: DataFrame, merged_p: DataFrame, merged_f
     for target, (staged, batch, merged, ran_key) in sources.items():
         records = by_day(staged, "feed_date")
         batches = by_day(batch, "ds")
-        inserted = by_day(merged, "first_loaded") if merged is not None else {}
+        inserted = by_day(merged.where(F.col("first_loaded") > F.lit(TARGET_ORDER).cast("date")),
+                          "first_loaded") if merged is not None else {}
         size = base_sizes[target]
         for d in plan.days:
             day = d["ds"]
@@ -432,9 +441,13 @@ def load_audit(plan: DayPlan, merged_c: DataFrame, merged_p: DataFrame, merged_f
     return spark.createDataFrame(rows, AUDIT_DDL)
 
 
-def _default_check_values(merged_c: DataFrame, null_keys: int):
+def _default_check_values(new_customers: DataFrame | None, customers_before: int, null_keys: int):
     """Per-day pass/fail of the two built-in checks, from one small aggregate."""
-    firsts = {r[0]: r[1] for r in merged_c.groupBy("first_loaded").count().collect()}
+    firsts = {dt.date.fromisoformat(TARGET_ORDER): customers_before}
+    if new_customers is not None:
+        for r in new_customers.where(F.col("first_loaded") > F.lit(TARGET_ORDER).cast("date")) \
+                .groupBy("first_loaded").count().collect():
+            firsts[r[0]] = r[1]
 
     def passed(day: dt.date) -> bool:
         customers = sum(n for first, n in firsts.items() if first <= day)

@@ -2,8 +2,12 @@
 
 Layout below one root folder:
 
-* ``dim_customers``, ``dim_products`` - Parquet tables, rewritten whole on merge
-  (through a scratch copy, because a path cannot be overwritten while it is read).
+* ``dim_customers``, ``dim_products`` - base Parquet tables plus appended
+  ``*_changes`` rows (a key's full new row and the run's sequence number).
+  Reading resolves the latest row per key; a load appends only the keys its
+  batch delivered, and compaction rewrites the base once changes pass a share
+  of it (through a scratch copy, because a path cannot be overwritten while it
+  is read).
 * ``fact_orders`` - the base fact table: Parquet partitioned by ``order_date``,
   sorted by customer within a date, with Parquet bloom filters on the ids.
   Every order ever loaded has its row here, with its frozen columns.
@@ -28,11 +32,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import (CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, MUTABLE_FACT_COLS, PRODUCT_COLS,
-                                PRODUCT_DDL)
+from tallyhouse.schemas import (CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, MUTABLE_FACT_COLS,
+                                PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL)
 from tallyhouse.operators.merge import TARGET_ORDER
 from tallyhouse.sources.files import exists, list_files, remove_own
 
+# per dimension: key, attribute columns, row schema
+DIMENSIONS = {
+    "customers": ("customer_id", CUSTOMER_ATTRS, CUSTOMER_DDL),
+    "products": ("product_id", PRODUCT_ATTRS, PRODUCT_DDL),
+}
+
 CHANGE_DDL = ("order_id BIGINT, order_date DATE, quantity INT, total_amount DECIMAL(12,2), status STRING, "
               "load_timestamp TIMESTAMP_NTZ, seq BIGINT")
 
@@ -95,11 +105,39 @@ class Warehouse:
         return f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:10]}"
 
     # ---- reads -------------------------------------------------------
+    def dimension_path(self, which: str) -> str:
+        return self.customers_path if which == "customers" else self.products_path
+
+    def base_dimension(self, which: str) -> DataFrame:
+        key, attrs, ddl = DIMENSIONS[which]
+        return self.spark.read.schema(ddl).parquet(self.dimension_path(which)).select(key, *attrs)
+
+    def dimension_changes(self, which: str) -> DataFrame | None:
+        path = f"{self.dimension_path(which)}_changes"
+        if not [f for f in list_files(self.spark, path) if f.endswith(".parquet")]:
+            return None
+        return self.spark.read.schema(DIMENSIONS[which][2] + ", seq BIGINT").parquet(path)
+
+    def dimension(self, which: str) -> DataFrame:
+        """Current rows of a dimension: the base with each key's latest appended row applied.
+
+        Latest rows are one small aggregate over the changes; the base only
+        takes an anti-join on the key, so it is never regrouped.
+        """
+        key, attrs, _ = DIMENSIONS[which]
+        base = self.base_dimension(which)
+        changes = self.dimension_changes(which)
+        if changes is None:
+            return base
+        latest = changes.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("seq")).alias("_r")).select(
+            key, *[F.col(f"_r.{a}").alias(a) for a in attrs])
+        return base.join(latest.select(key), key, "left_anti").unionByName(latest)
+
     def customers(self) -> DataFrame:
-        return self.spark.read.schema(CUSTOMER_DDL).parquet(self.customers_path).select(*CUSTOMER_COLS)
+        return self.dimension("customers").select(*CUSTOMER_COLS)
 
     def products(self) -> DataFrame:
-        return self.spark.read.schema(PRODUCT_DDL).parquet(self.products_path).select(*PRODUCT_COLS)
+        return self.dimension("products").select(*PRODUCT_COLS)
 
     def base_facts(self) -> DataFrame:
         """Fact rows as first loaded (frozen columns are final here; mutable ones may be stale)."""
@@ -148,22 +186,12 @@ class Warehouse:
         return self
 
     def initialize(self, customers: DataFrame, products: DataFrame, facts: DataFrame) -> "Warehouse":
-        """Create the three tables from existing rows (e.g. a previous warehouse export)."""
+        """Create the three tables in a new root from existing rows (e.g. a previous warehouse export)."""
         customers.select(*CUSTOMER_COLS).write.mode("overwrite").parquet(self.customers_path)
         products.select(*PRODUCT_COLS).write.mode("overwrite").parquet(self.products_path)
         write_fact_layout(facts, self.fact_path)
         return self
 
-    def replace_dimension(self, merged: DataFrame, which: str) -> None:
-        """Rewrite a dimension from merged rows that already sit in a scratch copy.
-
-        ``merged`` must not read the dimension itself (a path cannot be
-        overwritten while it is read), so callers pass rows read back from scratch.
-        """
-        path = self.customers_path if which == "customers" else self.products_path
-        cols = CUSTOMER_COLS if which == "customers" else PRODUCT_COLS
-        merged.select(*cols).write.mode("overwrite").parquet(path)
-
     def replace_fact_dates(self, rows: DataFrame) -> None:
         """Overwrite only the order-date folders present in ``rows``; others stay untouched."""
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -173,6 +201,31 @@ class Warehouse:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
+    def apply_dimension_merge(self, which: str, rows: DataFrame, seq: int, compact_ratio: float = 0.2) -> dict:
+        """Append each delivered key's new row (nulls included) as a change; compact when they pile up."""
+        key, attrs, _ = DIMENSIONS[which]
+        rows.select(key, *attrs, F.lit(seq).cast("bigint").alias("seq")).write.mode("append").parquet(
+            f"{self.dimension_path(which)}_changes")
+        return self.compact_dimension(which, compact_ratio)
+
+    def compact_dimension(self, which: str, ratio: float = 0.2) -> dict:
+        """Rewrite a dimension's base with its changes once they exceed ``ratio`` of its rows."""
+        changes = self.dimension_changes(which)
+        if changes is None:
+            return {"changes": 0, "compacted": False}
+        n_changes, n_base = changes.count(), self.base_dimension(which).count()
+        if n_changes <= ratio * max(n_base, 1):
+            return {"changes": n_changes, "compacted": False}
+        tmp = self.scratch(f"compact-{which}")
+        self.dimension(which).write.parquet(tmp)
+        key, attrs, ddl = DIMENSIONS[which]
+        self.spark.read.schema(ddl).parquet(tmp).select(key, *attrs).write.mode("overwrite").parquet(
+            self.dimension_path(which))
+        self.spark.createDataFrame([], ddl + ", seq BIGINT").write.mode("overwrite").parquet(
+            f"{self.dimension_path(which)}_changes")
+        remove_own(self.spark, [tmp])
+        return {"changes": n_changes, "compacted": True}
+
     def apply_fact_merge(self, merged: DataFrame, seq: int, compact_ratio: float = 0.2) -> dict:
         """Store merged fact rows (read from scratch, with first/last loaded days).
 

@@ -69,3 +69,17 @@ def test_changes_are_appended_then_compacted_without_changing_the_table(spark):
     assert wh.changes() is None or wh.changes().count() == 0
     assert sorted(map(key, wh.facts().collect())) == before
     assert sorted(map(key, wh.base_facts().collect())) == before
+
+
+def test_dimension_changes_resolve_and_compact(spark):
+    wh = fresh(spark)
+    apply_days(wh, build_feeds(spark), D1, D2)
+    assert [r.country for r in wh.customers().collect() if r.customer_id == 1] == ["CA"]
+    # a pending change for customer 1 wins over its base row until compaction folds it in
+    moved = wh.customers().where("customer_id = 1").withColumn("country", F.lit("ZZ"))
+    assert not wh.apply_dimension_merge("customers", moved, seq=99, compact_ratio=1e9)["compacted"]
+    before = sorted(map(key, wh.customers().collect()))
+    assert [r.country for r in wh.customers().collect() if r.customer_id == 1] == ["ZZ"]
+    assert wh.compact_dimension("customers", ratio=0.0)["compacted"]
+    assert sorted(map(key, wh.customers().collect())) == before
+    assert sorted(map(key, wh.base_dimension("customers").collect())) == before
