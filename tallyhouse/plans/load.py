@@ -302,6 +302,7 @@ def apply_days(
     # Dimensions: each delivered key's latest row (one groupBy over the batch
     # only) is appended as a change; the dimension itself is read for its keys.
     merged = {}
+    backlog: dict[str, dict] = {}  # per target: pending change rows and whether this run compacted
     customers_before = None
     if checks is DEFAULT_CHECKS and plan.days_where("orders_ran"):
         customers_before = wh.customers().count()
@@ -325,7 +326,8 @@ def apply_days(
             own_scratch.append(tmp)
             rows.write.parquet(tmp)
             merged[which] = spark.read.parquet(tmp)
-            log.info("%s changes pending: %s", which, wh.apply_dimension_merge(which, merged[which], run_seq))
+            backlog[which] = wh.apply_dimension_merge(which, merged[which], run_seq)
+            log.info("%s changes pending: %s", which, backlog[which])
     merged_c = merged["customers"]
 
     # Fact: merge only the touched order dates, through scratch.
@@ -358,8 +360,8 @@ def apply_days(
             F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull())).collect()[0][0]
     if merged_f is not None:
         with _step("write fact rows"):
-            result_store = wh.apply_fact_merge(merged_f, run_seq)
-            log.info("fact changes pending: %s", result_store)
+            backlog["orders"] = wh.apply_fact_merge(merged_f, run_seq)
+            log.info("fact changes pending: %s", backlog["orders"])
 
     # Checks as of each loaded day.  Merges never add a null key to the fact
     # (valid rows have both keys and frozen keys come from a valid delivery),
@@ -391,7 +393,7 @@ def apply_days(
     if only_days is not None:
         keep = set(only_days)
         rows = [r for r in rows if r["ds"] in keep]
-    result = RunResult(rows, wh, plan, {"counts": counts, "touched": touched})
+    result = RunResult(rows, wh, plan, {"counts": counts, "touched": touched, "backlog": backlog})
     if audit:
         audit_rows = load_audit(plan, merged_c, merged["products"], merged_f, base_sizes)
         audit_rows.write.mode("append").parquet(f"{wh.root}/audit")

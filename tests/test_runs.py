@@ -60,9 +60,10 @@ def test_changes_are_appended_then_compacted_without_changing_the_table(spark):
     feeds = build_feeds(spark)
     apply_days(wh, feeds, D1, D1)
     base_files_day1 = {r[0] for r in wh.base_facts().select(F.input_file_name()).distinct().collect()}
-    apply_days(wh, feeds, D2, D2)
+    res = apply_days(wh, feeds, D2, D2)
     # day 2 re-sends order 100: one change row, and the day-1 base files are still there untouched
     assert wh.changes().count() == 1
+    assert res.extras["backlog"]["orders"] == {"changes": 1, "compacted": False}
     assert base_files_day1 <= {r[0] for r in wh.base_facts().select(F.input_file_name()).distinct().collect()}
     before = sorted(map(key, wh.facts().collect()))
     assert wh.compact(ratio=0.0)["compacted"]
