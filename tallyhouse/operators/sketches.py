@@ -32,15 +32,18 @@ def approx_customers_per_day(order_feed: DataFrame, rsd: float = 0.015, exact_be
 
     ``rsd`` 0.015 gives 8,192 HyperLogLog registers (about 1.2% standard error),
     so a 5% error bound sits about four standard errors out; days estimated
-    below ``exact_below`` are recounted exactly in a second, filtered pass.
+    below ``exact_below`` are recounted exactly.  The small days are picked by a
+    semi-join against the per-day estimates rather than a list on the driver, so
+    the whole report is one plan in which the feed's shuffle and the estimate
+    aggregation are each computed once and reused.
     """
     rows = spread(order_feed).select(order_day().alias("order_date"), "customer_id").where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
     )
     est = rows.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small_days = [r[0] for r in est.where(F.col("est") < exact_below).select("order_date").collect()]
+    small_days = est.where(F.col("est") < exact_below).select("order_date")
     exact = (
-        rows.where(F.col("order_date").isin(small_days))
+        rows.join(small_days, "order_date", "left_semi")
         .groupBy("order_date").agg(F.count_distinct("customer_id").alias("exact"))
     )
     return est.join(exact, "order_date", "left").select(
