@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -23,22 +23,19 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    # The fact table has one folder per order date (about 365 a year).  Listing
-    # that many folders from the driver is faster than a distributed listing job,
-    # which Spark would otherwise launch on every fresh read above 32 folders.
-    if int(conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")) < 1024:
-        conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a private one only when none is configured."""
+    """The session's checkpoint folder; a private one only for a local session that names none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tallyhouse-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -47,3 +44,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str = "run") -> str:
     """A fresh folder below the shared checkpoint folder for one run's tables."""
     return f"{checkpoint_dir(spark)}/tallyhouse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a table in the shared scratch folder and read it back, which cuts its lineage."""
+    spark = df.sparkSession
+    path = work_root(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
