@@ -28,8 +28,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    dropped = near_dups.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return near_dups.without_near_duplicates(docs)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

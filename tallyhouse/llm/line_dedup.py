@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.id_filter import split_by_ids
 from tallyhouse.session import saved
 
 FEWEST_WORDS = 50
@@ -88,8 +89,9 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     here = passages.select("doc_id", "start", length.alias("length"))
     there = passages.select(F.col("first_doc").alias("doc_id"), F.col("first_start").alias("start"), length.alias("length"))
     wanted = here.union(there).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    concerned, _ = split_by_ids(rows, "doc_id", here.union(there), "doc_id")
     digest = saved(
-        rows.join(wanted, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("span"))
+        concerned.join(wanted, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("span"))
         .select("doc_id", "span.*", F.array_join(F.slice("lines", F.col("span.start").cast("int") + 1, F.col("span.length").cast("int")), "\n").alias("passage")),
         "passage-texts",
     )
@@ -111,8 +113,10 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     an id stay as they are, and rows that share an id are treated alike.  The first
     occurrence is that in the smallest id, and within a document the topmost.
     """
-    found = repeated_passages(docs, fewest_words).groupBy(F.col("doc_id").alias("passage_doc")).agg(
-        F.collect_list(F.struct("start", "stop")).alias("passages")
+    found = saved(
+        repeated_passages(docs, fewest_words).groupBy(F.col("doc_id").alias("passage_doc"))
+        .agg(F.collect_list(F.struct("start", "stop")).alias("passages")),
+        "repeated",
     )
 
     def inside(i: Column) -> Column:
@@ -122,7 +126,9 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     left = F.array_join(F.filter(lines, lambda line, i: ~inside(i)), "\n")
     removed = F.size(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), inside))
     touched = F.col("passages").isNotNull() & F.col("text").isNotNull()
-    joined = docs.drop("removed_lines").join(found, F.col("doc_id") == F.col("passage_doc"), "left")
-    return joined.withColumns(
+    plain = docs.drop("removed_lines")
+    some, others = split_by_ids(plain, "doc_id", found, "passage_doc")
+    changed = some.join(found, F.col("doc_id") == F.col("passage_doc"), "left").withColumns(
         {"text": F.when(touched, left).otherwise(F.col("text")), "removed_lines": F.when(touched, removed).otherwise(0)}
-    ).drop("passages", "passage_doc")
+    )
+    return changed.select(*plain.columns, "removed_lines").union(others.withColumn("removed_lines", F.lit(0)))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
+from tallyhouse.llm.id_filter import split_by_ids
 from tallyhouse.llm.text_arrays import mixed, shingle_sets
 from tallyhouse.session import saved
 
@@ -130,8 +131,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
     shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("band", "hub")
     clusters = components(banded.join(shared, "band").where("id != hub").select("id", "hub"), "id", "hub")
     sized = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    candidates = clusters.join(sized, "component").withColumnRenamed("component", "cluster")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id")
+    candidates = saved(clusters.join(sized, "component").withColumnRenamed("component", "cluster"), "clusters")
+    likely, _ = split_by_ids(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id", candidates, "id")
+    texts = likely.join(candidates, "id")
     signed = heads.select(F.col("doc_id").alias("id"), "n_shingles", "signature").dropDuplicates(["id"])
     members = saved(_with_sets(texts, words).join(signed, "id"), "candidates")
 
@@ -156,6 +158,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one of each group of near duplicates; rows without an id all stay."""
+    dropped = saved(near_duplicates(docs, words, percent).where("not kept").select("doc_id"), "dropped")
+    some, others = split_by_ids(docs, "doc_id", dropped, "doc_id")
+    return some.join(dropped, "doc_id", "left_anti").select(*docs.columns).union(others)
+
+
 def _apart(members: DataFrame, found: DataFrame, own, every, block: int) -> DataFrame:
     """Blocks of large clusters again, each with all rows outside the cluster's largest component.
 
