@@ -9,7 +9,7 @@ Passages long enough are compared byte by byte and then removed; the first occur
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -62,7 +62,7 @@ def common_passages(fewest_words: int):
 
 
 def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
-    """(doc_id, start, stop): lines, from 0, that an earlier document or place holds too."""
+    """(doc_id, start, stop, first_doc, first_start): lines, from 0, whose hashes an earlier place has too."""
     counted = F.transform(_lines(F.col("text")), lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")))
     hashed = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
@@ -79,31 +79,22 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     )
     other = lined.select(F.col("doc_id").alias("first_doc"), F.col("lines").alias("first_lines"))
     long_enough = lined.where(F.aggregate("words", F.lit(0), lambda total, n: total + n) >= fewest_words)
-    passages = saved(
-        pairs.join(long_enough, "doc_id").join(other, "first_doc")
-        .mapInPandas(common_passages(fewest_words), "doc_id long, start long, stop long, first_doc long, first_start long"),
-        "passages",
+    passages = pairs.join(long_enough, "doc_id").join(other, "first_doc").mapInPandas(
+        common_passages(fewest_words), "doc_id long, start long, stop long, first_doc long, first_start long"
     )
+    # of passages that begin or end together, the longest holds the others
+    longest = passages.groupBy("doc_id", "start").agg(F.max(F.struct("stop", "first_doc", "first_start")).alias("p"))
+    widest = longest.groupBy("doc_id", "p.stop").agg(F.min(F.struct("start", "p.first_doc", "p.first_start")).alias("p"))
+    return saved(widest.select("doc_id", "p.start", "stop", "p.first_doc", "p.first_start"), "passages")
+
+
+def _passage(lines: Column, start: Column, length: Column) -> Column:
+    return F.array_join(F.slice(lines, start.cast("int") + 1, length.cast("int")), "\n")
 
-    length = F.col("stop") - F.col("start")
-    here = passages.select("doc_id", "start", length.alias("length"))
-    there = passages.select(F.col("first_doc").alias("doc_id"), F.col("first_start").alias("start"), length.alias("length"))
-    wanted = here.union(there).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    concerned, _ = split_by_ids(rows, "doc_id", here.union(there), "doc_id")
-    digest = saved(
-        concerned.join(wanted, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("span"))
-        .select("doc_id", "span.*", F.array_join(F.slice("lines", F.col("span.start").cast("int") + 1, F.col("span.length").cast("int")), "\n").alias("passage")),
-        "passage-texts",
-    )
-    own = digest.select("doc_id", "start", "length", "passage")
-    earlier = digest.select(
-        F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"), F.col("length"), F.col("passage").alias("first_passage")
-    )
-    return (
-        passages.withColumn("length", length).join(own, ["doc_id", "start", "length"])
-        .join(earlier, ["first_doc", "first_start", "length"]).where("passage = first_passage")
-        .select("doc_id", "start", "stop").distinct()
-    )
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` needs it within another loop."""
+    return F.transform(F.array(value), use)[0]
 
 
 def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
@@ -113,22 +104,37 @@ def without_repeats(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFr
     an id stay as they are, and rows that share an id are treated alike.  The first
     occurrence is that in the smallest id, and within a document the topmost.
     """
-    found = saved(
-        repeated_passages(docs, fewest_words).groupBy(F.col("doc_id").alias("passage_doc"))
-        .agg(F.collect_list(F.struct("start", "stop")).alias("passages")),
-        "repeated",
+    passages = repeated_passages(docs, fewest_words).withColumn("length", F.col("stop") - F.col("start"))
+
+    # The text of each first occurrence goes to the documents that repeat it, to be compared there.
+    firsts = passages.select("first_doc", "first_start", "length").distinct()
+    holders, _ = split_by_ids(docs.select(F.col("doc_id").cast("long").alias("first_doc"), "text"), "first_doc", firsts, "first_doc")
+    wanted = firsts.groupBy("first_doc").agg(F.collect_list(F.struct("first_start", "length")).alias("spans"))
+    texts = (
+        holders.join(wanted, "first_doc").select("first_doc", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("span"))
+        .select("first_doc", "span.*", _passage(F.col("lines"), F.col("span.first_start"), F.col("span.length")).alias("passage"))
+    )
+    found = (
+        passages.join(texts, ["first_doc", "first_start", "length"]).groupBy(F.col("doc_id").alias("passage_doc"))
+        .agg(F.collect_list(F.struct("start", "length", "passage")).alias("passage_list"))
     )
 
-    def inside(i: Column) -> Column:
-        return F.exists("passages", lambda p: (i >= p["start"]) & (i < p["stop"]))
+    def places(lines: Column) -> Column:
+        same = F.filter("passage_list", lambda p: _passage(lines, p["start"], p["length"]) == p["passage"])
+        return F.array_distinct(F.flatten(F.transform(same, lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
+
+    def cut(lines: Column) -> Column:
+        def left(removed: Column) -> Column:
+            kept = F.filter(lines, lambda line, i: ~F.array_contains(removed, i.cast("long")))
+            return F.struct(F.array_join(kept, "\n").alias("text"), F.size(removed).alias("removed_lines"))
+
+        return _with(places(lines), left)
 
-    lines = _lines(F.col("text"))
-    left = F.array_join(F.filter(lines, lambda line, i: ~inside(i)), "\n")
-    removed = F.size(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), inside))
-    touched = F.col("passages").isNotNull() & F.col("text").isNotNull()
     plain = docs.drop("removed_lines")
-    some, others = split_by_ids(plain, "doc_id", found, "passage_doc")
-    changed = some.join(found, F.col("doc_id") == F.col("passage_doc"), "left").withColumns(
-        {"text": F.when(touched, left).otherwise(F.col("text")), "removed_lines": F.when(touched, removed).otherwise(0)}
+    some, others = split_by_ids(plain, "doc_id", passages, "doc_id")
+    changed = some.join(found, F.col("doc_id") == F.col("passage_doc"), "left").withColumn(
+        "passage_cut", F.when(F.col("passage_list").isNotNull() & F.col("text").isNotNull(), _with(_lines(F.col("text")), cut))
     )
-    return changed.select(*plain.columns, "removed_lines").union(others.withColumn("removed_lines", F.lit(0)))
+    text = F.when(F.col("passage_cut").isNull(), F.col("text")).otherwise(F.col("passage_cut.text"))
+    shortened = changed.withColumns({"text": text, "removed_lines": F.coalesce("passage_cut.removed_lines", F.lit(0))})
+    return shortened.select(*plain.columns, "removed_lines").union(others.withColumn("removed_lines", F.lit(0)))

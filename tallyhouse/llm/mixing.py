@@ -120,12 +120,12 @@ def mix(docs: DataFrame, size: str = "size", source: str = "source", key: str =
     shares = (
         slots.join(solved, "mix_source").withColumn("rate", rate).withColumn("running", running)
         .withColumn("given", F.least(given - before, F.col("n") * MOST_COPIES))
-        .select(*KEYS, "n", "given", "source_size", "target")
+        .select(*KEYS, F.col("n").alias("mix_n"), F.col("given").alias("mix_given"), "source_size", "target")
     )
     place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.xxhash64(key, F.lit("copies")), key))
-    extra = F.when(F.col("mix_place") <= F.col("given") % F.col("n"), 1).otherwise(0)
+    extra = F.when(F.col("mix_place") <= F.col("mix_given") % F.col("mix_n"), 1).otherwise(0)
     return (
         rows.withColumn("mix_place", place).join(shares, KEYS)
-        .withColumn("copies", (F.floor(F.col("given") / F.col("n")) + extra).cast("int"))
-        .drop(*KEYS, "mix_place", "n", "given")
+        .withColumn("copies", (F.floor(F.col("mix_given") / F.col("mix_n")) + extra).cast("int"))
+        .drop(*KEYS, "mix_place", "mix_n", "mix_given")
     )

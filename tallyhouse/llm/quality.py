@@ -112,9 +112,12 @@ def section_priors(evidence: DataFrame, site: str = "source", section: str = "la
     means = sites.select(
         F.col("prior_site").alias("its_site"), ((F.col("total") + site_strength * overall) / (F.col("n") + site_strength)).alias("site_mean")
     )
-    nested = sections.join(means, F.col("prior_site").eqNullSafe(F.col("its_site"))).drop("its_site", "squares")
-    strength = _strength(sections.join(means, F.col("prior_site").eqNullSafe(F.col("its_site"))), F.col("site_mean"))
-    return nested.withColumns({"prior_strength": F.lit(strength), "prior_overall": F.lit(overall)})
+    nested = sections.join(means, F.col("prior_site").eqNullSafe(F.col("its_site")))
+    strength = _strength(nested, F.col("site_mean"))
+    return nested.select(
+        "prior_site", "prior_section", F.col("n").alias("prior_n"), F.col("total").alias("prior_total"), F.col("site_mean").alias("prior_mean"),
+        F.lit(strength).alias("prior_strength"), F.lit(overall).alias("prior_overall"),
+    )
 
 
 def with_quality(evidence: DataFrame, priors: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
@@ -124,7 +127,9 @@ def with_quality(evidence: DataFrame, priors: DataFrame, site: str = "source", s
     """
     columns = [name for name in evidence.columns if name not in ("quality", "kept")]
     joined = evidence.join(priors, F.col(site).eqNullSafe(F.col("prior_site")) & F.col(section).eqNullSafe(F.col("prior_section")))
-    others = (F.col("total") - F.col("evidence") + F.col("prior_strength") * F.col("site_mean")) / (F.col("n") - 1 + F.col("prior_strength"))
+    others = (F.col("prior_total") - F.col("evidence") + F.col("prior_strength") * F.col("prior_mean")) / (
+        F.col("prior_n") - 1 + F.col("prior_strength")
+    )
 
     def log_odds(p: Column) -> Column:
         bounded = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
