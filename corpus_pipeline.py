@@ -39,8 +39,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents; ``restored`` tells that decoding gives the text back."""
-    ranks = bpe.read_ranks()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text"), ranks, offsets=False), ranks)
+    coded = bpe.encode(docs.select("doc_id", "source", "lang", "text"), bpe.read_ranks(), offsets=False, decoded=True)
     restored = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "lang", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored.alias("restored"))
 

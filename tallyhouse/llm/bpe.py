@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -106,15 +106,22 @@ class ByteBpe:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-def encode(docs: DataFrame, rank_file: bytes, text: str = "text", offsets: bool = True) -> DataFrame:
+def encode(docs: DataFrame, rank_file: bytes, text: str = "text", offsets: bool = True, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` and, if asked for, ``token_starts`` and ``token_ends`` in characters.
 
+    With ``decoded``, the ids are decoded in the same pass, which lets a caller verify the round trip
+    without a second group of Python workers.
+
     A null or empty text has no tokens.  Other columns stay, also repeated rows;
     columns that already bear the new names are replaced.
     """
-    names = ["token_ids", *(["token_starts", "token_ends"] if offsets else [])]
-    kept = docs.drop(*names)
-    schema = T.StructType([*kept.schema.fields, *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in names)])
+    kinds = {"token_ids": T.ArrayType(T.IntegerType())}
+    if offsets:
+        kinds |= {"token_starts": kinds["token_ids"], "token_ends": kinds["token_ids"]}
+    if decoded:
+        kinds["decoded"] = T.BinaryType()
+    kept = docs.drop(*kinds)
+    schema = T.StructType([*kept.schema.fields, *(T.StructField(name, kind) for name, kind in kinds.items())])
     place = kept.columns.index(text)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +134,9 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", offsets: bool
                 if offsets:
                     spans = [bpe.offsets(value, own) for value, own in zip(texts, ids, strict=True)]
                     columns += [_lists([span[side] for span in spans]) for side in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *names])
+                if decoded:
+                    columns.append(pa.array([bpe.decode(own.tolist()) for own in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *kinds])
 
     return kept.mapInArrow(encoded, schema)
 

@@ -16,8 +16,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode its ids again; digests of both sides tell whether the text came back."""
     ranks = bpe.read_ranks()
-    coded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks, offsets=False)
-    return bpe.decode(coded.drop("text"), ranks).select(
+    return bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks, offsets=False, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
