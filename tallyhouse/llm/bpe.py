@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.llm.text_arrays import slices
+from tallyhouse.llm.text_arrays import map_texts, slices
 
 # The pieces of a text: contractions, words, numbers, other signs, white space.  The
 # white space class is spelled out, as regular-expression libraries differ on it.
@@ -137,8 +137,9 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", offsets: bool
                 if decoded:
                     columns.append(pa.array([bpe.decode(own.tolist()) for own in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *kinds])
+        bpe.cache.clear()  # the worker goes on to other tasks
 
-    return kept.mapInArrow(encoded, schema)
+    return map_texts(kept, encoded, schema)
 
 
 def decode(docs: DataFrame, rank_file: bytes, ids: str = "token_ids") -> DataFrame:
@@ -153,7 +154,7 @@ def decode(docs: DataFrame, rank_file: bytes, ids: str = "token_ids") -> DataFra
             values = pa.array([bpe.decode(own or []) for own in batch.column(place).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, "decoded"])
 
-    return kept.mapInArrow(decoded, schema)
+    return map_texts(kept, decoded, schema)
 
 
 def count_tokens(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
@@ -168,8 +169,9 @@ def count_tokens(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataF
                 codes = bpe.encode([value or "" for value in part.column(0).to_pylist()])
                 lengths = pa.array([len(ids) for ids in codes], pa.int64())
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], lengths], [*kept, "n_tokens"])
+        bpe.cache.clear()
 
-    return docs.select(F.col(text).alias("__text"), *kept).mapInArrow(counted, schema)
+    return map_texts(docs.select(F.col(text).alias("text"), *kept), counted, schema)
 
 
 def _parts(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:

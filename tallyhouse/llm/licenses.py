@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.text_arrays import map_texts
+
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Openings of common licence notices, with the phrases without which a text is another notice.
@@ -79,7 +81,7 @@ def rarity(docs: DataFrame) -> dict[bytes, float]:
                 total[b""] += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], ["word", "n"])
 
-    seen = {bytes(row.word): row.n for row in docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    seen = {bytes(row.word): row.n for row in map_texts(docs.select("text"), counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
     return {word: math.log(1 + seen.get(b"", 0) / (1 + seen.get(word, 0))) for word in known}
 
 
@@ -142,4 +144,4 @@ def scan(docs: DataFrame, idf: dict[bytes, float] | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(matches, kind)], ["doc_id", "n_words", "notices"])
 
     fields = "array<struct<label string, start long, length long, cover double, is_phrase boolean>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, f"doc_id long, n_words long, notices {fields}")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), scanned, f"doc_id long, n_words long, notices {fields}")

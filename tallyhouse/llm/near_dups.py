@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.id_filter import split_by_ids
-from tallyhouse.llm.text_arrays import mixed, shingle_sets
+from tallyhouse.llm.text_arrays import map_texts, mixed, shingle_sets
 from tallyhouse.session import saved
 
 HASHES = 128
@@ -84,7 +84,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             )
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sketched, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>")
+    return map_texts(rows, sketched, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>")
 
 
 def linked(group: pd.DataFrame, percent: int, fewest: dict[int, int]) -> pd.DataFrame:
@@ -192,4 +192,4 @@ def _with_sets(rows: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.list_(pa.int64()))], [*kept, "shingles"])
 
     fields = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in kept)
-    return rows.select("text", *kept).mapInArrow(hashed, f"{fields}, shingles array<long>")
+    return map_texts(rows.select("text", *kept), hashed, f"{fields}, shingles array<long>")

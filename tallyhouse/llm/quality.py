@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.llm.text_arrays import map_texts
 from tallyhouse.session import saved
 
 TRAINING_ROWS = 20_000
@@ -54,7 +55,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.n
             values = [features(text.as_py()).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], ["quality", "features"])
 
-    found = texts.mapInArrow(measured, "quality int, features binary").orderBy("quality", "features").collect()
+    found = map_texts(texts, measured, "quality int, features binary").orderBy("quality", "features").collect()
     width = len(features(""))
     if not found:
         return np.zeros(width)
@@ -81,7 +82,7 @@ def with_evidence(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             values = pa.array(1 / (1 + np.exp(-np.clip(scores, -12, 12))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, "evidence"])
 
-    return kept.mapInArrow(judged, T.StructType([*kept.schema.fields, T.StructField("evidence", T.DoubleType())]))
+    return map_texts(kept, judged, T.StructType([*kept.schema.fields, T.StructField("evidence", T.DoubleType())]))
 
 
 def _strength(groups: DataFrame, around: Column) -> float:

@@ -7,14 +7,18 @@ few megabytes, so its memory does not depend on the size of an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -40,6 +44,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow`` with batches of a few megabytes, so that long texts don't fill a worker's memory.
+
+    Where the session allows larger batches, its setting is lowered.
+    """
+    conf = rows.sparkSession.conf
+    size = int(conf.get(BATCH_SETTING).rstrip("b"))
+    if not 0 < size <= BATCH_BYTES:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Bounds of runs of texts of at most ``limit`` bytes together; a longer text comes alone."""
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))])

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ranges import key_ranges
+from tallyhouse.llm.text_arrays import map_texts
 from tallyhouse.session import saved
 
 SHARD_BYTES = 32 << 20  # of payload, before compression
@@ -134,7 +135,7 @@ def write(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_byt
             names = ["file", "temporary", "records", "bytes", "sha1"]
             yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*files.rows, strict=True)), strict=True)))
 
-    reported = saved(ordered.mapInArrow(written, MANIFEST), "warc-reports")
+    reported = saved(map_texts(ordered, written, MANIFEST), "warc-reports")
 
     def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
