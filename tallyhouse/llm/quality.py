@@ -115,10 +115,11 @@ def section_priors(evidence: DataFrame, site: str = "source", section: str = "la
     )
     nested = sections.join(means, F.col("prior_site").eqNullSafe(F.col("its_site")))
     strength = _strength(nested, F.col("site_mean"))
-    return nested.select(
+    priors = nested.select(
         "prior_site", "prior_section", F.col("n").alias("prior_n"), F.col("total").alias("prior_total"), F.col("site_mean").alias("prior_mean"),
         F.lit(strength).alias("prior_strength"), F.lit(overall).alias("prior_overall"),
     )
+    return saved(priors, "section-priors")  # read back with its true size, so that Spark broadcasts it while small
 
 
 def with_quality(evidence: DataFrame, priors: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
