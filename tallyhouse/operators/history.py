@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import NULL_MARKERS, is_marker, is_padded, strip_ws
 from tallyhouse.operators.merge import dimension_day_batches
-from tallyhouse.operators.staging import drop_failed_days, spread, stage_customers, stage_orders, stage_products
+from tallyhouse.operators.staging import drop_failed_days, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.operators.projection import project_fact
 from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_LIMITS, PRODUCT_ATTRS, PRODUCT_LIMITS
@@ -23,7 +23,7 @@ from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_LIMITS, P
 
 def staged_order_history(order_feed: DataFrame) -> DataFrame:
     """All staged order rows of the days whose staging succeeded (feed_date kept)."""
-    return drop_failed_days(stage_orders(spread(order_feed)))
+    return drop_failed_days(stage_orders(order_feed))
 
 
 def quarantine_invalid_orders(order_feed: DataFrame) -> DataFrame:
@@ -250,7 +250,7 @@ def staging_failures(order_feed: DataFrame, customer_feed: DataFrame, product_fe
     from tallyhouse.functions.temporal import parse_wallclock
     from tallyhouse.functions.text import clean_text
 
-    o = spread(order_feed)
+    o = order_feed
     amount = round_half_away(F.col("total_amount").cast("decimal(38,3)"), 2)
     qty = round_half_away(F.col("quantity").cast("double"), 0)
     _, long_cur = fit_varchar(F.col("currency"), 10)
@@ -269,7 +269,7 @@ def staging_failures(order_feed: DataFrame, customer_feed: DataFrame, product_fe
         "bad_signup_date": cust["signup_date"].isNotNull() & parse_wallclock(cust["signup_date"]).isNull(),
     }
     price_text = clean_text(F.col("unit_price"), markers)
-    price = round_half_away(price_text.try_cast("decimal(38,6)"), 2)
+    price = round_half_away(price_text.try_cast("decimal(38,12)"), 2)
     too_long_p = F.lit(False)
     for c, n in PRODUCT_LIMITS.items():
         too_long_p = too_long_p | F.coalesce(F.length(clean_text(F.col(c), markers)) > n, F.lit(False))

@@ -88,7 +88,7 @@ def run_checks(
         failed = [(name, v) for name, v, _, _, ok in rows if not ok]
         if failed:
             name, v = failed[0]
-            raise CheckFailed(f"DQ FAILED: {name} -> {v}")
+            raise CheckFailed(f"quality check {name} did not pass: value {v}")
     return result
 
 

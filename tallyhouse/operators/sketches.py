@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.temporal import parse_wallclock
-from tallyhouse.operators.staging import spread
 
 
 def order_day(col: str = "order_timestamp") -> Column:
@@ -37,7 +36,7 @@ def approx_customers_per_day(order_feed: DataFrame, rsd: float = 0.015, exact_be
     the whole report is one plan in which the feed's shuffle and the estimate
     aggregation are each computed once and reused.
     """
-    rows = spread(order_feed).select(order_day().alias("order_date"), "customer_id").where(
+    rows = order_feed.select(order_day().alias("order_date"), "customer_id").where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
     )
     est = rows.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
@@ -91,12 +90,11 @@ class IdBloomFilter:
 
     The bit arrays are a table of (bucket, word, bits) rows built with
     ``bit_or``; probing explodes each id into its k (word, bit) positions and
-    joins on (bucket, word).  The table has about n*bits_per_id/64 rows, so it
-    is broadcast only when a row count proves it small.
+    joins on (bucket, word).  The table has about n*bits_per_id/64 rows; Spark
+    broadcasts it only while its measured size is small.
     """
 
-    def __init__(self, ids: DataFrame, col: str, fpp: float = 0.005, bucket_items: int = 1_000_000,
-                 broadcast_rows: int = 2_000_000):
+    def __init__(self, ids: DataFrame, col: str, fpp: float = 0.005, bucket_items: int = 1_000_000):
         self.n = max(1, ids.where(F.col(col).isNotNull()).count())
         self.buckets = max(1, math.ceil(self.n / bucket_items))
         per_bucket = self.n / self.buckets
@@ -109,7 +107,6 @@ class IdBloomFilter:
         self.table = pos.groupBy("bucket", (F.col("p") / 64).cast("long").alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")
         )
-        self.broadcast = self.buckets * self.bits // 64 <= broadcast_rows
 
     def might_contain(self, df: DataFrame, col: str, row_id: str, out: str = "maybe_known") -> DataFrame:
         """``df`` rows keyed by ``row_id`` with a boolean ``out``: false means surely absent."""
@@ -118,10 +115,9 @@ class IdBloomFilter:
                            F.explode(_positions(c, self.k, self.bits)).alias("p"))
         probes = probes.select(row_id, col, "bucket", (F.col("p") / 64).cast("long").alias("word"),
                                (F.col("p") % 64).cast("int").alias("bit"))
-        table = F.broadcast(self.table) if self.broadcast else self.table
         hit = F.coalesce(F.expr("(shiftright(bits, bit) & 1L) = 1L"), F.lit(False))
         return (
-            probes.join(table, ["bucket", "word"], "left")
+            probes.join(self.table, ["bucket", "word"], "left")
             .groupBy(row_id, col)
             .agg(F.min(hit.cast("int")).alias("_all"))
             .select(row_id, col, ((F.col("_all") == 1) & c.isNotNull()).alias(out))

@@ -22,20 +22,6 @@ from tallyhouse.functions.text import NULL_MARKERS, clean_text
 from tallyhouse.schemas import CUSTOMER_LIMITS, ORDER_LIMITS, PRODUCT_LIMITS
 
 
-def spread(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Hash-spread rows over all cores when the scan yields fewer partitions than cores.
-
-    Typing is CPU-heavy (regex parsing, rounding, trimming).  A feed stored as
-    one large row group would otherwise be typed by a single task; a large,
-    well-split input is left alone (no shuffle).  Checking the partition count
-    plans the scan but runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def _any(flags: Sequence[Column]) -> Column:
     out = F.lit(False)
     for f in flags:
@@ -43,23 +29,30 @@ def _any(flags: Sequence[Column]) -> Column:
     return out
 
 
+def _broken(feed: DataFrame) -> list[Column]:
+    """The mark of records that could not be read in full, where the feed comes from files."""
+    return [F.col("broken")] if "broken" in feed.columns else []
+
+
 def stage_orders(feed: DataFrame) -> DataFrame:
     """Type order records: wall-clock timestamp, whole quantity, amount in cents.
 
     Text is kept as sent (orders are not trimmed).  ``bad`` flags an amount
     that overflows NUMERIC(12,2), a currency over 10 characters (excess made of
-    spaces is cut instead), an unparsable timestamp or a quantity outside INT.
+    spaces is cut instead), an unparsable timestamp, a quantity outside INT or a
+    record that its file's reader marked as ``broken``.
     """
     ts = parse_wallclock(F.col("order_timestamp"))
     qty = round_half_away(F.col("quantity").cast("double"), 0)
     qty_int = qty.try_cast("int")
-    amount = round_half_away(F.col("total_amount").cast("decimal(38,3)"), 2)
+    amount = round_half_away(F.col("total_amount").cast("decimal(38,12)"), 2)
     currency, currency_long = fit_varchar(F.col("currency"), ORDER_LIMITS["currency"])
     bad = _any([
         money_overflows(amount),
         currency_long,
         F.col("order_timestamp").isNotNull() & ts.isNull(),
         qty.isNotNull() & qty_int.isNull(),
+        *_broken(feed),
     ])
     return feed.select(
         "record_id",
@@ -81,7 +74,7 @@ def stage_customers(feed: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> D
     cleaned = {c: clean_text(F.col(c), markers) for c in ("first_name", "last_name", "email", "signup_date", "country")}
     signup = parse_wallclock(cleaned["signup_date"])
     flags = [F.length(cleaned[c]) > n for c, n in CUSTOMER_LIMITS.items()]
-    flags.append(cleaned["signup_date"].isNotNull() & signup.isNull())
+    flags += [cleaned["signup_date"].isNotNull() & signup.isNull(), *_broken(feed)]
     return feed.select(
         "record_id",
         "feed_date",
@@ -100,12 +93,13 @@ def stage_products(feed: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> Da
     name = clean_text(F.col("product_name"), markers)
     category = clean_text(F.col("category"), markers)
     price_text = clean_text(F.col("unit_price"), markers)
-    price = round_half_away(price_text.try_cast("decimal(38,6)"), 2)
+    price = round_half_away(price_text.try_cast("decimal(38,12)"), 2)
     flags = [
         F.length(name) > PRODUCT_LIMITS["product_name"],
         F.length(category) > PRODUCT_LIMITS["category"],
         price_text.isNotNull() & price.isNull(),
         money_overflows(price),
+        *_broken(feed),
     ]
     return feed.select(
         "record_id",

@@ -3,8 +3,8 @@
 The folder is listed once; the days' CSV files are read by header name and
 the order files in whichever JSON layout each has, then the rows go through
 the same set-based load as the feed tables (readiness from the listing,
-staging, merges, checks, volume).  A zero-byte or malformed file raises
-before anything is written.
+staging, merges, checks, volume).  A zero-byte or malformed file fails
+the staging of its own day; the other days load.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from tallyhouse.plans.feeds import Feeds
 from tallyhouse.plans.load import RunResult, apply_days
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.landing import landing_files
-from tallyhouse.sources.scans import scan_csv, scan_orders_auto
+from tallyhouse.sources.scans import ORDER_KEYS, scan_csv, scan_orders_auto
 
 CUSTOMER_CSV = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 PRODUCT_CSV = ["product_id", "product_name", "category", "unit_price"]
 
 
-def _dimension(scanned: DataFrame, cols) -> DataFrame:
-    return scanned.select(F.col("line").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"),
-                          F.col(cols[0]).cast("bigint").alias(cols[0]), *cols[1:])
+def dimension_feed(spark: SparkSession, paths, cols) -> DataFrame:
+    """Dimension files as feed records; an id that is no number marks its record as broken."""
+    key = F.col(cols[0]).try_cast("bigint")
+    return scan_csv(spark, paths, cols, strict=False).select(
+        F.col("line").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"), key.alias(cols[0]), *cols[1:],
+        (F.col("broken") | (F.col(cols[0]).isNotNull() & key.isNull())).alias("broken"))
 
 
 def landing_feeds(spark: SparkSession, base: str, start: dt.date, end: dt.date) -> Feeds:
@@ -34,15 +37,12 @@ def landing_feeds(spark: SparkSession, base: str, start: dt.date, end: dt.date)
     listing = landing_files(spark, base, start, end)
     files = listing.collect()
     paths = {f: [f"{base.rstrip('/')}/{r.path}" for r in files if r.feed == f] for f in ("customers", "products", "orders")}
-    orders = scan_orders_auto(spark, paths["orders"]).select(
-        F.col("position").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"), "order_id",
-        "order_timestamp", "customer_id", "product_id",
-        F.col("quantity").try_cast("double").alias("quantity"),
-        F.col("total_amount").try_cast("decimal(38,6)").alias("total_amount"), "currency", "status")
+    orders = scan_orders_auto(spark, paths["orders"], strict=False).select(
+        F.col("position").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"), *ORDER_KEYS, "broken")
     return Feeds(
         orders=orders,
-        customers=_dimension(scan_csv(spark, paths["customers"], CUSTOMER_CSV), CUSTOMER_CSV),
-        products=_dimension(scan_csv(spark, paths["products"], PRODUCT_CSV), PRODUCT_CSV),
+        customers=dimension_feed(spark, paths["customers"], CUSTOMER_CSV),
+        products=dimension_feed(spark, paths["products"], PRODUCT_CSV),
         files=listing.select(F.col("path").alias("file_path"), "feed", F.col("ds").alias("feed_date")),
     )
 

@@ -15,11 +15,10 @@ after another:
   order_date d that were already loaded on or before d; every row carries the
   day it was first loaded, so all counts come from one aggregate.
 
-Merges of the fact table rewrite only the order dates they touch: batch ids are
-looked up in the stored (order_id, order_date) pairs, the affected dates are
-read with partition pruning, merged, and written back with dynamic partition
-overwrite.  Because a re-sent order keeps its first order date, no row ever
-moves between date folders.
+Merges of the fact table read only the order dates they touch: batch ids are
+looked up in the stored (order_id, order_date) pairs and the affected dates are
+read with partition pruning and merged.  New orders and changes of known ones
+are appended; stored files stay as they are.
 """
 
 from __future__ import annotations
@@ -45,7 +44,7 @@ from tallyhouse.operators.merge import (
 )
 from tallyhouse.operators.projection import project_fact
 from tallyhouse.operators.quality import DEFAULT_CHECKS, Check, run_checks
-from tallyhouse.operators.staging import failed_days, spread, stage_customers, stage_orders, stage_products
+from tallyhouse.operators.staging import failed_days, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import filter_valid_orders
 from tallyhouse.operators.volume import LOW, NORMAL
 from tallyhouse.plans.feeds import Feeds
@@ -206,12 +205,12 @@ def plan_days(
 
 def stage_feeds(feeds: Feeds, markers: Sequence[str] = NULL_MARKERS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed rows of the three feeds with their per-row ``bad`` flags."""
-    return (stage_orders(spread(feeds.orders)), stage_customers(feeds.customers, markers),
+    return (stage_orders(feeds.orders), stage_customers(feeds.customers, markers),
             stage_products(feeds.products, markers))
 
 
 def write_staging(wh: Warehouse, staged: tuple[DataFrame, DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replace the staging tables' days with these rows; returns the tables read back.
+    """Replace the staging tables with these rows; returns the tables read back.
 
     Staging is the load's materialisation point: the typing (regex parsing,
     rounding, trimming) runs once, every later step reads typed columns, and
@@ -219,16 +218,13 @@ def write_staging(wh: Warehouse, staged: tuple[DataFrame, DataFrame, DataFrame])
     flag, so a failed day's rows stay visible for diagnosis.
     """
     spark = wh.spark
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = []
-    try:
-        for name, df in zip(("orders", "customers", "products"), staged):
-            path = f"{wh.root}/staging/{name}"
-            df.hint("rebalance", "feed_date").write.mode("overwrite").partitionBy("feed_date").parquet(path)
-            out.append(spark.read.schema(df.schema).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    for name, df in zip(("orders", "customers", "products"), staged):
+        path = f"{wh.root}/staging/{name}"
+        # static: also days that have no rows this time lose their earlier ones
+        (df.hint("rebalance", "feed_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("feed_date").parquet(path))
+        out.append(spark.read.schema(df.schema).parquet(path))
     return tuple(out)
 
 
@@ -248,17 +244,15 @@ class RunResult:
         )
 
 
-def _touched_fact_dates(facts: DataFrame, batch: DataFrame, n_rows: int, broadcast_limit: int) -> list[dt.date]:
+def _touched_fact_dates(facts: DataFrame, batch: DataFrame) -> list[dt.date]:
     """Order dates a fact batch touches: stored dates of known ids plus the batch's own dates.
 
     Known ids are found with a semi-join on (order_id, order_date) of the whole
-    fact table (two columns read).  The batch's id list is broadcast only when a
-    count shows it is under ``broadcast_limit`` ids; otherwise both sides shuffle.
+    fact table (two columns read).
     """
     ids = batch.select("order_id").distinct()
     stored = facts.select("order_id", "order_date")
-    probe = F.broadcast(ids) if n_rows <= broadcast_limit else ids
-    known_dates = stored.join(probe, "order_id", "left_semi").select("order_date").distinct()
+    known_dates = stored.join(ids, "order_id", "left_semi").select("order_date").distinct()
     batch_dates = batch.select("order_date").distinct()
     return sorted({r[0] for r in known_dates.unionByName(batch_dates).distinct().collect()})
 
@@ -272,7 +266,6 @@ def apply_days(
     load_ts: Column | None = None,
     checks: Sequence[Check] = DEFAULT_CHECKS,
     write_reports: bool = True,
-    broadcast_limit: int = 2_000_000,
     audit: bool = False,
     only_days: Sequence[dt.date] | None = None,
 ) -> RunResult:
@@ -282,7 +275,7 @@ def apply_days(
     A day that is not ready or fails a step changes only what a daily run would
     have changed before stopping, and later days still run.
     """
-    spark = wh.spark
+    spark = wh.create_missing().spark
     with _step("staging"):
         written = write_staging(wh, stage_feeds(feeds.between(start, end)))
         staged = tuple(df.where(F.col("feed_date").between(F.lit(start), F.lit(end))) for df in written)
@@ -292,7 +285,7 @@ def apply_days(
 
     base_now = wh.base_facts()  # one file listing per run; every order has its base row here
     facts_now = wh.facts()      # base with the latest changes applied
-    run_seq = int(time.time() * 1000)
+    run_seq = wh.next_seq()
     own_scratch: list[str] = []  # scratch folders this run creates; removed once its writes are done
     base_sizes = None
     if audit:
@@ -334,7 +327,7 @@ def apply_days(
     loaded_days = plan.days_where("orders_ran")
     with _step("touched dates"):
         n_batch = sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days)
-        touched = _touched_fact_dates(base_now, plan.facts, n_batch, broadcast_limit) if n_batch else []
+        touched = _touched_fact_dates(base_now, plan.facts) if n_batch else []
     counts: dict[dt.date, int] = {}
     merged_f = None
     if touched:

@@ -199,7 +199,7 @@ def reconcile_day(spark: SparkSession, data_dir: str, ds=jobs.DEFAULT_DAY, stric
     row = (day, stats["staged_valid"], stats["staged_for_day"], fact_for_day, stats["missing"],
            stats["differing"], passed)
     if not passed:
-        raise CheckFailed(f"DQ FAILED: fact_orders_matches_valid_orders_for_day -> {row}")
+        raise CheckFailed(f"staged orders and fact table disagree: {row}")
     return spark.createDataFrame([row], RECONCILE_DDL)
 
 

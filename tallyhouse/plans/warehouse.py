@@ -5,7 +5,7 @@ Layout below one root folder:
 * ``dim_customers``, ``dim_products`` - base Parquet tables plus appended
   ``*_changes`` rows (a key's full new row and the run's sequence number).
   Reading resolves the latest row per key; a load appends only the keys its
-  batch delivered, and compaction rewrites the base once changes pass a share
+  batch delivered, and ``compact_dimension`` rewrites the base once changes pass a share
   of it (through a scratch copy, because a path cannot be overwritten while it
   is read).
 * ``fact_orders`` - the base fact table: Parquet partitioned by ``order_date``,
@@ -15,10 +15,10 @@ Layout below one root folder:
   status, load time) of orders already in the base, appended per load and
   partitioned by ``order_date`` too.  Reading the fact table resolves the
   latest change per order (merge-on-read), so a daily load appends instead of
-  rewriting every date folder its re-sent orders touch.  Once changes pass a
-  share of the base, the affected dates are compacted into the base.
+  rewriting every date folder its re-sent orders touch.  ``compact`` folds the
+  changes into the base when an operator calls it.
 * ``staging/{orders,customers,products}`` - partitioned by load day; a load
-  replaces its own days only.
+  replaces them.
 * ``run_log`` - one row per day a run applied, appended; the record a
   restarted run resumes from.
 * ``anomalies/low_volume_YYYYMMDD.json`` - one report per low-volume day.
@@ -174,6 +174,11 @@ class Warehouse:
             return None
         return self.spark.read.parquet(self.run_log_path)
 
+    def next_seq(self) -> int:
+        """The order number of the next load's changes: one more than any stored."""
+        stored = [self.changes(), *map(self.dimension_changes, DIMENSIONS)]
+        return 1 + max([df.agg(F.max("seq")).first()[0] or 0 for df in stored if df is not None], default=0)
+
     # ---- writes ------------------------------------------------------
     def create_missing(self) -> "Warehouse":
         """Create any of the three tables that does not exist yet, empty; existing ones are left alone."""
@@ -201,12 +206,12 @@ class Warehouse:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
-    def apply_dimension_merge(self, which: str, rows: DataFrame, seq: int, compact_ratio: float = 0.2) -> dict:
-        """Append each delivered key's new row (nulls included) as a change; compact when they pile up."""
+    def apply_dimension_merge(self, which: str, rows: DataFrame, seq: int) -> dict:
+        """Append each delivered key's new row (nulls included) as a change."""
         key, attrs, _ = DIMENSIONS[which]
         rows.select(key, *attrs, F.lit(seq).cast("bigint").alias("seq")).write.mode("append").parquet(
             f"{self.dimension_path(which)}_changes")
-        return self.compact_dimension(which, compact_ratio)
+        return {"changes": self.dimension_changes(which).count(), "compacted": False}
 
     def compact_dimension(self, which: str, ratio: float = 0.2) -> dict:
         """Rewrite a dimension's base with its changes once they exceed ``ratio`` of its rows."""
@@ -226,12 +231,11 @@ class Warehouse:
         remove_own(self.spark, [tmp])
         return {"changes": n_changes, "compacted": True}
 
-    def apply_fact_merge(self, merged: DataFrame, seq: int, compact_ratio: float = 0.2) -> dict:
+    def apply_fact_merge(self, merged: DataFrame, seq: int) -> dict:
         """Store merged fact rows (read from scratch, with first/last loaded days).
 
         New orders are appended to the base; orders already there get one change
-        row each.  Nothing existing is rewritten unless the changes exceed
-        ``compact_ratio`` of the base, when their dates are folded into the base.
+        row each.  Nothing existing is rewritten; ``compact`` does that when called.
         """
         target = F.lit(TARGET_ORDER).cast("date")
         new = merged.where(F.col("first_loaded") > target)
@@ -240,7 +244,8 @@ class Warehouse:
         (changed.select("order_id", "order_date", *MUTABLE_FACT_COLS, F.lit(seq).cast("bigint").alias("seq"))
          .hint("rebalance", "order_date")
          .write.mode("append").partitionBy("order_date").parquet(self.changes_path))
-        return self.compact(compact_ratio)
+        changes = self.changes()
+        return {"changes": 0 if changes is None else changes.count(), "compacted": False}
 
     def compact(self, ratio: float = 0.2) -> dict:
         """Fold changes into the base when they exceed ``ratio`` of its rows; returns the counts."""

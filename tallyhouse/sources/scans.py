@@ -8,9 +8,8 @@ Positions without a per-file window: rows are tagged with
 ``monotonically_increasing_id`` at the scan, where ids are consecutive inside a
 task and a file's splits are read in offset order.  One small aggregate per
 (file, task) gives each split's first id and row count; a running sum over
-that small table gives each split's offset in its file, and a broadcast join
-(one row per split, bounded by the number of input splits) turns ids into
-positions.  No file is ever funnelled through a single task for numbering.
+that small table gives each split's offset in its file, and a join turns ids
+into positions.  No file is ever funnelled through a single task for numbering.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def with_positions(df: DataFrame, file_col: str = "_file", out: str = "position"
     w = Window.partitionBy(file_col).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(file_col, "_task", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     return (
-        tagged.join(F.broadcast(offsets), [file_col, "_task"])
+        tagged.join(offsets, [file_col, "_task"])
         .withColumn(out, (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int"))
         .drop("_id", "_task", "_first", "_before")
     )
@@ -64,47 +63,77 @@ def peek(spark: SparkSession, path: str) -> str | None:
     return None if line is None else line.lstrip("\ufeff").rstrip("\r")
 
 
-def scan_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multiline: bool = True) -> DataFrame:
+def _cells(raw: F.Column) -> F.Column:
+    """How many cells a CSV record holds: its separators outside quotes, plus one."""
+    return F.length(F.regexp_replace(F.regexp_replace(raw, '"([^"]|"")*"', ""), "[^,]", "")) + 1
+
+
+def _unreadable(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], position: str) -> DataFrame:
+    """One broken record for each file of which nothing can be read, so that its day fails."""
+    days = spark.createDataFrame([(p,) for p in paths], "path STRING").select(_day_from_name(F.col("path")).alias("ds"))
+    empty = [F.lit(None).cast("string").alias(c) for c in columns]
+    return days.select("ds", F.lit(0).alias(position), *empty, F.lit(True).alias("broken"))
+
+
+def scan_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multiline: bool = True,
+             strict: bool = True) -> DataFrame:
     """Headed CSV files into (ds, line, *columns) text columns, matched by header name.
 
     Files are grouped by header so each group is read with its own column
     order; a column a header lacks is null.  A zero-byte file, an unknown
     column or a row with more cells than its header raises LandingFileError.
+    Without ``strict`` such a file gives records marked as ``broken`` instead,
+    which fail their own day and no other.
     """
     groups: dict[str, list[str]] = {}
+    unreadable = []
     for p in paths:
         head = peek(spark, p)
-        if head is None:
-            raise LandingFileError(f"zero-byte CSV file: {p}")
-        groups.setdefault(head, []).append(p)
-    parts = []
+        unknown = [] if head is None else [n for n in map(str.strip, head.split(",")) if n not in columns]
+        if head is not None and not unknown:
+            groups.setdefault(head, []).append(p)
+        elif strict:
+            raise LandingFileError(f"zero-byte CSV file: {p}" if head is None else f"unknown CSV columns {unknown} in {p}")
+        else:
+            unreadable.append(p)
+    parts = [_unreadable(spark, unreadable, columns, "line")]
     for head, files in groups.items():
         names = [h.strip() for h in head.split(",")]
-        unknown = [n for n in names if n not in columns]
-        if unknown:
-            raise LandingFileError(f"unknown CSV columns {unknown} in {files[0]}")
-        schema = ", ".join(f"`c{i}` STRING" for i in range(len(names))) + ", `_extra` STRING"
+        schema = ", ".join(f"`c{i}` STRING" for i in range(len(names))) + ", `_raw` STRING"
         df = (
             spark.read.schema(schema)
-            .options(header="true", multiLine=str(multiline).lower(), escape='"', quote='"',
-                     mode="PERMISSIVE", enforceSchema="true")
+            .options(header="true", multiLine=str(multiline).lower(), escape='"', quote='"', mode="PERMISSIVE",
+                     enforceSchema="true", columnNameOfCorruptRecord="_raw", columnPruning="false")
             .csv(files)
             .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("broken", F.coalesce(_cells(F.col("_raw")) > len(names), F.lit(False)))
         )
-        df = with_positions(df, out="line")
-        extra = df.where(F.col("_extra").isNotNull()).select("_file").limit(1).collect()
-        if extra:
-            raise LandingFileError(f"row longer than its header in {extra[0][0]}")
-        parts.append(df.select(
+        if strict:
+            extra = df.where("broken").first()
+            if extra:
+                raise LandingFileError(f"row longer than its header in {extra['_file']}")
+        parts.append(with_positions(df, out="line").select(
             _day_from_name(F.col("_file")).alias("ds"), "line",
             *[(F.col(f"c{names.index(c)}") if c in names else F.lit(None).cast("string")).alias(c) for c in columns],
+            "broken",
         ))
-    if not parts:
-        return spark.createDataFrame([], "ds DATE, line INT, " + ", ".join(f"{c} STRING" for c in columns))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.drop("broken") if strict else out
+
+
+def as_orders(df: DataFrame) -> DataFrame:
+    """Typed order records of parsed files; ``broken`` marks a cut record or a value that is no number."""
+    kinds = {"order_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "quantity": "double", "total_amount": "decimal(38,12)"}
+    broken = F.col("_corrupt_record").isNotNull()
+    for name, kind in kinds.items():
+        broken = broken | (F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull())
+    return df.select(
+        _day_from_name(F.col("_file")).alias("ds"), "position",
+        *[F.col(name).try_cast(kinds[name]).alias(name) if name in kinds else F.col(name) for name in ORDER_KEYS],
+        broken.alias("broken"),
+    )
 
 
 def _typed_orders(df: DataFrame) -> DataFrame:
@@ -117,37 +146,46 @@ def _typed_orders(df: DataFrame) -> DataFrame:
     )
 
 
-def _check_keys(spark: SparkSession, paths: Sequence[str], multiline: bool) -> None:
-    """Fail on a key outside the order schema (an explicit JSON schema would silently drop it)."""
-    if multiline:
-        text = spark.read.option("wholetext", "true").text(list(paths))
-        objs = F.from_json(F.col("value"), "array<map<string,string>>")
-        found = text.select(F.explode(F.flatten(F.transform(objs, lambda m: F.map_keys(m)))).alias("k"))
-    else:
-        found = spark.read.text(list(paths)).select(F.explode(F.json_object_keys("value")).alias("k"))
-    bad = found.where(~F.col("k").isin(list(ORDER_KEYS))).limit(1).collect()
-    if bad:
-        raise LandingFileError(f"unknown order key {bad[0][0]!r}")
+def _unknown_keys(spark: SparkSession, paths: Sequence[str], multiline: bool) -> list[str]:
+    """Keys outside the order schema, which an explicit JSON schema would silently drop."""
+    found = spark.read.options(multiLine=str(multiline).lower(), primitivesAsString="true").json(list(paths)).columns
+    return [key for key in found if key not in (*ORDER_KEYS, "_corrupt_record")]
 
 
-def scan_orders_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One JSON object per line (blank lines skipped); splittable, so files may exceed a task's memory."""
+def _scan_json(spark: SparkSession, paths: Sequence[str], multiline: bool, strict: bool) -> DataFrame:
+    layout = str(multiline).lower()
     if not paths:
-        return _typed_orders(spark.createDataFrame([], ORDER_SCAN_DDL + ", _file STRING, position INT"))
-    _check_keys(spark, paths, multiline=False)
-    df = (spark.read.schema(ORDER_SCAN_DDL).option("mode", "FAILFAST").json(list(paths))
-          .withColumn("_file", F.col("_metadata.file_path")))
-    return _typed_orders(with_positions(df))
+        empty = spark.createDataFrame([], ORDER_SCAN_DDL + ", _corrupt_record STRING, _file STRING, position INT")
+        return _typed_orders(empty) if strict else as_orders(empty)
+    unknown = _unknown_keys(spark, paths, multiline)
+    if strict:
+        if unknown:
+            raise LandingFileError(f"unknown order key {unknown[0]!r}")
+        df = spark.read.schema(ORDER_SCAN_DDL).options(multiLine=layout, mode="FAILFAST").json(list(paths))
+        return _typed_orders(with_positions(df.withColumn("_file", F.col("_metadata.file_path"))))
+    odd = [p for p in paths if unknown and _unknown_keys(spark, [p], multiline)]
+    read = [p for p in paths if p not in odd]
+    out = _unreadable_orders(spark, odd)
+    if read:
+        df = spark.read.schema(ORDER_SCAN_DDL + ", _corrupt_record STRING").option("multiLine", layout).json(read)
+        out = out.unionByName(as_orders(with_positions(df.withColumn("_file", F.col("_metadata.file_path")))))
+    return out
 
 
-def scan_orders_json_array(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _unreadable_orders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    rows = spark.createDataFrame([(p,) for p in paths], "_file STRING")
+    blank = {key: F.lit(None).cast("string") for key in ORDER_KEYS}
+    return as_orders(rows.withColumns({**blank, "_corrupt_record": F.lit(""), "position": F.lit(0)}))
+
+
+def scan_orders_json_lines(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
+    """One JSON object per line (blank lines skipped); splittable, so files may exceed a task's memory."""
+    return _scan_json(spark, paths, multiline=False, strict=strict)
+
+
+def scan_orders_json_array(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
     """Files holding one JSON array of order objects (each file is read by one task)."""
-    if not paths:
-        return _typed_orders(spark.createDataFrame([], ORDER_SCAN_DDL + ", _file STRING, position INT"))
-    _check_keys(spark, paths, multiline=True)
-    df = (spark.read.schema(ORDER_SCAN_DDL).options(multiLine="true", mode="FAILFAST").json(list(paths))
-          .withColumn("_file", F.col("_metadata.file_path")))
-    return _typed_orders(with_positions(df))
+    return _scan_json(spark, paths, multiline=True, strict=strict)
 
 
 def first_non_blank(spark: SparkSession, path: str) -> str | None:
@@ -165,12 +203,15 @@ def first_non_blank(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def scan_orders_auto(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Order files in either layout, decided per file by its first non-blank character."""
-    arrays, lines = [], []
+def scan_orders_auto(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
+    """Order files in either layout, decided per file by its first non-blank character.
+
+    Without ``strict``, numbers are typed and a damaged file gives records marked as
+    ``broken``, which fail their own day and no other.
+    """
+    arrays, lines, blank = [], [], []
     for p in paths:
         c = first_non_blank(spark, p)
-        if c is None:
-            continue
-        (arrays if c == "[" else lines).append(p)
-    return scan_orders_json_array(spark, arrays).unionByName(scan_orders_json_lines(spark, lines))
+        (blank if c is None else arrays if c == "[" else lines).append(p)
+    out = scan_orders_json_array(spark, arrays, strict).unionByName(scan_orders_json_lines(spark, lines, strict))
+    return out if strict else out.unionByName(_unreadable_orders(spark, blank))

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.feeds import Feeds
+from tallyhouse.plans.landing_load import CUSTOMER_CSV, PRODUCT_CSV, dimension_feed
 from tallyhouse.plans.load import RESULT_DDL, apply_days
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.files import exists, remove_own
 from tallyhouse.sources.landing import feed_file_path
-from tallyhouse.sources.scans import ORDER_SCAN_DDL, peek, scan_csv, with_positions
+from tallyhouse.sources.scans import ORDER_KEYS, ORDER_SCAN_DDL, as_orders, peek, with_positions
 
-CUSTOMER_CSV = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
-PRODUCT_CSV = ["product_id", "product_name", "category", "unit_price"]
+STREAM_DDL = ORDER_SCAN_DDL + ", _corrupt_record STRING"
 COMMIT_DDL = "batch_id BIGINT, ds DATE, loaded BOOLEAN, committed_at TIMESTAMP_NTZ"
 
 
@@ -46,26 +46,12 @@ def _day_of(path_col) -> F.Column:
 
 
 def _orders_as_feed(batch: DataFrame) -> DataFrame:
-    rows = with_positions(batch)
-    return rows.select(
-        F.col("position").cast("bigint").alias("record_id"),
-        _day_of(F.col("_file")).alias("feed_date"),
-        F.col("order_id").cast("bigint").alias("order_id"),
-        "order_timestamp",
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        F.col("product_id").cast("bigint").alias("product_id"),
-        F.col("quantity").try_cast("double").alias("quantity"),
-        F.col("total_amount").try_cast("decimal(38,6)").alias("total_amount"),
-        "currency", "status",
-    )
+    return as_orders(with_positions(batch)).select(
+        F.col("position").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"), *ORDER_KEYS, "broken")
 
 
 def _dimension_feed(spark: SparkSession, base: str, feed: str, days: list[dt.date], cols) -> DataFrame:
-    scanned = scan_csv(spark, [f"{base}/{feed_file_path(feed, d)}" for d in days], cols)
-    id_col = cols[0]
-    return scanned.select(
-        F.col("line").cast("bigint").alias("record_id"), F.col("ds").alias("feed_date"),
-        F.col(id_col).cast("bigint").alias(id_col), *cols[1:])
+    return dimension_feed(spark, [f"{base}/{feed_file_path(feed, d)}" for d in days], cols)
 
 
 def load_landed_days(spark: SparkSession, base: str, wh: Warehouse, days: list[dt.date], orders: DataFrame,
@@ -126,7 +112,7 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         loaded = []
         if retry:
             paths = [f"{base}/{feed_file_path('orders', d)}" for d in sorted(retry)]
-            orders = _orders_as_feed(spark.read.schema(ORDER_SCAN_DDL).json(paths)
+            orders = _orders_as_feed(spark.read.schema(STREAM_DDL).json(paths)
                                      .withColumn("_file", F.col("_metadata.file_path")))
             load_landed_days(spark, base, wh, sorted(retry), orders, threshold)
             loaded += sorted(retry)
@@ -159,7 +145,7 @@ def start_landing_stream(spark: SparkSession, base: str, wh: Warehouse, checkpoi
     A micro-batch takes all files that landed since the last one (or at most
     ``max_files_per_batch``); its days load in date order as one set-based run.
     """
-    reader = spark.readStream.schema(ORDER_SCAN_DDL)
+    reader = spark.readStream.schema(STREAM_DDL)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = (

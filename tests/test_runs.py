@@ -78,7 +78,7 @@ def test_dimension_changes_resolve_and_compact(spark):
     assert [r.country for r in wh.customers().collect() if r.customer_id == 1] == ["CA"]
     # a pending change for customer 1 wins over its base row until compaction folds it in
     moved = wh.customers().where("customer_id = 1").withColumn("country", F.lit("ZZ"))
-    assert not wh.apply_dimension_merge("customers", moved, seq=99, compact_ratio=1e9)["compacted"]
+    assert not wh.apply_dimension_merge("customers", moved, seq=99)["compacted"]
     before = sorted(map(key, wh.customers().collect()))
     assert [r.country for r in wh.customers().collect() if r.customer_id == 1] == ["ZZ"]
     assert wh.compact_dimension("customers", ratio=0.0)["compacted"]

@@ -78,3 +78,13 @@ def test_landing_listing(spark):
         spark, base, __import__("datetime").date(2025, 12, 1), __import__("datetime").date(2025, 12, 6)).collect())
     assert got == [("customers", "2025-12-06", "landing/customers/customers_20251206.csv"),
                    ("orders", "2025-12-06", "landing/orders/orders_20251206.json")]
+
+
+def test_overlong_rows_with_empty_cells_fail_too(spark):
+    base = tempfile.mkdtemp(prefix="scan-")
+    for day, row in ((1, "2,Bo,,lost"), (2, "1,Ada,"), (3, '1,"A,B",x')):
+        path = write(base, f"landing/customers/customers_2025121{day}.csv", f"customer_id,first_name\n{row}\n")
+        with pytest.raises(LandingFileError):
+            scan_csv(spark, [path], COLS)
+    fine = write(base, "landing/customers/customers_20251215.csv", 'customer_id,first_name\n1,"Ada, B"\n2\n')
+    assert scan_csv(spark, [fine], COLS).count() == 2
