@@ -18,7 +18,11 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_ROWS = 1000
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": BATCH_ROWS,
+}
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -47,12 +51,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def map_texts(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow`` with batches of a few megabytes, so that long texts don't fill a worker's memory.
 
-    Where the session allows larger batches, its setting is lowered.
+    Where the session allows larger batches, its settings are lowered.
     """
     conf = rows.sparkSession.conf
-    size = int(conf.get(BATCH_SETTING).rstrip("b"))
-    if not 0 < size <= BATCH_BYTES:
-        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    for name, most in BATCH_SETTINGS.items():
+        if not 0 < int(conf.get(name).rstrip("b")) <= most:
+            conf.set(name, str(most))
     return rows.mapInArrow(function, schema)
 
 
