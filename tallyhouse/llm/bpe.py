@@ -53,10 +53,10 @@ class ByteBpe:
 
     def __init__(self, rank_file: bytes):
         import regex
-        from tokenizers import Tokenizer, models, pre_tokenizers
+        from tokenizers import Tokenizer, models
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        sign = byte_characters()
+        self.signs = sign = byte_characters()
         spelled = {token: "".join(sign[b] for b in token) for token in ranks}
         merges = [
             (spelled[token[:cut]], spelled[token[cut:]])
@@ -64,8 +64,7 @@ class ByteBpe:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self.model = Tokenizer(models.BPE({spelled[token]: rank for token, rank in ranks.items()}, merges))
-        self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = Tokenizer(models.BPE({spelled[token]: rank for token, rank in ranks.items()}, merges, cache_capacity=0))
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.token_size = np.zeros(max(self.token_bytes, default=0) + 1, np.int64)
@@ -85,12 +84,14 @@ class ByteBpe:
         cut = list(map(self.pieces, texts))
         if len(self.cache) > CACHED_PIECES:
             self.cache.clear()
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.cache})
+        new = list(set().union(*cut).difference(self.cache))
         for start in range(0, len(new), 2000):
             pieces = new[start : start + 2000]
-            code = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+            # Byte 255 occurs in no UTF-8 text, so it can part the pieces while their bytes become characters.
+            signs = b"\xff".join(map(str.encode, pieces)).decode("latin-1").translate(self.signs).split(self.signs[255])
+            code = self.model.encode(signs, is_pretokenized=True, add_special_tokens=False)
             ids, piece_of = array("i", code.ids).tobytes(), np.array(code.word_ids)
-            ends = 4 * np.append(np.flatnonzero(np.diff(piece_of)) + 1, len(piece_of))
+            ends = (4 * np.append(np.flatnonzero(np.diff(piece_of)) + 1, len(piece_of))).tolist()
             self.cache.update(zip(pieces, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), np.int32) for pieces in cut]
 
