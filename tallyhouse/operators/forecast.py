@@ -19,9 +19,13 @@ from tallyhouse.plans.warehouse import day_spine
 
 
 def daily_valid_orders(stored_orders: DataFrame, order_feed: DataFrame, start, end) -> DataFrame:
-    """(date, orders): distinct valid order ids per order date, stored history plus the feed."""
+    """(date, orders): distinct valid order ids per order date, stored history plus the feed.
+
+    Only records delivered by ``end`` count, as later ones were not yet known then.
+    """
     stored = stored_orders.select("order_id", F.col("order_date").alias("date"))
-    fed = staged_order_history(order_feed).where(valid_order() & F.col("order_id").isNotNull()).select(
+    delivered = order_feed.where(F.col("feed_date") <= F.lit(end))
+    fed = staged_order_history(delivered).where(valid_order() & F.col("order_id").isNotNull()).select(
         "order_id", F.to_date("order_timestamp").alias("date")
     )
     counts = (

@@ -3,8 +3,8 @@
 Features are built with built-in expressions and joins that aggregate first:
 order size and amount, currency mismatch, weekday and hour, the product's
 category and price, the customer's country, and the customer's and product's
-smoothed historical return rates (target encoding from the training window
-only, so test and scored rows never see their own label).  Spark ML fits the
+smoothed historical return rates (taken from orders before the training window,
+so no row sees its own label).  Spark ML fits the
 model on executors; only the coefficients reach the driver.
 """
 
@@ -53,16 +53,18 @@ def _features(orders: DataFrame, customers: DataFrame, products: DataFrame, c_ra
 
 
 def return_risk(stored_orders: DataFrame, customers: DataFrame, products: DataFrame, new_orders: DataFrame,
-                split_date: dt.date = dt.date(2025, 8, 1)) -> tuple[DataFrame, float]:
+                split_date: dt.date = dt.date(2025, 8, 1), rates_until: dt.date = dt.date(2025, 5, 1)) -> tuple[DataFrame, float]:
     """Fit on stored orders before ``split_date``, evaluate after it, score ``new_orders``.
 
+    Return rates of customers and products come from orders before ``rates_until``, which the fit leaves out.
     Returns (scores, test AUC); scores has record_id, order_id, risk and a band.
     """
     labelled = stored_orders.withColumn("label", F.coalesce(F.col("status").isin(list(RETURNED)), F.lit(False)).cast("double"))
-    train = labelled.where(F.col("order_date") < F.lit(split_date))
+    earlier = labelled.where(F.col("order_date") < F.lit(rates_until))
+    train = labelled.where((F.col("order_date") >= F.lit(rates_until)) & (F.col("order_date") < F.lit(split_date)))
     test = labelled.where(F.col("order_date") >= F.lit(split_date))
-    prior = train.agg(F.avg("label")).collect()[0][0] or 0.0
-    c_rates, p_rates = _rates(train, "customer_id", prior), _rates(train, "product_id", prior)
+    prior = earlier.agg(F.avg("label")).collect()[0][0] or 0.0
+    c_rates, p_rates = _rates(earlier, "customer_id", prior), _rates(earlier, "product_id", prior)
     cats = ["f_dow", "f_category", "f_country"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]))
