@@ -1,29 +1,31 @@
 """Load jobs over a data folder holding the feed and stored tables.
 
-Each function takes ``(spark, data_dir)`` plus keyword parameters, builds a
-fresh warehouse from the stored tables below the session's checkpoint folder,
-runs the job and returns its result as a DataFrame.
+Each function takes ``(spark, data_dir)`` plus keyword parameters, opens a new
+warehouse on top of the stored tables, which it reads in place, runs the job and returns
+its result as a DataFrame.  What it writes goes below the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.temporal import load_time_for
-from tallyhouse.operators.merge import MergeConflict, assert_no_conflict, dimension_day_batches, fact_batch_conflicts, merge_dimension, merge_fact
+from tallyhouse.operators.merge import MergeConflict, assert_no_conflict, dimension_day_batches, fact_batch_conflicts
 from tallyhouse.operators.projection import project_fact
 from tallyhouse.operators.quality import CUSTOMERS_NOT_EMPTY, NO_NULL_KEYS_IN_FACT, DEFAULT_CHECKS, run_checks, scalar_check
 from tallyhouse.operators.staging import drop_failed_days, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import filter_valid_orders
 from tallyhouse.operators.volume import classify_volume, daily_order_count
 from tallyhouse.plans.feeds import read_feeds
-from tallyhouse.plans.load import RESULT_DDL, apply_days
-from tallyhouse.plans.warehouse import Warehouse, stored_warehouse
-from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL
-from tallyhouse.session import configure, work_root
+from tallyhouse.plans.load import RESULT_DDL, apply_days, merge_fact_batch
+from tallyhouse.plans.warehouse import DIMENSIONS, Warehouse, stored_warehouse
+from tallyhouse.schemas import CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, PRODUCT_COLS, PRODUCT_DDL
+from tallyhouse.session import configure, saved, work_root
+from tallyhouse.sources.files import remove_own
 from tallyhouse.sources.tables import read_table
 
 FEED_START = dt.date(2025, 10, 1)
@@ -44,23 +46,23 @@ def _feed_day(df: DataFrame, ds) -> DataFrame:
 
 # ---- staging ---------------------------------------------------------------
 
-def staged_orders_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
-    """One day's order records typed as the staging table holds them; no rows if the day fails."""
+def _staged_day(spark: SparkSession, data_dir: str, feed: str, stage: Callable, ds) -> DataFrame:
+    """Write one day's typed records as a staging table and read it back; no rows if the day fails."""
     configure(spark)
-    staged = drop_failed_days(stage_orders(_feed_day(read_table(spark, data_dir, "order_feed"), ds)))
-    return staged.drop("feed_date")
+    staged = drop_failed_days(stage(_feed_day(read_table(spark, data_dir, feed), ds)))
+    return saved(staged.drop("feed_date"), f"staging-{feed}")
+
+
+def staged_orders_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
+    return _staged_day(spark, data_dir, "order_feed", stage_orders, ds)
 
 
 def staged_customers_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
-    configure(spark)
-    staged = drop_failed_days(stage_customers(_feed_day(read_table(spark, data_dir, "customer_feed"), ds)))
-    return staged.drop("feed_date")
+    return _staged_day(spark, data_dir, "customer_feed", stage_customers, ds)
 
 
 def staged_products_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
-    configure(spark)
-    staged = drop_failed_days(stage_products(_feed_day(read_table(spark, data_dir, "product_feed"), ds)))
-    return staged.drop("feed_date")
+    return _staged_day(spark, data_dir, "product_feed", stage_products, ds)
 
 
 def valid_orders_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
@@ -84,27 +86,29 @@ def distinct_products_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY
 
 # ---- single merges -----------------------------------------------------------
 
-def _dimension_upsert(spark, data_dir, ds, feed, stored, stage, key, attrs, cols, ddl):
-    configure(spark)
+def _dimension_upsert(spark, data_dir, ds, which, feed, stage, ddl):
+    """Merge one day's distinct rows into a dimension of the stored warehouse; the table as read back."""
+    key, attrs, _ = DIMENSIONS[which]
+    wh = _fresh_warehouse(spark, data_dir, f"upsert-{which}")
     staged = drop_failed_days(stage(_feed_day(read_table(spark, data_dir, feed), ds)))
-    batch = dimension_day_batches(staged, key, attrs)
+    batch = saved(dimension_day_batches(staged, key, attrs), f"batch-{which}")
     try:
         assert_no_conflict(batch.where("conflict"), f"upsert {key}")
     except MergeConflict:
         return spark.createDataFrame([], ddl)
-    merged = merge_dimension(read_table(spark, data_dir, stored), batch.drop("conflict"), key, attrs, "feed_date")
-    return merged.select(*cols)
+    run = wh.begin_run()
+    run.apply_dimension_merge(which, batch, run.run)
+    run.finish_run()
+    return wh.dimension(which)
 
 
 def upsert_customers_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
     """Stored customer dimension after merging one day's distinct customers (empty if the merge fails)."""
-    return _dimension_upsert(spark, data_dir, ds, "customer_feed", "stored_customers", stage_customers,
-                             "customer_id", CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_DDL)
+    return _dimension_upsert(spark, data_dir, ds, "customers", "customer_feed", stage_customers, CUSTOMER_DDL).select(*CUSTOMER_COLS)
 
 
 def upsert_products_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY) -> DataFrame:
-    return _dimension_upsert(spark, data_dir, ds, "product_feed", "stored_products", stage_products,
-                             "product_id", PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL)
+    return _dimension_upsert(spark, data_dir, ds, "products", "product_feed", stage_products, PRODUCT_DDL).select(*PRODUCT_COLS)
 
 
 def upsert_facts_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY, load_ts=None) -> DataFrame:
@@ -114,7 +118,13 @@ def upsert_facts_for_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY, loa
         assert_no_conflict(fact_batch_conflicts(batch), "upsert fact_orders")
     except MergeConflict:
         return spark.createDataFrame([], FACT_DDL)
-    return merge_fact(read_table(spark, data_dir, "stored_orders"), batch, "feed_date").select(*FACT_COLS)
+    wh = _fresh_warehouse(spark, data_dir, "upsert-orders")
+    run = wh.begin_run()
+    scratch: list[str] = []
+    run.apply_fact_merge(merge_fact_batch(run, batch, scratch, "feed_date"), run.run)
+    run.finish_run()
+    remove_own(spark, scratch)
+    return wh.facts()
 
 
 # ---- checks and volume ---------------------------------------------------------
@@ -156,14 +166,14 @@ def _fresh_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse
 
 
 def load_one_day(spark: SparkSession, data_dir: str, ds=DEFAULT_DAY, threshold: int = 10) -> DataFrame:
-    """Run one day's whole load on a fresh copy of the stored warehouse."""
+    """Run one day's whole load on top of the stored warehouse."""
     wh = _fresh_warehouse(spark, data_dir, "load-day")
     day = _day(ds)
     return apply_days(wh, read_feeds(spark, data_dir), day, day, threshold).to_df(spark)
 
 
 def backfill(spark: SparkSession, data_dir: str, start=FEED_START, end=FEED_END, threshold: int = 10):
-    """Backfill a range onto a fresh copy of the stored warehouse; returns the run result."""
+    """Backfill a range on top of the stored warehouse; returns the run result."""
     wh = _fresh_warehouse(spark, data_dir, "backfill")
     return apply_days(wh, read_feeds(spark, data_dir), _day(start), _day(end), threshold)
 
@@ -211,11 +221,11 @@ def catch_up(spark: SparkSession, data_dir: str, stop=dt.date(2025, 11, 15), end
     return run_log_rows(wh)
 
 
-def resume_and_finish(wh: Warehouse, feeds, end: dt.date, threshold: int = 10):
-    """Apply every day after the last one in the run log, up to ``end``; logged days are never reapplied."""
+def resume_and_finish(wh: Warehouse, feeds, end: dt.date, threshold: int = 10, start: dt.date = FEED_START):
+    """Apply every day after the last one in the run log (``start`` if none), up to ``end``; logged days are never reapplied."""
     log = wh.run_log()
     last = log.agg(F.max("ds")).collect()[0][0] if log is not None else None
-    start = FEED_START if last is None else last + dt.timedelta(days=1)
+    start = start if last is None else last + dt.timedelta(days=1)
     if start > end:
         return None
     return apply_days(wh, feeds, start, end, threshold)

@@ -15,10 +15,10 @@ after another:
   order_date d that were already loaded on or before d; every row carries the
   day it was first loaded, so all counts come from one aggregate.
 
-Merges of the fact table read only the order dates they touch: batch ids are
-looked up in the stored (order_id, order_date) pairs and the affected dates are
-read with partition pruning and merged.  New orders and changes of known ones
-are appended; stored files stay as they are.
+The fact table is never copied or rewritten: the batch's ids are looked up in the
+stored (order_id, order_date) pairs, then new orders and changes of known ones are
+appended.  What a run appends becomes visible when the run finishes; after a
+crash the same days can be loaded again with the same result.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ from tallyhouse.operators.staging import failed_days, stage_customers, stage_ord
 from tallyhouse.operators.validity import filter_valid_orders
 from tallyhouse.operators.volume import LOW, NORMAL
 from tallyhouse.plans.feeds import Feeds
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Warehouse, empty_facts
 from tallyhouse.schemas import CUSTOMER_ATTRS, FEEDS, PRODUCT_ATTRS
 from tallyhouse.sources.files import remove_own, write_text
 
@@ -244,17 +244,22 @@ class RunResult:
         )
 
 
-def _touched_fact_dates(facts: DataFrame, batch: DataFrame) -> list[dt.date]:
-    """Order dates a fact batch touches: stored dates of known ids plus the batch's own dates.
+def merge_fact_batch(wh: Warehouse, batch: DataFrame, scratch: list[str], day_col: str = "ds") -> DataFrame:
+    """A batch's latest row of each order, with ``stored_date`` where the fact table has the order already.
 
-    Known ids are found with a semi-join on (order_id, order_date) of the whole
-    fact table (two columns read).
+    Both are kept as batch-sized tables, whose folders are added to ``scratch``: with the
+    batch's size known, Spark can send its ids to the stored pairs instead of shuffling those.
     """
-    ids = batch.select("order_id").distinct()
-    stored = facts.select("order_id", "order_date")
-    known_dates = stored.join(ids, "order_id", "left_semi").select("order_date").distinct()
-    batch_dates = batch.select("order_date").distinct()
-    return sorted({r[0] for r in known_dates.unionByName(batch_dates).distinct().collect()})
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        scratch.append(wh.scratch(name))
+        rows.write.parquet(scratch[-1])
+        return wh.spark.read.schema(rows.schema).parquet(scratch[-1])
+
+    latest = kept(merge_fact(empty_facts(wh.spark), batch, day_col), "facts")
+    stored = wh.base_facts().select("order_id", F.col("order_date").alias("stored_date"))
+    known = kept(stored.join(latest.select("order_id"), "order_id", "left_semi"), "known-orders")
+    first = F.when(F.col("stored_date").isNotNull(), F.lit(TARGET_ORDER).cast("date")).otherwise(F.col("first_loaded"))
+    return latest.join(known, "order_id", "left").withColumn("first_loaded", first)
 
 
 def apply_days(
@@ -268,29 +273,28 @@ def apply_days(
     write_reports: bool = True,
     audit: bool = False,
     only_days: Sequence[dt.date] | None = None,
+    label: str | None = None,
 ) -> RunResult:
     """Load the days [start, end] in order onto the warehouse; returns per-day outcomes.
 
     Equal, in tables and per-day rows, to loading each day with the daily job.
     A day that is not ready or fails a step changes only what a daily run would
-    have changed before stopping, and later days still run.
+    have changed before stopping, and later days still run.  ``label`` names the
+    run in the warehouse's list of finished runs.
     """
-    spark = wh.create_missing().spark
+    spark, target = wh.spark, wh
+    wh = wh.create_missing().begin_run()
     with _step("staging"):
         written = write_staging(wh, stage_feeds(feeds.between(start, end)))
         staged = tuple(df.where(F.col("feed_date").between(F.lit(start), F.lit(end))) for df in written)
     with _step("plan"):
         plan = plan_days(spark, feeds, start, end, load_ts, staged=staged)
 
-
-    base_now = wh.base_facts()  # one file listing per run; every order has its base row here
-    facts_now = wh.facts()      # base with the latest changes applied
-    run_seq = wh.next_seq()
     own_scratch: list[str] = []  # scratch folders this run creates; removed once its writes are done
     base_sizes = None
     if audit:
         base_sizes = {"customers": wh.customers().count(), "products": wh.products().count(),
-                      "orders": facts_now.count()}
+                      "orders": wh.base_facts().count()}
 
     # Dimensions: each delivered key's latest row (one groupBy over the batch
     # only) is appended as a change; the dimension itself is read for its keys.
@@ -298,7 +302,7 @@ def apply_days(
     backlog: dict[str, dict] = {}  # per target: pending change rows and whether this run compacted
     customers_before = None
     if checks is DEFAULT_CHECKS and plan.days_where("orders_ran"):
-        customers_before = wh.customers().count()
+        customers_before = wh.customers().limit(1).count()
     for which, batch, key, attrs, ran in (
         ("customers", plan.customers, "customer_id", CUSTOMER_ATTRS, "customers_ran"),
         ("products", plan.products, "product_id", PRODUCT_ATTRS, "products_ran"),
@@ -319,46 +323,34 @@ def apply_days(
             own_scratch.append(tmp)
             rows.write.parquet(tmp)
             merged[which] = spark.read.parquet(tmp)
-            backlog[which] = wh.apply_dimension_merge(which, merged[which], run_seq)
+            backlog[which] = wh.apply_dimension_merge(which, merged[which], wh.run)
             log.info("%s changes pending: %s", which, backlog[which])
     merged_c = merged["customers"]
 
-    # Fact: merge only the touched order dates, through scratch.
+    # Fact: an order counts for its date if it was stored before the run or first loaded by that day.
     loaded_days = plan.days_where("orders_ran")
-    with _step("touched dates"):
-        n_batch = sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days)
-        touched = _touched_fact_dates(base_now, plan.facts) if n_batch else []
-    counts: dict[dt.date, int] = {}
+    per_date = wh.base_facts().where(F.col("order_date").isin(loaded_days)).groupBy("order_date").agg(F.count("*").alias("n"))
     merged_f = None
-    if touched:
-        target = facts_now.where(F.col("order_date").isin(touched))
-        tmp_f = wh.scratch("facts")
-        own_scratch.append(tmp_f)
+    if sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days):
         with _step("merge facts"):
-            merge_fact(target, plan.facts, "ds").write.parquet(tmp_f)
-        merged_f = spark.read.parquet(tmp_f)
-        for r in (merged_f.where(F.col("order_date").isin(loaded_days))
-                  .groupBy("order_date")
-                  .agg(F.count_if(F.col("first_loaded") <= F.col("order_date")).alias("n"))
-                  .collect()):
-            counts[r[0]] = r[1]
-    untouched = [d for d in loaded_days if d not in set(touched)]
-    if untouched:
-        for r in (base_now.where(F.col("order_date").isin(untouched))
-                  .groupBy("order_date").count().collect()):
-            counts[r[0]] = r[1]
-    null_keys = None
-    if checks is DEFAULT_CHECKS and loaded_days:
-        null_keys = base_now.agg(
-            F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull())).collect()[0][0]
+            merged_f = merge_fact_batch(wh, plan.facts, own_scratch)
+        added = merged_f.where(F.col("stored_date").isNull() & (F.col("first_loaded") <= F.col("order_date")))
+        per_date = per_date.union(added.groupBy("order_date").agg(F.count("*").alias("n")))
+    counts: dict[dt.date, int] = {}
+    if loaded_days:
+        counts = {r[0]: r[1] for r in per_date.where(F.col("order_date").isin(loaded_days))
+                  .groupBy("order_date").agg(F.sum("n")).collect()}
     if merged_f is not None:
         with _step("write fact rows"):
-            backlog["orders"] = wh.apply_fact_merge(merged_f, run_seq)
+            backlog["orders"] = wh.apply_fact_merge(merged_f, wh.run)
             log.info("fact changes pending: %s", backlog["orders"])
+    null_keys = None
+    if checks is DEFAULT_CHECKS and loaded_days:
+        null_keys = wh.base_facts().where("customer_id is null or product_id is null").count()
 
-    # Checks as of each loaded day.  Merges never add a null key to the fact
-    # (valid rows have both keys and frozen keys come from a valid delivery),
-    # and the customer count only grows, so each day's values follow from the
+    # Checks as of each loaded day.  Null keys are counted in the table as written:
+    # valid rows have both keys, so any null key was there before the first day.
+    # The customer count only grows, so each day's value follows from the
     # first-loaded day of every customer key.
     check_values = None
     if checks is DEFAULT_CHECKS and loaded_days:
@@ -386,7 +378,7 @@ def apply_days(
     if only_days is not None:
         keep = set(only_days)
         rows = [r for r in rows if r["ds"] in keep]
-    result = RunResult(rows, wh, plan, {"counts": counts, "touched": touched, "backlog": backlog})
+    result = RunResult(rows, target, plan, {"counts": counts, "backlog": backlog})
     if audit:
         audit_rows = load_audit(plan, merged_c, merged["products"], merged_f, base_sizes)
         audit_rows.write.mode("append").parquet(f"{wh.root}/audit")
@@ -395,6 +387,7 @@ def apply_days(
         with _step("reports"):
             write_anomalies(wh, [r for r in rows if r["status"] == LOW])
             wh.append_run_log(result.to_df(spark))
+    wh.finish_run(label)
     remove_own(spark, own_scratch)
     return result
 

@@ -38,14 +38,14 @@ def running_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     root = work_root(spark, "stream-counts")
     _finish(streams.stream_daily_counts(spark, table_stream(spark, data_dir, "order_feed"), root, f"{root}/_ckpt"))
-    return spark.read.parquet(f"{root}/counts")
+    return streams.daily_counts(spark, root)
 
 
 def streamed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     root = work_root(spark, "stream-quarantine")
     _finish(streams.stream_quarantine(spark, table_stream(spark, data_dir, "order_feed"), root, f"{root}/_ckpt"))
-    return spark.read.parquet(f"{root}/quarantine")
+    return streams.committed(spark, root, "quarantine")
 
 
 def streamed_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,19 @@ Layout below one root folder:
   replaces them.
 * ``run_log`` - one row per day a run applied, appended; the record a
   restarted run resumes from.
+* ``runs`` - when each run began and finished.  Everything a run appends carries its
+  number and is seen by others only once the run has finished, so what a broken run
+  left behind never counts and the run can simply be repeated.
+
+Tables that exist elsewhere can be read in place (``stored``): a load then keeps only
+new and changed rows below the root.
 * ``anomalies/low_volume_YYYYMMDD.json`` - one report per low-volume day.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +41,8 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import (CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, MUTABLE_FACT_COLS,
                                 PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL)
 from tallyhouse.operators.merge import TARGET_ORDER
-from tallyhouse.sources.files import exists, list_files, remove_own
+from tallyhouse.sources.files import exists, remove_own
+from tallyhouse.sources.tables import read_table
 
 # per dimension: key, attribute columns, row schema
 DIMENSIONS = {
@@ -46,6 +53,8 @@ DIMENSIONS = {
 CHANGE_DDL = ("order_id BIGINT, order_date DATE, quantity INT, total_amount DECIMAL(12,2), status STRING, "
               "load_timestamp TIMESTAMP_NTZ, seq BIGINT")
 
+RUN_DDL = "seq BIGINT, finished BOOLEAN, label STRING"
+
 FACT_WRITE_OPTIONS = {
     "parquet.bloom.filter.enabled#product_id": "true",
     "parquet.bloom.filter.enabled#customer_id": "true",
@@ -60,7 +69,7 @@ def write_fact_layout(df: DataFrame, path: str, mode: str = "overwrite") -> None
     across several tasks and merges small ones.
     """
     (
-        df.select(*FACT_COLS)
+        df.select(*FACT_COLS, *(c for c in df.columns if c == "seq"))
         .hint("rebalance", "order_date")
         .sortWithinPartitions("order_date", "customer_id", "product_id")
         .write.mode(mode)
@@ -72,10 +81,16 @@ def write_fact_layout(df: DataFrame, path: str, mode: str = "overwrite") -> None
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths of one warehouse and the reads and writes on them."""
+    """Paths of one warehouse and the reads and writes on them.
+
+    ``stored`` names a folder of existing tables to read in place; they are never written.
+    ``run`` is the unfinished run whose own rows this view shows.
+    """
 
     spark: SparkSession
     root: str
+    stored: str | None = None
+    run: int | None = None
 
     @property
     def customers_path(self) -> str:
@@ -104,19 +119,50 @@ class Warehouse:
     def scratch(self, name: str) -> str:
         return f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:10]}"
 
+    # ---- runs --------------------------------------------------------
+    def _runs(self) -> DataFrame:
+        path = f"{self.root}/runs"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], RUN_DDL)
+        return self.spark.read.schema(RUN_DDL).parquet(path)
+
+    def _record_run(self, seq: int, finished: bool, label: str | None) -> None:
+        self.spark.createDataFrame([(seq, finished, label)], RUN_DDL).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+
+    def begin_run(self) -> "Warehouse":
+        """Record a new run before it writes; returns the view through which it reads and writes."""
+        seq = 1 + (self._runs().agg(F.max("seq")).first()[0] or 0)
+        self._record_run(seq, False, None)
+        return replace(self, run=seq)
+
+    def finish_run(self, label: str | None = None) -> None:
+        """Let everybody see what this view's run wrote; ``label`` names the work it did."""
+        self._record_run(self.run, True, label)
+
+    def has_finished(self, label: str) -> bool:
+        """Whether a run with this label finished."""
+        return not self._runs().where(F.col("finished") & (F.col("label") == label)).isEmpty()
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        """Leave out rows of runs that did not finish, except this view's own."""
+        unfinished = self._runs().groupBy("seq").agg(F.bool_or("finished").alias("finished")).where("not finished")
+        hidden = [r.seq for r in unfinished.collect() if r.seq != self.run]
+        return rows.where(F.col("seq").isNull() | ~F.col("seq").isin(hidden)) if hidden else rows
+
     # ---- reads -------------------------------------------------------
     def dimension_path(self, which: str) -> str:
         return self.customers_path if which == "customers" else self.products_path
 
     def base_dimension(self, which: str) -> DataFrame:
         key, attrs, ddl = DIMENSIONS[which]
-        return self.spark.read.schema(ddl).parquet(self.dimension_path(which)).select(key, *attrs)
+        own = self.spark.read.schema(ddl).parquet(self.dimension_path(which)).select(key, *attrs)
+        return own if self.stored is None else read_table(self.spark, self.stored, f"stored_{which}").select(key, *attrs).unionByName(own)
 
     def dimension_changes(self, which: str) -> DataFrame | None:
         path = f"{self.dimension_path(which)}_changes"
-        if not [f for f in list_files(self.spark, path) if f.endswith(".parquet")]:
+        if not exists(self.spark, path):
             return None
-        return self.spark.read.schema(DIMENSIONS[which][2] + ", seq BIGINT").parquet(path)
+        return self._visible(self.spark.read.schema(DIMENSIONS[which][2] + ", seq BIGINT").parquet(path))
 
     def dimension(self, which: str) -> DataFrame:
         """Current rows of a dimension: the base with each key's latest appended row applied.
@@ -141,14 +187,14 @@ class Warehouse:
 
     def base_facts(self) -> DataFrame:
         """Fact rows as first loaded (frozen columns are final here; mutable ones may be stale)."""
-        return self.spark.read.schema(FACT_DDL).parquet(self.fact_path).select(*FACT_COLS)
+        own = self._visible(self.spark.read.schema(FACT_DDL + ", seq BIGINT").parquet(self.fact_path)).select(*FACT_COLS)
+        return own if self.stored is None else read_table(self.spark, self.stored, "stored_orders").select(*FACT_COLS).unionByName(own)
 
     def changes(self) -> DataFrame | None:
         """Appended later values of mutable columns, or None when there are none."""
-        files = [f for f in list_files(self.spark, self.changes_path) if f.endswith(".parquet")]
-        if not files:
+        if not exists(self.spark, self.changes_path):
             return None
-        return self.spark.read.schema(CHANGE_DDL).parquet(self.changes_path)
+        return self._visible(self.spark.read.schema(CHANGE_DDL).parquet(self.changes_path))
 
     def facts(self) -> DataFrame:
         """The current fact table: base rows with the latest change of each order applied.
@@ -172,12 +218,7 @@ class Warehouse:
     def run_log(self) -> DataFrame | None:
         if not exists(self.spark, self.run_log_path):
             return None
-        return self.spark.read.parquet(self.run_log_path)
-
-    def next_seq(self) -> int:
-        """The order number of the next load's changes: one more than any stored."""
-        stored = [self.changes(), *map(self.dimension_changes, DIMENSIONS)]
-        return 1 + max([df.agg(F.max("seq")).first()[0] or 0 for df in stored if df is not None], default=0)
+        return self._visible(self.spark.read.parquet(self.run_log_path))
 
     # ---- writes ------------------------------------------------------
     def create_missing(self) -> "Warehouse":
@@ -215,6 +256,7 @@ class Warehouse:
 
     def compact_dimension(self, which: str, ratio: float = 0.2) -> dict:
         """Rewrite a dimension's base with its changes once they exceed ``ratio`` of its rows."""
+        self._require_own_base()
         changes = self.dimension_changes(which)
         if changes is None:
             return {"changes": 0, "compacted": False}
@@ -232,23 +274,29 @@ class Warehouse:
         return {"changes": n_changes, "compacted": True}
 
     def apply_fact_merge(self, merged: DataFrame, seq: int) -> dict:
-        """Store merged fact rows (read from scratch, with first/last loaded days).
+        """Store a batch's latest row of each order; ``stored_date`` is the order date of those already there.
 
-        New orders are appended to the base; orders already there get one change
-        row each.  Nothing existing is rewritten; ``compact`` does that when called.
+        New orders are appended to the base; the others get one change row each.
+        Nothing existing is rewritten; ``compact`` does that when called.
         """
-        target = F.lit(TARGET_ORDER).cast("date")
-        new = merged.where(F.col("first_loaded") > target)
-        changed = merged.where((F.col("first_loaded") == target) & (F.col("last_loaded") > target))
-        write_fact_layout(new, self.fact_path, mode="append")
-        (changed.select("order_id", "order_date", *MUTABLE_FACT_COLS, F.lit(seq).cast("bigint").alias("seq"))
+        rows = merged.withColumn("seq", F.lit(seq).cast("bigint"))
+        write_fact_layout(rows.where("stored_date is null"), self.fact_path, mode="append")
+        (rows.where("stored_date is not null")
+         .select("order_id", F.col("stored_date").alias("order_date"), *MUTABLE_FACT_COLS, "seq")
          .hint("rebalance", "order_date")
          .write.mode("append").partitionBy("order_date").parquet(self.changes_path))
-        changes = self.changes()
-        return {"changes": 0 if changes is None else changes.count(), "compacted": False}
+        return {"changes": self.changes().count(), "compacted": False}
+
+    def _require_own_base(self) -> None:
+        if self.stored is not None:
+            raise ValueError("tables that are read in place cannot be compacted; initialize a warehouse from them first")
 
     def compact(self, ratio: float = 0.2) -> dict:
-        """Fold changes into the base when they exceed ``ratio`` of its rows; returns the counts."""
+        """Fold changes into the base when they exceed ``ratio`` of its rows; returns the counts.
+
+        No load may run at the same time: rows of unfinished runs are dropped.
+        """
+        self._require_own_base()
         changes = self.changes()
         if changes is None:
             return {"changes": 0, "compacted": False}
@@ -272,19 +320,12 @@ class Warehouse:
         return {"changes": n_changes, "compacted": True}
 
     def append_run_log(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.run_log_path)
+        rows.withColumn("seq", F.lit(self.run).cast("bigint")).write.mode("append").parquet(self.run_log_path)
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
-    """A warehouse initialised from the stored tables of a data folder."""
-    from tallyhouse.sources.tables import read_table
-
-    wh = Warehouse(spark, root)
-    return wh.initialize(
-        read_table(spark, data_dir, "stored_customers"),
-        read_table(spark, data_dir, "stored_products"),
-        read_table(spark, data_dir, "stored_orders"),
-    )
+    """A warehouse on top of the stored tables of a data folder, which are read in place."""
+    return Warehouse(spark, root, stored=data_dir).create_missing()
 
 
 def empty_facts(spark: SparkSession) -> DataFrame:

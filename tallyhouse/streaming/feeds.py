@@ -8,6 +8,8 @@ Per-batch work is set-based: one micro-batch may carry many days.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,16 +20,33 @@ from tallyhouse.operators.merge import merge_dimension
 from tallyhouse.operators.staging import drop_failed_days, failed_days, stage_customers, stage_orders
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS
+from tallyhouse.session import saved
 from tallyhouse.sources.files import exists, remove_own
 
+COMMIT_DDL = "batch_id BIGINT, part STRING"
 
-def _guard(spark: SparkSession, state: str, batch_id: int) -> bool:
+
+def _commits(spark: SparkSession, state: str) -> DataFrame:
     path = f"{state}/_commits"
-    return exists(spark, path) and spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    return spark.read.schema(COMMIT_DDL).parquet(path) if exists(spark, path) else spark.createDataFrame([], COMMIT_DDL)
 
 
-def _commit(spark: SparkSession, state: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("append").parquet(f"{state}/_commits")
+def _guard(spark: SparkSession, state: str, batch_id: int) -> bool:
+    return not _commits(spark, state).where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def _commit(spark: SparkSession, state: str, batch_id: int, part: str | None = None) -> None:
+    spark.createDataFrame([(batch_id, part)], COMMIT_DDL).coalesce(1).write.mode("append").parquet(f"{state}/_commits")
+
+
+def committed(spark: SparkSession, state: str, table: str) -> DataFrame | None:
+    """The rows that committed batches wrote to a table of the stream; None before the first commit.
+
+    Every attempt at a batch writes a part of its own, so one that broke off leaves only a
+    part that no commit names.
+    """
+    paths = [f"{state}/{table}/{r.part}" for r in _commits(spark, state).where("part is not null").collect()]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def _replace(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> None:
@@ -42,58 +61,56 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
 
 
 def stream_daily_counts(spark: SparkSession, source: DataFrame, state: str, checkpoint: str) -> StreamingQuery:
-    """Running count of valid records and distinct valid order ids per order date.
+    """Running count of valid records and distinct valid order ids per order date; see :func:`daily_counts`.
 
-    Distinct ids are kept as a table of seen (order_date, order_id) pairs,
-    partitioned by date; each batch anti-joins its new pairs against the dates
-    it touches only.  Late records of any age count; nothing is dropped.
+    Each batch appends its counts and the (order_date, order_id) pairs not seen before.
+    Late records of any age count; nothing is dropped.
     """
-    pairs_path, counts_path = f"{state}/seen_pairs", f"{state}/counts"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
+        part = f"part-{uuid.uuid4().hex}"
         staged = drop_failed_days(stage_orders(batch))
-        valid = staged.where(valid_order() & F.col("order_timestamp").isNotNull()).select(
-            F.to_date("order_timestamp").alias("order_date"), "order_id").persist()
-        recs = valid.groupBy("order_date").agg(F.count(F.lit(1)).alias("records"))
-        new_pairs = valid.where(F.col("order_id").isNotNull()).distinct()
-        if exists(spark, pairs_path):
-            dates = [r[0] for r in recs.select("order_date").collect()]
-            seen = spark.read.parquet(pairs_path).where(F.col("order_date").isin(dates))
-            new_pairs = new_pairs.join(seen, ["order_date", "order_id"], "left_anti")
-        tmp_pairs = f"{state}/_scratch/pairs-{batch_id}"
-        new_pairs.write.mode("overwrite").parquet(tmp_pairs)
-        new_pairs = spark.read.parquet(tmp_pairs)
-        fresh = new_pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("distinct_orders"))
-        delta = recs.join(fresh, "order_date", "full").select(
-            "order_date", F.coalesce("distinct_orders", F.lit(0)).alias("distinct_orders"),
-            F.coalesce("records", F.lit(0)).alias("records"))
-        if exists(spark, counts_path):
-            delta = spark.read.parquet(counts_path).unionByName(delta).groupBy("order_date").agg(
-                F.sum("distinct_orders").alias("distinct_orders"), F.sum("records").alias("records"))
-        _replace(spark, delta.select("order_date", F.col("distinct_orders").cast("bigint").alias("distinct_orders"),
-                                     F.col("records").cast("bigint").alias("records")),
-                 counts_path, f"{state}/_scratch/counts-{batch_id}")
-        new_pairs.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(pairs_path)
-        valid.unpersist()
-        remove_own(spark, [tmp_pairs])
-        _commit(spark, state, batch_id)
+        valid = staged.where(valid_order() & F.col("order_timestamp").isNotNull())
+        per_order = saved(valid.groupBy(F.to_date("order_timestamp").alias("order_date"), "order_id")
+                          .agg(F.count("*").alias("records")), "batch-orders")
+        pairs = per_order.where("order_id is not null").select("order_date", "order_id")
+        seen = committed(spark, state, "seen_pairs")
+        if seen is not None:
+            pairs = pairs.join(seen, ["order_date", "order_id"], "left_anti")
+        pairs.write.parquet(f"{state}/seen_pairs/{part}")
+        fresh = spark.read.schema(pairs.schema).parquet(f"{state}/seen_pairs/{part}").select(
+            "order_date", F.lit(1).alias("distinct_orders"), F.lit(0).alias("records"))
+        counted = per_order.select("order_date", F.lit(0).alias("distinct_orders"), "records").union(fresh)
+        _summed(counted).write.parquet(f"{state}/counts/{part}")
+        _commit(spark, state, batch_id, part)
 
     return _run(source, handle, checkpoint)
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("order_date").agg(F.sum("distinct_orders").alias("distinct_orders"), F.sum("records").alias("records"))
+
+
+def daily_counts(spark: SparkSession, state: str) -> DataFrame:
+    """(order_date, distinct_orders, records) over all committed batches of :func:`stream_daily_counts`."""
+    counts = committed(spark, state, "counts")
+    if counts is None:
+        return spark.createDataFrame([], "order_date DATE, distinct_orders BIGINT, records BIGINT")
+    return _summed(counts)
+
+
 def stream_quarantine(spark: SparkSession, source: DataFrame, state: str, checkpoint: str) -> StreamingQuery:
-    """Append invalid order records with their reasons to ``<state>/quarantine``.
+    """Append invalid order records with their reasons; ``committed(spark, state, "quarantine")`` reads them.
 
     A day whose staging fails within a batch is left out, as in the batch load.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
-        rows = quarantine(drop_failed_days(stage_orders(batch)))
-        rows.write.mode("append").parquet(f"{state}/quarantine")
-        _commit(spark, state, batch_id)
+        part = f"part-{uuid.uuid4().hex}"
+        quarantine(drop_failed_days(stage_orders(batch))).write.parquet(f"{state}/quarantine/{part}")
+        _commit(spark, state, batch_id, part)
 
     return _run(source, handle, checkpoint)
 

@@ -8,12 +8,11 @@ scheduled load time.  Late orders of any age are accepted: nothing is dropped
 by a watermark, because the fact merge has no date predicate.
 
 Exactly-once effects: the stream's checkpoint remembers processed files, and
-a ``stream_commits`` table records each batch id after its writes.  A batch
-replayed after a crash finds its id and changes nothing; a batch interrupted
-before that record is reprocessed, and since it is the latest day, reloading
-it gives the same tables.  A day whose customer or product file has not
-landed is not loaded; it is kept in ``stream_pending`` and retried when the
-stream runs again.
+a ``stream_commits`` table records each batch id after its writes.  What a load
+writes counts only once its run has finished, and the run is named after its batch.  So a
+batch replayed after a crash is loaded again only if its run had not finished.  A day
+whose customer or product file has not landed is kept in ``stream_pending``
+and retried when the stream starts again and with every later batch.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from tallyhouse.plans.feeds import Feeds
 from tallyhouse.plans.landing_load import CUSTOMER_CSV, PRODUCT_CSV, dimension_feed
 from tallyhouse.plans.load import RESULT_DDL, apply_days
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.files import exists, remove_own
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.landing import feed_file_path
 from tallyhouse.sources.scans import ORDER_KEYS, ORDER_SCAN_DDL, as_orders, peek, with_positions
 
@@ -55,7 +54,7 @@ def _dimension_feed(spark: SparkSession, base: str, feed: str, days: list[dt.dat
 
 
 def load_landed_days(spark: SparkSession, base: str, wh: Warehouse, days: list[dt.date], orders: DataFrame,
-                     threshold: int):
+                     threshold: int, label: str | None = None):
     """Load landed days in date order as one set-based run (orders given, dimension files read)."""
     files = spark.createDataFrame(
         [(feed_file_path(f, d), f, d) for d in days for f in ("customers", "products", "orders")],
@@ -64,7 +63,7 @@ def load_landed_days(spark: SparkSession, base: str, wh: Warehouse, days: list[d
                   customers=_dimension_feed(spark, base, "customers", days, CUSTOMER_CSV),
                   products=_dimension_feed(spark, base, "products", days, PRODUCT_CSV),
                   files=files)
-    return apply_days(wh, feeds, min(days), max(days), threshold, only_days=days)
+    return apply_days(wh, feeds, min(days), max(days), threshold, only_days=days, label=label)
 
 
 def _committed(spark: SparkSession, wh: Warehouse, batch_id: int) -> bool:
@@ -87,52 +86,57 @@ def _dims_landed(spark: SparkSession, base: str, day: dt.date) -> bool:
     return all(exists(spark, f"{base}/{feed_file_path(f, day)}") for f in ("customers", "products"))
 
 
+def _pending(spark: SparkSession, wh: Warehouse) -> list[dt.date]:
+    """Days held back so far that no load has taken up since."""
+    path = f"{wh.root}/stream_pending"
+    if not exists(spark, path):
+        return []
+    held, log = spark.read.schema("ds DATE").parquet(path).distinct(), wh.run_log()
+    if log is not None:
+        held = held.join(log.where("outcome != 'not_ready'"), "ds", "left_anti")
+    return sorted(r.ds for r in held.collect())
+
+
+def retry_pending(spark: SparkSession, base: str, wh: Warehouse, threshold: int = 10, without=()) -> list[dt.date]:
+    """Load the held-back days whose customer and product files are there by now; returns them."""
+    days = [d for d in _pending(spark, wh) if d not in without and _dims_landed(spark, base, d)]
+    if days:
+        orders = spark.read.schema(STREAM_DDL).json([f"{base}/{feed_file_path('orders', d)}" for d in days])
+        load_landed_days(spark, base, wh, days, _orders_as_feed(orders.withColumn("_file", F.col("_metadata.file_path"))), threshold)
+    return days
+
+
 def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, threshold: int = 10,
                           interrupt: Callable[[int, list], bool] | None = None):
     """The ``foreachBatch`` function of the landing stream."""
-    pending_path = f"{wh.root}/stream_pending"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(spark, wh, batch_id):
             return
         files = sorted({r[0] for r in batch.select("_file").distinct().collect()})
         days = sorted({dt.datetime.strptime(f.rsplit("_", 1)[1][:8], "%Y%m%d").date() for f in files})
-        retry: list[dt.date] = []
-        if exists(spark, pending_path):
-            retry = [r[0] for r in spark.read.parquet(pending_path).select("ds").distinct().collect()
-                     if r[0] not in days and _dims_landed(spark, base, r[0])]
+        retry_pending(spark, base, wh, threshold, without=days)
         landed = [d for d in days if _dims_landed(spark, base, d)]
-        still_pending = [d for d in days if d not in landed]
+        waiting = [d for d in days if d not in landed]
         ready = [d for d in landed if _dims_readable(spark, base, d)]
         unreadable = [d for d in landed if d not in ready]
-        if unreadable:
+        label = f"landing stream, batch {batch_id}"
+        if unreadable and not wh.has_finished(f"{label}, unreadable files"):
             # a dimension file that cannot be staged fails its day, as in the batch load
-            wh.append_run_log(spark.createDataFrame(
+            run = wh.begin_run()
+            run.append_run_log(spark.createDataFrame(
                 [(d, "failed_staging", None, threshold, None) for d in unreadable], RESULT_DDL))
-        loaded = []
-        if retry:
-            paths = [f"{base}/{feed_file_path('orders', d)}" for d in sorted(retry)]
-            orders = _orders_as_feed(spark.read.schema(STREAM_DDL).json(paths)
-                                     .withColumn("_file", F.col("_metadata.file_path")))
-            load_landed_days(spark, base, wh, sorted(retry), orders, threshold)
-            loaded += sorted(retry)
-        if ready:
+            run.finish_run(f"{label}, unreadable files")
+        if ready and not wh.has_finished(label):
             orders = _orders_as_feed(batch.where(_day_of(F.col("_file")).isin(ready)))
-            load_landed_days(spark, base, wh, ready, orders, threshold)
-            loaded += ready
+            load_landed_days(spark, base, wh, ready, orders, threshold, label)
         if interrupt is not None and interrupt(batch_id, days):
             raise InterruptedBatch(f"batch {batch_id} stopped before its commit")
-        old_pending = []
-        if exists(spark, pending_path):
-            old_pending = [r[0] for r in spark.read.parquet(pending_path).select("ds").distinct().collect()]
-        keep = sorted((set(old_pending) - set(loaded) - set(unreadable)) | set(still_pending))
-        tmp = wh.scratch("pending")
-        spark.createDataFrame([(d,) for d in keep], "ds DATE").write.mode("overwrite").parquet(tmp)
-        spark.read.parquet(tmp).write.mode("overwrite").parquet(pending_path)
-        remove_own(spark, [tmp])
+        if waiting:
+            spark.createDataFrame([(d,) for d in waiting], "ds DATE").write.mode("append").parquet(f"{wh.root}/stream_pending")
         now = dt.datetime.now().replace(microsecond=0)
         # one commit row per order file of the batch (loaded or held back); retried days are in the run log
-        spark.createDataFrame([(batch_id, d, d in loaded, now) for d in days] or [(batch_id, None, False, now)],
+        spark.createDataFrame([(batch_id, d, d in ready, now) for d in days] or [(batch_id, None, False, now)],
                               COMMIT_DDL).write.mode("append").parquet(f"{wh.root}/stream_commits")
 
     return handle
@@ -144,7 +148,9 @@ def start_landing_stream(spark: SparkSession, base: str, wh: Warehouse, checkpoi
 
     A micro-batch takes all files that landed since the last one (or at most
     ``max_files_per_batch``); its days load in date order as one set-based run.
+    Days held back earlier are retried first, whether or not new order files came.
     """
+    retry_pending(spark, base, wh, threshold)
     reader = spark.readStream.schema(STREAM_DDL)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

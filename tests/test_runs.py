@@ -1,12 +1,16 @@
 """Run-level behaviour: catch-up after a stop, reruns, the load audit."""
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.temporal import load_time_for
 from tallyhouse.plans.jobs import resume_and_finish, run_log_rows
 from tallyhouse.plans.load import apply_days
+from tallyhouse.plans.warehouse import Warehouse, stored_warehouse
+from tallyhouse.session import work_root
 from tests.feeds_fixture import D1, D2, build_feeds
 from tests.test_golden_load import fresh
 
@@ -84,3 +88,44 @@ def test_dimension_changes_resolve_and_compact(spark):
     assert wh.compact_dimension("customers", ratio=0.0)["compacted"]
     assert sorted(map(key, wh.customers().collect())) == before
     assert sorted(map(key, wh.base_dimension("customers").collect())) == before
+
+
+def test_a_run_that_broke_off_leaves_no_trace(spark, monkeypatch):
+    feeds, wh, straight = build_feeds(spark), fresh(spark), fresh(spark)
+    finish = Warehouse.finish_run
+
+    def broken(*args):
+        raise OSError("stopped before the end")
+
+    monkeypatch.setattr(Warehouse, "finish_run", broken)
+    with pytest.raises(OSError):
+        apply_days(wh, feeds, D1, D2)
+    assert wh.facts().isEmpty() and wh.customers().isEmpty() and wh.run_log().isEmpty()
+    monkeypatch.setattr(Warehouse, "finish_run", finish)
+    resume_and_finish(wh, feeds.between(D1, D2), D2, start=D1)
+    apply_days(straight, feeds, D1, D2)
+    for table in (Warehouse.facts, Warehouse.customers, Warehouse.products, run_log_rows):
+        assert sorted(map(key, table(wh).collect())) == sorted(map(key, table(straight).collect()))
+
+
+def test_a_load_reads_stored_tables_in_place_and_appends_only_its_batch(spark, tmp_path):
+    feeds, first = build_feeds(spark), fresh(spark)
+    apply_days(first, feeds, D1, D1)
+    for name, rows in (("customers", first.customers()), ("products", first.products()), ("orders", first.facts())):
+        rows.write.parquet(f"{tmp_path}/stored_{name}.parquet")
+    wh = stored_warehouse(spark, str(tmp_path), work_root(spark, "in-place"))
+    result = apply_days(wh, feeds, D2, D2)
+    assert result.rows[0]["order_count"] == 1
+    assert spark.read.parquet(wh.fact_path).count() + wh.changes().count() == 3  # the day's valid orders
+    apply_days(first, feeds, D2, D2)
+    assert sorted(map(key, wh.facts().collect())) == sorted(map(key, first.facts().collect()))
+    assert sorted(map(key, wh.customers().collect())) == sorted(map(key, first.customers().collect()))
+    with pytest.raises(ValueError):
+        wh.compact()
+
+
+def test_emptied_feed_replaces_the_staged_day(spark):
+    feeds, wh = build_feeds(spark), fresh(spark)
+    apply_days(wh, feeds, D1, D1)
+    result = apply_days(wh, replace(feeds, orders=feeds.orders.where("false")), D1, D1)
+    assert result.plan.facts.isEmpty()

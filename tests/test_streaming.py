@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import quarantine_invalid_orders
@@ -33,10 +35,35 @@ def test_counts_and_quarantine_across_restart(spark):
     finish(streams.stream_quarantine(spark, stream(), f"{root}/q", f"{root}/ckpt_q"))
 
     counts = {r.order_date.isoformat(): (r.distinct_orders, r.records)
-              for r in spark.read.parquet(f"{root}/counts/counts").collect()}
+              for r in streams.daily_counts(spark, f"{root}/counts").collect()}
     # valid records by written date: 12-06 has 100-104 from day 1 and 106 from day 2; 12-05 has 105;
     # 12-07 has the re-send of 100 (its new time) and 110
     assert counts == {"2025-12-06": (6, 6), "2025-12-05": (1, 1), "2025-12-07": (2, 2)}
-    got = sorted(r.record_id for r in spark.read.parquet(f"{root}/q/quarantine").collect())
+    got = sorted(r.record_id for r in streams.committed(spark, f"{root}/q", "quarantine").collect())
     want = sorted(r.record_id for r in quarantine_invalid_orders(df).collect())
     assert got == want
+
+
+def test_a_batch_stopped_before_its_commit_counts_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(ORDERS, ORDER_FEED_DDL).write.parquet(f"{tmp_path}/orders")
+    commit = streams._commit
+
+    def broken(*args):
+        raise OSError("stopped before the commit")
+
+    for run, read in (
+        (streams.stream_daily_counts, lambda state: streams.daily_counts(spark, state)),
+        (streams.stream_quarantine, lambda state: streams.committed(spark, state, "quarantine")),
+    ):
+        results = []
+        for crash in (False, True):
+            state = f"{tmp_path}/{run.__name__}-{crash}"
+            source = spark.readStream.schema(ORDER_FEED_DDL).parquet(f"{tmp_path}/orders")
+            if crash:
+                monkeypatch.setattr(streams, "_commit", broken)
+                with pytest.raises(StreamingQueryException):
+                    run(spark, source, state, f"{state}-ckpt").awaitTermination()
+                monkeypatch.setattr(streams, "_commit", commit)
+            finish(run(spark, source, state, f"{state}-ckpt"))
+            results.append(sorted(map(str, read(state).collect())))
+        assert results[0] == results[1] != []
