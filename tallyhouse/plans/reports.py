@@ -17,7 +17,7 @@ from tallyhouse.operators.quality import CheckFailed
 from tallyhouse.operators.risk import return_risk
 from tallyhouse.operators.validity import valid_order
 from tallyhouse.plans import jobs
-from tallyhouse.session import configure
+from tallyhouse.session import configure, saved
 from tallyhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,8 @@ def header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- feed history -------------------------------------------------------------------
 
 def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.quarantine_invalid_orders(_t(spark, data_dir, "order_feed"))
+    """Write the invalid order records with their reasons as a quarantine table and read it back."""
+    return saved(history.quarantine_invalid_orders(_t(spark, data_dir, "order_feed")), "quarantine")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
