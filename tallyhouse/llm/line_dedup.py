@@ -1,10 +1,10 @@
 """Removing passages of lines that an earlier document already holds.
 
-Every line is hashed, and a rolling hash over neighbouring line hashes chooses chunk
-boundaries.  Boundaries depend only on the lines around them, so a passage falls into the same chunks
-wherever it stands.  A chunk seen before points to its first occurrence; there the two
-documents are compared line by line, which extends the match to the whole passage.
-Passages long enough are compared byte by byte and then removed; the first occurrence stays.
+Every line is hashed.  From each line on, and up to each line, the shortest run of lines with enough
+words is a window.  A repeated passage is the union of the windows inside it, wherever it stands and
+however its lines are spread over other documents, so a line is removed if it lies in a window that
+has an earlier place.  Neighbouring windows that repeat the same lines are joined to passages,
+which are compared byte by byte and then removed; the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -12,53 +12,75 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.id_filter import split_by_ids
+from tallyhouse.llm.text_arrays import SLICE_BYTES, map_texts, powers
 from tallyhouse.session import saved
 
 FEWEST_WORDS = 50
-OPEN_SHARE = 4  # one in so many places between lines is no boundary
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _chunks(lined: DataFrame) -> DataFrame:
-    """(doc_id, start, chunk) with the hash of each run of lines between boundaries."""
+def windows(fewest_words: int):
+    """For rows (doc_id, lines, words), the windows of each document with the hash of their lines."""
 
-    def boundary(i: Column) -> Column:
-        rolling = F.xxhash64(F.get("lines", i - 2), F.get("lines", i - 1))
-        return (i == 0) | (F.pmod(rolling, F.lit(OPEN_SHARE)) != 0)
-
-    first = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), boundary)
-    cut = lined.select("doc_id", "lines", F.posexplode(F.array(first)).alias("one", "starts")).drop("one")
-    ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("lines")))
-    spans = cut.select("doc_id", "lines", F.explode(F.arrays_zip(F.col("starts").alias("start"), ends.alias("stop"))).alias("span"))
-    inside = F.slice("lines", F.col("span.start") + 1, F.col("span.stop") - F.col("span.start"))
-    return spans.select("doc_id", "span.start", F.xxhash64(inside).alias("chunk"))
-
-
-def common_passages(fewest_words: int):
-    """For rows that pair a document with an earlier place, the runs of equal lines with enough words."""
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row in batch.itertuples(index=False):
-                low, high = max(0, row.shift), min(len(row.lines), len(row.first_lines) + row.shift)
-                same = row.lines[low:high] == row.first_lines[low - row.shift : high - row.shift]
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], same.view(np.int8), [0]]))) + low
-                words = np.concatenate([[0], np.cumsum(row.words)])
-                for start, stop in edges.reshape(-1, 2):
-                    if words[stop] - words[start] >= fewest_words:
-                        found.append((row.doc_id, start, stop, row.first_doc, start - row.shift))
-            yield pd.DataFrame(found, columns=["doc_id", "start", "stop", "first_doc", "first_start"]).astype("int64")
-
-    return compared
+            docs, lines, words = batch.columns
+            bounds = lines.offsets.to_numpy().astype(np.int64) - lines.offsets[0].as_py()
+            hashes = lines.flatten().to_numpy().view(np.uint64)
+            total = np.concatenate([[0], np.cumsum(words.flatten().to_numpy(), dtype=np.int64)])
+            place = np.arange(len(hashes))
+            ends = np.searchsorted(total, total[:-1] + fewest_words, "left")
+            begins = np.searchsorted(total, total[1:] - fewest_words, "right") - 1
+            other = ends[begins] != place + 1  # the rest are windows from their first line, too
+            start, stop = np.concatenate([place, begins[other]]), np.concatenate([ends, place[other] + 1])
+            row = np.repeat(np.arange(len(docs)), np.diff(bounds))
+            row = np.concatenate([row, row[other]])
+            inside = (start >= bounds[row]) & (stop <= bounds[row + 1])
+            start, stop, row = start[inside], stop[inside], row[inside]
+            up, down = powers(max(len(hashes), SLICE_BYTES) + 1)
+            summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+            window = (summed[stop] - summed[start]) * down[start]
+            columns = [docs.take(pa.array(row)), pa.array(start - bounds[row]), pa.array(stop - bounds[row]), pa.array(window.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "window"])
+
+    return found
+
+
+def _covering(repeats: list[dict]) -> list[list[int]]:
+    """[first_doc, shift, start, stop] of as few passages as hold all lines of the given windows, which are sorted."""
+    joined: list[list[int]] = []
+    for first_doc, shift, start, stop in map(dict.values, repeats):
+        if joined and joined[-1][:2] == [first_doc, shift] and start <= joined[-1][3]:
+            joined[-1][3] = max(stop, joined[-1][3])
+        else:
+            joined.append([first_doc, shift, start, stop])
+    kept: list[list[int]] = []
+    for passage in sorted(joined, key=lambda own: (own[2], -own[3])):
+        if kept and passage[3] <= kept[-1][3]:
+            continue
+        if len(kept) > 1 and passage[2] <= kept[-2][3]:
+            kept.pop()  # its neighbours hold all its lines
+        kept.append(passage)
+    return kept
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [
+            (doc.as_py(), start, stop, first_doc, start - shift)
+            for doc, repeats in zip(*batch.columns, strict=True)
+            for first_doc, shift, start, stop in _covering(repeats.as_py())
+        ]
+        columns = np.array(found, np.int64).reshape(-1, 5).T
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "start", "stop", "first_doc", "first_start"])
 
 
 def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
@@ -66,26 +88,18 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     counted = F.transform(_lines(F.col("text")), lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")))
     hashed = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    lined = saved(rows.select("doc_id", hashed.alias("lines"), counted.alias("words")), "lines")
+    lined = rows.select("doc_id", hashed.alias("lines"), counted.alias("words"))
+    placed = saved(map_texts(lined, windows(fewest_words), "doc_id long, start long, stop long, window long"), "windows")
 
-    chunks = _chunks(lined)
     place = F.struct("doc_id", "start")
-    first = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    # one row for each pair of documents and distance between the places, however many chunks agree
-    pairs = (
-        chunks.join(first.select("chunk", "first"), "chunk").where(place != F.col("first"))
-        .select("doc_id", F.col("first.doc_id").alias("first_doc"), (F.col("start") - F.col("first.start")).alias("shift"))
-        .distinct()
-    )
-    other = lined.select(F.col("doc_id").alias("first_doc"), F.col("lines").alias("first_lines"))
-    long_enough = lined.where(F.aggregate("words", F.lit(0), lambda total, n: total + n) >= fewest_words)
-    passages = pairs.join(long_enough, "doc_id").join(other, "first_doc").mapInPandas(
-        common_passages(fewest_words), "doc_id long, start long, stop long, first_doc long, first_start long"
+    first = placed.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    shift = (F.col("start") - F.col("first.start")).alias("shift")
+    repeats = (
+        placed.join(first.select("window", "first"), "window").where(place != F.col("first"))
+        .select("doc_id", F.struct(F.col("first.doc_id").alias("first_doc"), shift, "start", "stop").alias("repeat"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set("repeat")).alias("repeats"))
     )
-    # of passages that begin or end together, the longest holds the others
-    longest = passages.groupBy("doc_id", "start").agg(F.max(F.struct("stop", "first_doc", "first_start")).alias("p"))
-    widest = longest.groupBy("doc_id", "p.stop").agg(F.min(F.struct("start", "p.first_doc", "p.first_start")).alias("p"))
-    return saved(widest.select("doc_id", "p.start", "stop", "p.first_doc", "p.first_start"), "passages")
+    return saved(map_texts(repeats, _passages, "doc_id long, start long, stop long, first_doc long, first_start long"), "passages")
 
 
 def _passage(lines: Column, start: Column, length: Column) -> Column:

@@ -41,7 +41,7 @@ _BYTE_VALUE = mixed(np.arange(1, 257, dtype=np.uint64))[_LOWER]
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """``_ROOT ** i`` and its inverse modulo 2**64, for i below ``size``."""
     up, down = np.full(size, _ROOT, np.uint64), np.full(size, pow(_ROOT, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -87,7 +87,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends[:-1] &= ~word[1:]
     ends[edges - 1] = word[edges - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _powers(max(size, SLICE_BYTES + 1))
+    up, down = powers(max(size, SLICE_BYTES + 1))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * up[:size])])
     return mixed((total[last + 1] - total[first]) * down[first]), np.searchsorted(first, bounds)
 

@@ -119,6 +119,18 @@ def test_passages_are_removed_but_once(spark):
     assert rows[7].removed_lines == 4 and rows[0].cut == "x"
 
 
+def test_passages_of_few_lines_between_other_lines(spark):
+    texts = []
+    for seed in range(60):
+        lines = 1 + seed % 3
+        passage = "\n".join(prose(1000 * seed + k, 60 // lines) for k in range(lines))
+        texts += [f"{prose(7000 + seed, 9)}\n{passage}\n{prose(8000 + seed, 9)}", f"{prose(9000 + seed, 9)}\n{passage}\nend {seed}"]
+    rows = {row.doc_id: row.text for row in line_dedup.without_repeats(documents(spark, texts)).collect()}
+    for seed in range(60):
+        assert rows[2 * seed] == texts[2 * seed]
+        assert rows[2 * seed + 1] == f"{prose(9000 + seed, 9)}\nend {seed}"
+
+
 def test_fingerprints_estimate_what_sets_say(spark):
     texts = ODD + [prose(8, 900), prose(8, 900) + " " + prose(9, 300)]
     docs = documents(spark, texts).withColumn("print", fingerprints.fingerprint(F.col("text")))
