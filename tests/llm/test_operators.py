@@ -119,6 +119,26 @@ def test_passages_are_removed_but_once(spark):
     assert rows[7].removed_lines == 4 and rows[0].cut == "x"
 
 
+def without_repeated_lines(texts, fewest_words=50):
+    """Each text without the lines of every run that has enough words and an earlier place, by comparing all places."""
+    split = [text.split("\n") for text in texts]
+    left = []
+    for i, own in enumerate(split):
+        removed = set()
+        for j, other in enumerate(split[: i + 1]):
+            for shift in range(1 if i == j else 1 - len(other), len(own)):
+                run = []
+                for k in range(max(0, shift), len(own) + 1):
+                    if k < len(own) and k - shift < len(other) and own[k] == other[k - shift]:
+                        run.append(k)
+                        continue
+                    if sum(len(own[at].split()) for at in run) >= fewest_words:
+                        removed.update(run)
+                    run = []
+        left.append("\n".join(line for k, line in enumerate(own) if k not in removed))
+    return left
+
+
 def test_passages_of_few_lines_between_other_lines(spark):
     texts = []
     for seed in range(60):
@@ -131,6 +151,17 @@ def test_passages_of_few_lines_between_other_lines(spark):
         assert rows[2 * seed + 1] == f"{prose(9000 + seed, 9)}\nend {seed}"
 
 
+def test_passages_of_lines_that_are_frequent_elsewhere(spark):
+    rng = random.Random(12)
+    pool = ["", "", *(prose(300 + k, words) for k, words in enumerate([1, 3, 8, 15, 24, 30, 30, 49, 50, 70]))]
+    texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 9))) for _ in range(150)]
+    one, two = prose(401, 30), prose(402, 30)
+    texts += [f"{one}\nx", f"y\n{two}", f"z\n{one}\n{two}", f"u\n{one}\n{two}\nv"]
+    rows = {row.doc_id: row.text for row in line_dedup.without_repeats(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == without_repeated_lines(texts)
+    assert rows[len(texts) - 1] == "u\nv"
+
+
 def test_fingerprints_estimate_what_sets_say(spark):
     texts = ODD + [prose(8, 900), prose(8, 900) + " " + prose(9, 300)]
     docs = documents(spark, texts).withColumn("print", fingerprints.fingerprint(F.col("text")))
