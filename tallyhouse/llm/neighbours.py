@@ -3,7 +3,8 @@
 A vector is represented by its nearest pivots in order of nearness.  Vectors that see the
 pivots in nearly the same order are near each other.  The index posts each vector, with
 its rank, in the inverted file of every one of those pivots.  A query adds up the rank distances to
-all vectors that share its pivots (the footrule), and the nearest by footrule are ranked again by exact cosine.
+all vectors that share its pivots (the footrule).  All that are nearer by footrule than unrelated vectors
+mostly are, however many, and at least a fixed number are ranked again by exact cosine.
 
 Equal vectors are indexed once, with as many of their ids as an answer can hold.  The
 index is kept in blocks, each of which answers for itself.
@@ -24,7 +25,9 @@ from tallyhouse.session import saved
 PIVOTS = 256
 POSTED = 64
 BLOCK = 4096
-RERANKED = 512
+RERANKED = 512  # at least, in each block
+RELATED = 448  # of two random orders of the pivots, one pair in eight shares as much
+DIGITS = 12  # of a cosine; what differs less is a tie
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -77,14 +80,19 @@ def _answers(queries: pd.DataFrame, posted: pd.DataFrame, count: int) -> Iterato
         order = np.frombuffer(nearest, np.uint8)
         files[order, place] = np.arange(POSTED, POSTED - len(order), -1)
     members = posted["ids"].tolist()
+    smallest = np.array([ids[0] for ids in members])
     for query, vector, nearest in zip(queries["id"], own, queries["nearest"], strict=True):
         order = np.frombuffer(nearest, np.uint8)
         rank = np.arange(POSTED, POSTED - len(order), -1, dtype=np.uint8)[:, None]
         # the footrule is a constant less twice the sum, over shared pivots, of the smaller count
         shared = np.minimum(files[order], rank).sum(axis=0, dtype=np.int32)
-        near = np.argpartition(-shared, RERANKED - 1)[:RERANKED] if len(shared) > RERANKED else np.arange(len(shared))
-        cosine = units[near] @ vector
-        best = np.argsort(-cosine, kind="stable")[: count + 1]
+        least = min(RELATED, np.partition(shared, -RERANKED)[-RERANKED]) if len(shared) > RERANKED else 0
+        near = np.flatnonzero(shared >= least)
+        cosine = np.round(units[near] @ vector, DIGITS)
+        if len(near) > count + 1:
+            high = cosine >= np.partition(cosine, -count - 1)[-count - 1]
+            near, cosine = near[high], cosine[high]
+        best = np.lexsort((smallest[near], -cosine))[: count + 1]
         for place in best:
             for member in members[near[place]]:
                 if member != query:

@@ -270,3 +270,28 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
         if query == 0 or query >= 1500:
             assert [found[query][k] for k in range(1, 6)] == list(best)
     assert hits >= 0.9 * 5 * 32 and found.keys() == {*range(0, 1600, 50)}
+
+
+@pytest.mark.parametrize("spread", [1e-5, 0.05])
+def test_neighbours_within_a_large_group_of_near_copies(spark, spread):
+    rng = np.random.default_rng(8)
+    own = rng.normal(size=(3900, 256))
+    own[::3] = own[0] + spread * rng.normal(size=(1300, 256))
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(own)], "vec_id long, embedding array<double>")
+    units = own / np.linalg.norm(own, axis=1)[:, None]
+    hits = 0
+    for row in neighbours.nearest(vectors, vectors.where("vec_id % 150 = 0")).collect():
+        score = units @ units[row.query_id]
+        score[row.query_id] = -9
+        hits += row.score >= np.sort(score)[-5] - 1e-12
+    assert hits >= 0.98 * 5 * 26
+
+
+def test_neighbours_of_equal_direction_go_by_id(spark):
+    own = np.random.default_rng(9).normal(size=8)
+    order = random.Random(9).sample(range(900), 900)
+    vectors = spark.createDataFrame([(i, ((i + 1) * own).tolist()) for i in order], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(vectors, vectors.where("vec_id in (2, 800)")).collect()
+    assert {(row.query_id, row["rank"]): row.id for row in rows} == {
+        (query, k + 1): i for query, ids in ((2, [0, 1, 3, 4, 5]), (800, [0, 1, 2, 3, 4])) for k, i in enumerate(ids)
+    }
