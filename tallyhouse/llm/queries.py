@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, fingerprints, lengths, licenses, line_dedup, mixing, near_dups, neighbours, quality, warc
+from tallyhouse.llm import bpe, fingerprints, languages, lengths, licenses, line_dedup, mixing, near_dups, neighbours, quality, warc
 from tallyhouse.session import saved, work_root
 
 
@@ -102,3 +102,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings")
     found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; the others are ``held_out``."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
