@@ -116,8 +116,9 @@ def test_model_probabilities_add_up(spark):
     model = languages.Model.fitted(counts[["gram", "n"]])
     letters = sorted(set("".join(counts["gram"])))
     for context in ("eau", "   ", "zzz", "kat"):
-        groups = languages._codes("".join(context + letter for letter in letters)).reshape(-1, 4)
-        assert 0.99 < (2.0 ** -model.bits(groups)).sum() <= 1 + 1e-6
+        groups = languages._codes("".join(context[-3:] + letter for letter in [*letters, "漢"])).reshape(-1, 4)
+        *known, unknown = (2.0 ** -model.bits(groups)).tolist()
+        assert sum(known) + unknown * (0x110000 - len(letters)) == pytest.approx(1, abs=1e-5)
 
 
 def test_without_anything_learned(spark):
