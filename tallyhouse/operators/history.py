@@ -18,7 +18,7 @@ from tallyhouse.operators.merge import dimension_day_batches
 from tallyhouse.operators.staging import drop_failed_days, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.operators.projection import project_fact
-from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_LIMITS, PRODUCT_ATTRS, PRODUCT_LIMITS
+from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_LIMITS, ORDER_LIMITS, PRODUCT_ATTRS, PRODUCT_LIMITS
 
 
 def staged_order_history(order_feed: DataFrame) -> DataFrame:
@@ -32,16 +32,18 @@ def quarantine_invalid_orders(order_feed: DataFrame) -> DataFrame:
 
 
 def late_orders(order_feed: DataFrame, stored_orders: DataFrame) -> DataFrame:
-    """Valid first deliveries whose order date lies before the file day, and how late they came."""
-    staged = staged_order_history(order_feed)
-    valid = staged.where(valid_order() & F.col("order_id").isNotNull())
+    """Valid first deliveries whose order date lies before the file day, and how late they came.
+
+    A record without an order id can't have come before, so it counts as a first delivery.
+    """
+    valid = staged_order_history(order_feed).where(valid_order())
     first_file = (
         order_feed.where(F.col("order_id").isNotNull())
         .groupBy("order_id").agg(F.min("feed_date").alias("first_file"))
     )
     fresh = (
-        valid.join(first_file, "order_id")
-        .where(F.col("feed_date") == F.col("first_file"))
+        valid.join(first_file, "order_id", "left")
+        .where(F.col("order_id").isNull() | (F.col("feed_date") == F.col("first_file")))
         .join(stored_orders.select("order_id"), "order_id", "left_anti")
     )
     order_date = F.to_date("order_timestamp")
@@ -243,7 +245,7 @@ def staging_failures(order_feed: DataFrame, customer_feed: DataFrame, product_fe
                      markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Per feed, day and rule: how many values would fail staging (and so fail the day's load).
 
-    Rules: amount_overflow, currency_too_long, bad_timestamp, quantity_overflow (orders);
+    Rules: amount_overflow, currency_too_long, status_too_long, bad_timestamp, quantity_overflow (orders);
     text_too_long, bad_signup_date (customers); text_too_long, bad_price, price_overflow (products).
     """
     from tallyhouse.functions.money import fit_varchar, money_overflows, round_half_away
@@ -253,10 +255,12 @@ def staging_failures(order_feed: DataFrame, customer_feed: DataFrame, product_fe
     o = order_feed
     amount = round_half_away(F.col("total_amount").cast("decimal(38,3)"), 2)
     qty = round_half_away(F.col("quantity").cast("double"), 0)
-    _, long_cur = fit_varchar(F.col("currency"), 10)
+    _, long_cur = fit_varchar(F.col("currency"), ORDER_LIMITS["currency"])
+    _, long_status = fit_varchar(F.col("status"), ORDER_LIMITS["status"])
     order_rules = {
         "amount_overflow": F.coalesce(money_overflows(amount), F.lit(False)),
         "currency_too_long": long_cur,
+        "status_too_long": long_status,
         "bad_timestamp": F.col("order_timestamp").isNotNull() & parse_wallclock(F.col("order_timestamp")).isNull(),
         "quantity_overflow": qty.isNotNull() & qty.try_cast("int").isNull(),
     }

@@ -38,8 +38,8 @@ def stage_orders(feed: DataFrame) -> DataFrame:
     """Type order records: wall-clock timestamp, whole quantity, amount in cents.
 
     Text is kept as sent (orders are not trimmed).  ``bad`` flags an amount
-    that overflows NUMERIC(12,2), a currency over 10 characters (excess made of
-    spaces is cut instead), an unparsable timestamp, a quantity outside INT or a
+    that overflows NUMERIC(12,2), a currency over 10 or a status over 50 characters
+    (excess made of spaces is cut instead), an unparsable timestamp, a quantity outside INT or a
     record that its file's reader marked as ``broken``.
     """
     ts = parse_wallclock(F.col("order_timestamp"))
@@ -47,9 +47,11 @@ def stage_orders(feed: DataFrame) -> DataFrame:
     qty_int = qty.try_cast("int")
     amount = round_half_away(F.col("total_amount").cast("decimal(38,12)"), 2)
     currency, currency_long = fit_varchar(F.col("currency"), ORDER_LIMITS["currency"])
+    status, status_long = fit_varchar(F.col("status"), ORDER_LIMITS["status"])
     bad = _any([
         money_overflows(amount),
         currency_long,
+        status_long,
         F.col("order_timestamp").isNotNull() & ts.isNull(),
         qty.isNotNull() & qty_int.isNull(),
         *_broken(feed),
@@ -64,7 +66,7 @@ def stage_orders(feed: DataFrame) -> DataFrame:
         qty_int.alias("quantity"),
         F.when(money_overflows(amount), F.lit(None)).otherwise(amount).cast("decimal(12,2)").alias("total_amount"),
         currency.alias("currency"),
-        F.col("status"),
+        status.alias("status"),
         bad.alias("bad"),
     )
 

@@ -39,11 +39,12 @@ typed AS (
          round(CAST(total_amount AS DECIMAL(18,3)), 2) AS amt,
          CASE WHEN length(currency) > 10 THEN substr(currency, 1, 10) ELSE currency END AS currency,
          coalesce(length(currency) > 10 AND rtrim(substr(currency, 11)) <> '', false) AS long_cur,
-         status
+         CASE WHEN length(status) > 50 THEN substr(status, 1, 50) ELSE status END AS status,
+         coalesce(length(status) > 50 AND rtrim(substr(status, 51)) <> '', false) AS long_status
   FROM order_feed
 ),
 flagged AS (
-  SELECT *, coalesce(abs(amt) > 9999999999.99, false) OR long_cur
+  SELECT *, coalesce(abs(amt) > 9999999999.99, false) OR long_cur OR long_status
             OR (raw_ts IS NOT NULL AND order_timestamp IS NULL) AS bad
   FROM typed
 ),
@@ -243,9 +244,9 @@ WITH {STAGED_ORDERS_CTE},
 first_file AS (SELECT order_id, min(feed_date) AS ff FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT s.record_id, s.order_id, CAST(s.order_timestamp AS DATE) AS order_date, s.feed_date,
        CAST(s.feed_date - CAST(s.order_timestamp AS DATE) AS INTEGER) AS days_late
-FROM staged s JOIN first_file f ON s.order_id = f.order_id AND s.feed_date = f.ff
+FROM staged s LEFT JOIN first_file f ON s.order_id = f.order_id
 WHERE s.quantity > 0 AND s.total_amount >= 0 AND s.customer_id IS NOT NULL AND s.product_id IS NOT NULL
-  AND s.order_id NOT IN (SELECT order_id FROM stored_orders)
+  AND (s.order_id IS NULL OR s.feed_date = f.ff AND s.order_id NOT IN (SELECT order_id FROM stored_orders))
   AND CAST(s.order_timestamp AS DATE) < s.feed_date
 """
 

@@ -43,6 +43,7 @@ from tallyhouse.operators.merge import (
     merge_fact,
 )
 from tallyhouse.operators.projection import project_fact
+from tallyhouse.operators.salvage import without_bad_records
 from tallyhouse.operators.quality import DEFAULT_CHECKS, Check, run_checks
 from tallyhouse.operators.staging import failed_days, stage_customers, stage_orders, stage_products
 from tallyhouse.operators.validity import filter_valid_orders
@@ -262,6 +263,21 @@ def merge_fact_batch(wh: Warehouse, batch: DataFrame, scratch: list[str], day_co
     return latest.join(known, "order_id", "left").withColumn("first_loaded", first)
 
 
+def settle_days(wh: Warehouse, days: Sequence[dt.date], scratch: list[str]) -> tuple[DataFrame, dict]:
+    """Work out anew every order that one of the ``days`` delivers, or delivered before it was corrected.
+
+    Returns their rows and the changes pending.  Only these orders are read in full, from what each day delivered.
+    """
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        scratch.append(wh.scratch(name))
+        rows.write.parquet(scratch[-1])
+        return wh.spark.read.schema(rows.schema).parquet(scratch[-1])
+
+    touched = kept(wh.deliveries(replaced=True).where(F.col("ds").isin(list(days))).select("order_id").distinct(), "touched")
+    rows = kept(wh.facts_as_of(orders=touched), "settled")
+    return rows, wh.settle_orders(rows, touched)
+
+
 def apply_days(
     wh: Warehouse,
     feeds: Feeds,
@@ -274,18 +290,31 @@ def apply_days(
     audit: bool = False,
     only_days: Sequence[dt.date] | None = None,
     label: str | None = None,
+    by_day: bool = False,
+    set_aside: bool = False,
 ) -> RunResult:
     """Load the days [start, end] in order onto the warehouse; returns per-day outcomes.
 
     Equal, in tables and per-day rows, to loading each day with the daily job.
     A day that is not ready or fails a step changes only what a daily run would
-    have changed before stopping, and later days still run.  ``label`` names the
-    run in the warehouse's list of finished runs.
+    have changed before stopping, and later days still run.
+
+    A day loaded after later ones overwrites their values, as a repeated daily run does.  With ``by_day``
+    it doesn't: days may then come in any order, and again with corrected files, and the tables end as if each
+    had been loaded in its place, as last delivered.  A corrected day that fails leaves the earlier delivery as it is.
+
+    With ``set_aside``, records that would fail their day are written to ``set_aside`` below the warehouse
+    and the others loaded; see :func:`tallyhouse.operators.salvage.without_bad_records`.
+    ``label`` names the run in the warehouse's list of finished runs.
     """
     spark, target = wh.spark, wh
     wh = wh.create_missing().begin_run()
     with _step("staging"):
-        written = write_staging(wh, stage_feeds(feeds.between(start, end)))
+        typed = stage_feeds(feeds.between(start, end))
+        if set_aside:
+            typed, aside = without_bad_records(*typed)
+            aside.write.mode("append").parquet(f"{wh.root}/set_aside/run-{wh.run}")
+        written = write_staging(wh, typed)
         staged = tuple(df.where(F.col("feed_date").between(F.lit(start), F.lit(end))) for df in written)
     with _step("plan"):
         plan = plan_days(spark, feeds, start, end, load_ts, staged=staged)
@@ -299,6 +328,7 @@ def apply_days(
     # Dimensions: each delivered key's latest row (one groupBy over the batch
     # only) is appended as a change; the dimension itself is read for its keys.
     merged = {}
+    last_day = wh.last_day()
     backlog: dict[str, dict] = {}  # per target: pending change rows and whether this run compacted
     customers_before = None
     if checks is DEFAULT_CHECKS and plan.days_where("orders_ran"):
@@ -313,12 +343,12 @@ def apply_days(
             continue
         with _step(f"merge {which}"):
             latest = batch.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("ds")).alias("_r"),
-                                            F.min("ds").alias("first_ds"))
+                                            F.min("ds").alias("first_ds"), F.max("ds").alias("ds"))
             known = wh.dimension(which).select(key, F.lit(True).alias("_known"))
             rows = latest.join(known, key, "left").select(
                 key, *[F.col(f"_r.{a}").alias(a) for a in attrs],
                 F.when(F.col("_known").isNotNull(), F.lit(TARGET_ORDER).cast("date"))
-                .otherwise(F.col("first_ds")).alias("first_loaded"))
+                .otherwise(F.col("first_ds")).alias("first_loaded"), "ds" if by_day or last_day is None else F.greatest("ds", F.lit(last_day)).alias("ds"))
             tmp = wh.scratch(which)
             own_scratch.append(tmp)
             rows.write.parquet(tmp)
@@ -331,16 +361,26 @@ def apply_days(
     loaded_days = plan.days_where("orders_ran")
     per_date = wh.base_facts().where(F.col("order_date").isin(loaded_days)).groupBy("order_date").agg(F.count("*").alias("n"))
     merged_f = None
-    if sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days):
+    late = bool(loaded_days) and by_day and last_day is not None and min(loaded_days) <= last_day
+    if late and min(loaded_days) <= (wh.closed()[1] or dt.date.min):
+        raise ValueError(f"the table was compacted after {min(loaded_days)}; that day can no longer be loaded or corrected")
+    if loaded_days:
+        with _step("keep deliveries"):
+            batch = wh.record_deliveries(plan.facts, loaded_days)
+    if late:
+        with _step("settle orders"):
+            merged_f, backlog["orders"] = settle_days(wh, loaded_days, own_scratch)
+        per_date = wh.base_facts().groupBy("order_date").agg(F.count("*").alias("n"))
+    elif sum(plan.batch_rows.get("orders", {}).get(d, 0) for d in loaded_days):
         with _step("merge facts"):
-            merged_f = merge_fact_batch(wh, plan.facts, own_scratch)
+            merged_f = merge_fact_batch(wh, batch, own_scratch)
         added = merged_f.where(F.col("stored_date").isNull() & (F.col("first_loaded") <= F.col("order_date")))
         per_date = per_date.union(added.groupBy("order_date").agg(F.count("*").alias("n")))
     counts: dict[dt.date, int] = {}
     if loaded_days:
         counts = {r[0]: r[1] for r in per_date.where(F.col("order_date").isin(loaded_days))
                   .groupBy("order_date").agg(F.sum("n")).collect()}
-    if merged_f is not None:
+    if merged_f is not None and not late:
         with _step("write fact rows"):
             backlog["orders"] = wh.apply_fact_merge(merged_f, wh.run)
             log.info("fact changes pending: %s", backlog["orders"])

@@ -17,6 +17,11 @@ Layout below one root folder:
   latest change per order (merge-on-read), so a daily load appends instead of
   rewriting every date folder its re-sent orders touch.  ``compact`` folds the
   changes into the base when an operator calls it.
+* ``deliveries`` - each loaded day's valid orders as fact rows, partitioned by that day
+  (``ds``), and ``delivered_days``, the days loaded by each run.  Values follow the order of
+  days, not of loads: a day that lands late, or is delivered again corrected, settles the
+  orders it touches anew from here.  It also tells what the table held after any earlier day.
+* ``fact_drops`` - base rows that such a settling replaced; written only then.
 * ``staging/{orders,customers,products}`` - partitioned by load day; a load
   replaces them.
 * ``run_log`` - one row per day a run applied, appended; the record a
@@ -32,7 +37,9 @@ new and changed rows below the root.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +47,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import (CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, MUTABLE_FACT_COLS,
                                 PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL)
-from tallyhouse.operators.merge import TARGET_ORDER
+from tallyhouse.operators.merge import TARGET_ORDER, merge_fact
 from tallyhouse.sources.files import exists, remove_own
 from tallyhouse.sources.tables import read_table
 
@@ -53,7 +60,10 @@ DIMENSIONS = {
 CHANGE_DDL = ("order_id BIGINT, order_date DATE, quantity INT, total_amount DECIMAL(12,2), status STRING, "
               "load_timestamp TIMESTAMP_NTZ, seq BIGINT")
 
+DROP_DDL = "order_id BIGINT, order_date DATE, dropped_by BIGINT"
+
 RUN_DDL = "seq BIGINT, finished BOOLEAN, label STRING"
+CLOSED = "compacted through "
 
 FACT_WRITE_OPTIONS = {
     "parquet.bloom.filter.enabled#product_id": "true",
@@ -91,6 +101,7 @@ class Warehouse:
     root: str
     stored: str | None = None
     run: int | None = None
+    hidden: tuple[int, ...] | None = None  # other unfinished runs, once a run has looked them up
 
     @property
     def customers_path(self) -> str:
@@ -108,6 +119,14 @@ class Warehouse:
     def changes_path(self) -> str:
         return f"{self.root}/fact_changes"
 
+    @property
+    def deliveries_path(self) -> str:
+        return f"{self.root}/deliveries"
+
+    @property
+    def drops_path(self) -> str:
+        return f"{self.root}/fact_drops"
+
     @property
     def run_log_path(self) -> str:
         return f"{self.root}/run_log"
@@ -131,9 +150,10 @@ class Warehouse:
 
     def begin_run(self) -> "Warehouse":
         """Record a new run before it writes; returns the view through which it reads and writes."""
-        seq = 1 + (self._runs().agg(F.max("seq")).first()[0] or 0)
+        runs = self._runs().groupBy("seq").agg(F.bool_or("finished").alias("finished")).collect()
+        seq = 1 + max((r.seq for r in runs), default=0)
         self._record_run(seq, False, None)
-        return replace(self, run=seq)
+        return replace(self, run=seq, hidden=tuple(r.seq for r in runs if not r.finished))
 
     def finish_run(self, label: str | None = None) -> None:
         """Let everybody see what this view's run wrote; ``label`` names the work it did."""
@@ -145,8 +165,10 @@ class Warehouse:
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         """Leave out rows of runs that did not finish, except this view's own."""
-        unfinished = self._runs().groupBy("seq").agg(F.bool_or("finished").alias("finished")).where("not finished")
-        hidden = [r.seq for r in unfinished.collect() if r.seq != self.run]
+        hidden = self.hidden
+        if hidden is None:
+            unfinished = self._runs().groupBy("seq").agg(F.bool_or("finished").alias("finished")).where("not finished")
+            hidden = [r.seq for r in unfinished.collect()]
         return rows.where(F.col("seq").isNull() | ~F.col("seq").isin(hidden)) if hidden else rows
 
     # ---- reads -------------------------------------------------------
@@ -162,10 +184,10 @@ class Warehouse:
         path = f"{self.dimension_path(which)}_changes"
         if not exists(self.spark, path):
             return None
-        return self._visible(self.spark.read.schema(DIMENSIONS[which][2] + ", seq BIGINT").parquet(path))
+        return self._visible(self.spark.read.schema(DIMENSIONS[which][2] + ", ds DATE, seq BIGINT").parquet(path))
 
     def dimension(self, which: str) -> DataFrame:
-        """Current rows of a dimension: the base with each key's latest appended row applied.
+        """Current rows of a dimension: the base with each key's row of the latest day applied.
 
         Latest rows are one small aggregate over the changes; the base only
         takes an anti-join on the key, so it is never regrouped.
@@ -175,7 +197,7 @@ class Warehouse:
         changes = self.dimension_changes(which)
         if changes is None:
             return base
-        latest = changes.groupBy(key).agg(F.max_by(F.struct(*attrs), F.col("seq")).alias("_r")).select(
+        latest = changes.groupBy(key).agg(F.max_by(F.struct(*attrs), F.struct("ds", "seq")).alias("_r")).select(
             key, *[F.col(f"_r.{a}").alias(a) for a in attrs])
         return base.join(latest.select(key), key, "left_anti").unionByName(latest)
 
@@ -187,8 +209,64 @@ class Warehouse:
 
     def base_facts(self) -> DataFrame:
         """Fact rows as first loaded (frozen columns are final here; mutable ones may be stale)."""
-        own = self._visible(self.spark.read.schema(FACT_DDL + ", seq BIGINT").parquet(self.fact_path)).select(*FACT_COLS)
-        return own if self.stored is None else read_table(self.spark, self.stored, "stored_orders").select(*FACT_COLS).unionByName(own)
+        return self._base_rows().select(*FACT_COLS)
+
+    def _every_base_row(self) -> DataFrame:
+        """Base rows with the run that wrote them as ``seq`` (0: there before the first), replaced ones included."""
+        own = self._visible(self.spark.read.schema(FACT_DDL + ", seq BIGINT").parquet(self.fact_path)).select(*FACT_COLS, "seq")
+        if self.stored is not None:
+            older = read_table(self.spark, self.stored, "stored_orders").select(*FACT_COLS, F.lit(0).cast("bigint").alias("seq"))
+            own = older.unionByName(own)
+        return own.withColumn("seq", F.coalesce("seq", F.lit(0).cast("bigint")))
+
+    def _base_rows(self, until: int | None = None) -> DataFrame:
+        """Base rows that no later one replaced; with ``until``, as they stood after that run."""
+        rows = self._every_base_row()
+        if until is not None:
+            rows = rows.where(F.col("seq") <= until)
+        if not exists(self.spark, self.drops_path):
+            return rows
+        drops = self.spark.read.schema(DROP_DDL).parquet(self.drops_path).withColumn("seq", F.col("dropped_by"))
+        if until is not None:
+            drops = drops.where(F.col("seq") <= until)
+        last = self._visible(drops).groupBy("order_id", "order_date").agg(F.max("dropped_by").alias("dropped_by"))
+        return rows.join(last, ["order_id", "order_date"], "left").where("dropped_by is null or seq >= dropped_by").drop("dropped_by")
+
+    def last_day(self) -> dt.date | None:
+        """The latest day whose orders were loaded."""
+        days = self._delivered_days()
+        return None if days is None else days.agg(F.max("ds")).first()[0]
+
+    def _delivered_days(self) -> DataFrame | None:
+        path = f"{self.root}/delivered_days"
+        return self._visible(self.spark.read.schema("ds DATE, seq BIGINT").parquet(path)) if exists(self.spark, path) else None
+
+    def deliveries(self, replaced: bool = False) -> DataFrame:
+        """(ds, fact columns): the valid orders of each loaded day as last delivered; with ``replaced``, earlier ones too."""
+        days, (closed, _) = self._delivered_days(), self.closed()
+        schema = FACT_DDL + ", seq BIGINT, ds DATE"
+        if days is None:
+            return self.spark.createDataFrame([], schema).select("ds", *FACT_COLS)
+        rows = self._visible(self.spark.read.schema(schema).parquet(self.deliveries_path)).where(F.col("seq") > closed)
+        if not replaced:
+            rows = rows.join(F.broadcast(days.groupBy("ds").agg(F.max("seq").alias("seq"))), ["ds", "seq"], "left_semi")
+        return rows.select("ds", *FACT_COLS)
+
+    def opening_facts(self) -> DataFrame:
+        """The fact table before any of the kept deliveries: as it was found, or as last compacted."""
+        return self._base_rows(until=self.closed()[0]).select(*FACT_COLS)
+
+    def facts_as_of(self, day: dt.date | None = None, orders: DataFrame | None = None) -> DataFrame:
+        """The fact table as loading the days up to ``day`` (default: all) in their order gives it, with ``first_loaded`` and ``last_loaded``.
+
+        ``orders`` restricts it to the ids in its column ``order_id``.  Days replayed on purpose count in their place.
+        """
+        older, later = self.opening_facts(), self.deliveries()
+        if day is not None:
+            later = later.where(F.col("ds") <= F.lit(day))
+        if orders is not None:
+            older, later = (rows.join(orders.select("order_id"), "order_id", "left_semi") for rows in (older, later))
+        return merge_fact(older, later, "ds")
 
     def changes(self) -> DataFrame | None:
         """Appended later values of mutable columns, or None when there are none."""
@@ -202,18 +280,21 @@ class Warehouse:
         The join is on (order_id, order_date), so a date filter on the result
         prunes the date folders of both the base and the changes.
         """
-        base = self.base_facts()
+        return self._current_rows().select(*FACT_COLS)
+
+    def _current_rows(self) -> DataFrame:
+        base = self._base_rows()
         changes = self.changes()
         if changes is None:
             return base
         latest = changes.groupBy("order_id", "order_date").agg(
-            F.max_by(F.struct(*MUTABLE_FACT_COLS), F.col("seq")).alias("_c"))
-        hit = F.col("_c").isNotNull()
+            F.max_by(F.struct(*MUTABLE_FACT_COLS), F.col("seq")).alias("_c"), F.max("seq").alias("_changed_by"))
+        hit = F.coalesce(F.col("_changed_by") > F.col("seq"), F.lit(False))
         cols = [
             F.when(hit, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) if c in MUTABLE_FACT_COLS else F.col(c)
             for c in FACT_COLS
         ]
-        return base.join(latest, ["order_id", "order_date"], "left").select(*cols)
+        return base.join(latest, ["order_id", "order_date"], "left").select(*cols, "seq")
 
     def run_log(self) -> DataFrame | None:
         if not exists(self.spark, self.run_log_path):
@@ -248,9 +329,13 @@ class Warehouse:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
     def apply_dimension_merge(self, which: str, rows: DataFrame, seq: int) -> dict:
-        """Append each delivered key's new row (nulls included) as a change."""
+        """Append each delivered key's new row (nulls included) as a change.
+
+        ``ds`` in ``rows`` is the day it belongs to; without, it counts as newer than all before.
+        """
         key, attrs, _ = DIMENSIONS[which]
-        rows.select(key, *attrs, F.lit(seq).cast("bigint").alias("seq")).write.mode("append").parquet(
+        day = F.col("ds") if "ds" in rows.columns else F.lit(self.last_day() or TARGET_ORDER).cast("date")
+        rows.select(key, *attrs, day.alias("ds"), F.lit(seq).cast("bigint").alias("seq")).write.mode("append").parquet(
             f"{self.dimension_path(which)}_changes")
         return {"changes": self.dimension_changes(which).count(), "compacted": False}
 
@@ -268,7 +353,7 @@ class Warehouse:
         key, attrs, ddl = DIMENSIONS[which]
         self.spark.read.schema(ddl).parquet(tmp).select(key, *attrs).write.mode("overwrite").parquet(
             self.dimension_path(which))
-        self.spark.createDataFrame([], ddl + ", seq BIGINT").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([], ddl + ", ds DATE, seq BIGINT").write.mode("overwrite").parquet(
             f"{self.dimension_path(which)}_changes")
         remove_own(self.spark, [tmp])
         return {"changes": n_changes, "compacted": True}
@@ -287,6 +372,28 @@ class Warehouse:
          .write.mode("append").partitionBy("order_date").parquet(self.changes_path))
         return {"changes": self.changes().count(), "compacted": False}
 
+    def record_deliveries(self, rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+        """Keep the valid orders of the ``days`` that this run loads, in place of earlier ones; returns them."""
+        (rows.select("ds", *FACT_COLS, F.lit(self.run).cast("bigint").alias("seq")).hint("rebalance", "ds")
+         .write.mode("append").partitionBy("ds").parquet(self.deliveries_path))
+        self.spark.createDataFrame([(day, self.run) for day in days], "ds DATE, seq BIGINT").coalesce(1).write.mode("append").parquet(
+            f"{self.root}/delivered_days")
+        return self.deliveries().where(F.col("ds").isin(list(days)))
+
+    def settle_orders(self, rows: DataFrame, touched: DataFrame) -> dict:
+        """Put ``rows`` in place of all base rows and changes of the ``touched`` orders."""
+        old = self._base_rows().select("order_id", "order_date").join(touched, "order_id", "left_semi")
+        old.select("order_id", "order_date", F.lit(self.run).cast("bigint").alias("dropped_by")).write.mode("append").parquet(self.drops_path)
+        write_fact_layout(rows.withColumn("seq", F.lit(self.run).cast("bigint")), self.fact_path, mode="append")
+        changes = self.changes()
+        return {"changes": 0 if changes is None else changes.count(), "compacted": False}
+
+    def closed(self) -> tuple[int, dt.date | None]:
+        """The last compaction of the fact table (0 if none) and the last day loaded before it."""
+        runs = self._runs().where(F.col("finished") & F.col("label").startswith(CLOSED)).select("seq", F.substring("label", len(CLOSED) + 1, 10).alias("day"))
+        last = runs.orderBy(F.desc("seq")).first()
+        return (0, None) if last is None else (last.seq, dt.date.fromisoformat(last.day))
+
     def _require_own_base(self) -> None:
         if self.stored is not None:
             raise ValueError("tables that are read in place cannot be compacted; initialize a warehouse from them first")
@@ -294,7 +401,8 @@ class Warehouse:
     def compact(self, ratio: float = 0.2) -> dict:
         """Fold changes into the base when they exceed ``ratio`` of its rows; returns the counts.
 
-        No load may run at the same time: rows of unfinished runs are dropped.
+        No load may run at the same time: rows of unfinished runs are dropped.  This closes the days
+        loaded so far: they can no longer be corrected, nor earlier ones be added.
         """
         self._require_own_base()
         changes = self.changes()
@@ -306,8 +414,8 @@ class Warehouse:
             return {"changes": n_changes, "compacted": False}
         dates = [r[0] for r in changes.select("order_date").distinct().collect()]
         tmp = self.scratch("compact")
-        self.facts().where(F.col("order_date").isin(dates)).write.parquet(tmp)
-        self.replace_fact_dates(self.spark.read.schema(FACT_DDL).parquet(tmp))
+        self._current_rows().where(F.col("order_date").isin(dates)).write.parquet(tmp)
+        self.replace_fact_dates(self.spark.read.schema(FACT_DDL + ", seq BIGINT").parquet(tmp))
         # clear the folded changes: a static overwrite replaces every partition
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
@@ -317,6 +425,7 @@ class Warehouse:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         remove_own(self.spark, [tmp])
+        self.begin_run().finish_run(f"{CLOSED}{self.last_day() or TARGET_ORDER}")
         return {"changes": n_changes, "compacted": True}
 
     def append_run_log(self, rows: DataFrame) -> None:

@@ -28,7 +28,7 @@ MUTABLE_FACT_COLS = ("quantity", "total_amount", "status", "load_timestamp")
 # Character limits of the text columns (VARCHAR(n) in the warehouse DDL).
 CUSTOMER_LIMITS = {"first_name": 100, "last_name": 100, "email": 255, "country": 100}
 PRODUCT_LIMITS = {"product_name": 255, "category": 100}
-ORDER_LIMITS = {"currency": 10}
+ORDER_LIMITS = {"currency": 10, "status": 50}
 
 FACT_DDL = (
     "order_id BIGINT, order_timestamp_utc TIMESTAMP_NTZ, order_date DATE, customer_id BIGINT, "

@@ -63,7 +63,7 @@ def load_landed_days(spark: SparkSession, base: str, wh: Warehouse, days: list[d
                   customers=_dimension_feed(spark, base, "customers", days, CUSTOMER_CSV),
                   products=_dimension_feed(spark, base, "products", days, PRODUCT_CSV),
                   files=files)
-    return apply_days(wh, feeds, min(days), max(days), threshold, only_days=days, label=label)
+    return apply_days(wh, feeds, min(days), max(days), threshold, only_days=days, label=label, by_day=True)
 
 
 def _committed(spark: SparkSession, wh: Warehouse, batch_id: int) -> bool:
