@@ -13,6 +13,7 @@ from tallyhouse.session import configure, work_root
 from tallyhouse.sources.files import _fs_and_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import feeds as streams
+from tallyhouse.streaming import live_sales
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -63,3 +64,11 @@ def streamed_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(
         "file_path STRING, feed STRING, ds DATE, arrived_at TIMESTAMP_NTZ, minutes_late BIGINT"
     ).parquet(f"{root}/late_files")
+
+
+def streamed_live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per order date and currency after the whole order feed has streamed in on top of the stored orders."""
+    configure(spark)
+    root, stored = work_root(spark, "stream-sales"), read_table(spark, data_dir, "stored_orders")
+    _finish(live_sales.stream_live_sales(spark, table_stream(spark, data_dir, "order_feed"), stored, root, f"{root}/_ckpt"))
+    return live_sales.live_sales(spark, stored, root)

@@ -55,8 +55,8 @@ def _replace(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> Non
     remove_own(spark, [scratch])
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
-    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    return (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
