@@ -88,15 +88,16 @@ def _answers(queries: pd.DataFrame, posted: pd.DataFrame, count: int) -> Iterato
         shared = np.minimum(files[order], rank).sum(axis=0, dtype=np.int32)
         least = min(RELATED, np.partition(shared, -RERANKED)[-RERANKED]) if len(shared) > RERANKED else 0
         near = np.flatnonzero(shared >= least)
-        cosine = np.round(units[near] @ vector, DIGITS)
+        exact = units[near] @ vector
+        cosine = np.round(exact, DIGITS)
         if len(near) > count + 1:
             high = cosine >= np.partition(cosine, -count - 1)[-count - 1]
-            near, cosine = near[high], cosine[high]
+            near, cosine, exact = near[high], cosine[high], exact[high]
         best = np.lexsort((smallest[near], -cosine))[: count + 1]
         for place in best:
             for member in members[near[place]]:
                 if member != query:
-                    yield query, member, cosine[place]
+                    yield query, member, exact[place]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -129,6 +130,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": "float64"})
 
     found = sent.groupBy(*keys).cogroup(posted.groupBy(*keys)).applyInPandas(answered, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "id")
     best = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return best.where(F.col("rank") <= count).select("query_id", "rank", "id", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("score"))

@@ -111,12 +111,14 @@ def section_priors(evidence: DataFrame, site: str = "source", section: str = "la
     overall = whole.total / whole.n if whole.n else 0.5
     site_strength = _strength(sites, F.lit(overall))
     means = sites.select(
-        F.col("prior_site").alias("its_site"), ((F.col("total") + site_strength * overall) / (F.col("n") + site_strength)).alias("site_mean")
+        F.col("prior_site").alias("its_site"), F.col("n").alias("site_n"), F.col("total").alias("site_total"),
+        ((F.col("total") + site_strength * overall) / (F.col("n") + site_strength)).alias("site_mean"),
     )
     nested = sections.join(means, F.col("prior_site").eqNullSafe(F.col("its_site")))
     strength = _strength(nested, F.col("site_mean"))
     priors = nested.select(
-        "prior_site", "prior_section", F.col("n").alias("prior_n"), F.col("total").alias("prior_total"), F.col("site_mean").alias("prior_mean"),
+        "prior_site", "prior_section", F.col("n").alias("prior_n"), F.col("total").alias("prior_total"),
+        F.col("site_n").alias("prior_site_n"), F.col("site_total").alias("prior_site_total"), F.lit(site_strength).alias("prior_site_strength"),
         F.lit(strength).alias("prior_strength"), F.lit(overall).alias("prior_overall"),
     )
     return saved(priors, "section-priors")  # read back with its true size, so that Spark broadcasts it while small
@@ -125,13 +127,16 @@ def section_priors(evidence: DataFrame, site: str = "source", section: str = "la
 def with_quality(evidence: DataFrame, priors: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
     """Add ``quality``, the probability that a document is good given its text and its neighbours, and ``kept``.
 
-    A document's own evidence is taken out of the prior that it meets.
+    A document's own evidence is taken out of the prior that it meets, both its section's and its site's.
     """
     columns = [name for name in evidence.columns if name not in ("quality", "kept")]
     joined = evidence.join(priors, F.col(site).eqNullSafe(F.col("prior_site")) & F.col(section).eqNullSafe(F.col("prior_section")))
-    others = (F.col("prior_total") - F.col("evidence") + F.col("prior_strength") * F.col("prior_mean")) / (
-        F.col("prior_n") - 1 + F.col("prior_strength")
-    )
+
+    def without_own(total: str, n: str, strength: str, around: Column) -> Column:
+        return (F.col(total) - F.col("evidence") + F.col(strength) * around) / (F.col(n) - 1 + F.col(strength))
+
+    site_mean = without_own("prior_site_total", "prior_site_n", "prior_site_strength", F.col("prior_overall"))
+    others = without_own("prior_total", "prior_n", "prior_strength", site_mean)
 
     def log_odds(p: Column) -> Column:
         bounded = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
