@@ -180,3 +180,28 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = first.groupBy("cohort", later).agg(F.count("*").alias("customers"))
     won = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
     return counts.select("cohort", "months_later", "customers", (F.col("customers") / won).alias("share"))
+
+
+def lost_orders(result: RunResult) -> DataFrame:
+    """Orders that the fact table lacks or holds outdated because the day of their last usable record did not load.
+
+    A usable record is valid, has an id and a time, and no value that staging can't hold.  ``outcome`` says what stopped its day.
+    """
+    plan, wh = result.plan, result.warehouse
+    loaded = set(plan.days_where("orders_ran"))
+    lost_days = wh.spark.createDataFrame([(row["ds"], row["outcome"]) for row in result.rows if row["ds"] not in loaded], "ds DATE, outcome STRING")
+    usable = plan.staged_orders.where(valid_order() & ~F.col("bad") & F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull())
+    values = ("quantity", "total_amount", "status")
+    record = F.struct(F.col("feed_date").alias("ds"), "record_id", *values)
+    last = usable.groupBy("order_id").agg(F.max_by(record, F.struct("feed_date", "record_id")).alias("record")).select("order_id", "record.*")
+    facts = wh.facts().select("order_id", F.struct(*values).alias("stored"))
+    problem = F.when(F.col("stored").isNull(), "missing").when(~F.struct(*values).eqNullSafe(F.col("stored")), "outdated")
+    return (
+        last.join(F.broadcast(lost_days), "ds").join(facts, "order_id", "left").withColumn("problem", problem).where("problem is not null")
+        .select("order_id", "problem", "ds", "outcome", "record_id", *values)
+    )
+
+
+def orders_lost_to_failed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders to recover after a backfill: missing or outdated because of a day that failed."""
+    return lost_orders(jobs.backfill(spark, data_dir))

@@ -186,6 +186,15 @@ def facts_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, data_dir).warehouse.facts()
 
 
+def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a warehouse where none exists and fill it from the whole feed window; its orders with country and category."""
+    configure(spark)
+    wh = Warehouse(spark, work_root(spark, "first-load")).create_missing()
+    apply_days(wh, read_feeds(spark, data_dir), FEED_START, FEED_END)
+    countries, categories = wh.customers().select("customer_id", "country"), wh.products().select("product_id", "category")
+    return wh.facts().join(countries, "customer_id", "left").join(categories, "product_id", "left").select(*FACT_COLS, "country", "category")
+
+
 def dimensions_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both dimensions after the feed window, in one text-typed (dim, id, a..e) table."""
     wh = backfill(spark, data_dir).warehouse

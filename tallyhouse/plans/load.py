@@ -221,7 +221,7 @@ def write_staging(wh: Warehouse, staged: tuple[DataFrame, DataFrame, DataFrame])
     spark = wh.spark
     out = []
     for name, df in zip(("orders", "customers", "products"), staged):
-        path = f"{wh.root}/staging/{name}"
+        path = wh.staging_path(name)
         # static: also days that have no rows this time lose their earlier ones
         (df.hint("rebalance", "feed_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("feed_date").parquet(path))

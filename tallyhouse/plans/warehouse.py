@@ -46,7 +46,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import (CUSTOMER_ATTRS, CUSTOMER_COLS, CUSTOMER_DDL, FACT_COLS, FACT_DDL, MUTABLE_FACT_COLS,
-                                PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL)
+                                PRODUCT_ATTRS, PRODUCT_COLS, PRODUCT_DDL, STAGING_DDL)
 from tallyhouse.operators.merge import TARGET_ORDER, merge_fact
 from tallyhouse.sources.files import exists, remove_own
 from tallyhouse.sources.tables import read_table
@@ -303,15 +303,21 @@ class Warehouse:
 
     # ---- writes ------------------------------------------------------
     def create_missing(self) -> "Warehouse":
-        """Create any of the three tables that does not exist yet, empty; existing ones are left alone."""
+        """Create any of the six tables (staging, dimensions, facts) that does not exist yet, empty; existing ones are left alone."""
         spark = self.spark
         for path, ddl in ((self.customers_path, CUSTOMER_DDL), (self.products_path, PRODUCT_DDL)):
             if not exists(spark, path):
                 spark.createDataFrame([], ddl).write.parquet(path)
         if not exists(spark, self.fact_path):
             write_fact_layout(spark.createDataFrame([], FACT_DDL), self.fact_path)
+        for feed, ddl in STAGING_DDL.items():
+            if not exists(spark, self.staging_path(feed)):
+                spark.createDataFrame([], ddl).write.partitionBy("feed_date").parquet(self.staging_path(feed))
         return self
 
+    def staging_path(self, feed: str) -> str:
+        return f"{self.root}/staging/{feed}"
+
     def initialize(self, customers: DataFrame, products: DataFrame, facts: DataFrame) -> "Warehouse":
         """Create the three tables in a new root from existing rows (e.g. a previous warehouse export)."""
         customers.select(*CUSTOMER_COLS).write.mode("overwrite").parquet(self.customers_path)

@@ -41,4 +41,12 @@ CUSTOMER_DDL = (
 )
 PRODUCT_DDL = "product_id BIGINT, product_name STRING, category STRING, unit_price DECIMAL(12,2)"
 
+# Typed rows of each feed; ``bad`` marks a value that the column can't hold.
+STAGING_DDL = {
+    "orders": ("record_id BIGINT, order_id BIGINT, order_timestamp TIMESTAMP_NTZ, customer_id BIGINT, product_id BIGINT, quantity INT, "
+               "total_amount DECIMAL(12,2), currency STRING, status STRING, bad BOOLEAN, feed_date DATE"),
+    "customers": f"record_id BIGINT, {CUSTOMER_DDL}, bad BOOLEAN, feed_date DATE",
+    "products": f"record_id BIGINT, {PRODUCT_DDL}, bad BOOLEAN, feed_date DATE",
+}
+
 FEEDS = ("customers", "products", "orders")

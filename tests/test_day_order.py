@@ -16,6 +16,7 @@ from tallyhouse.plans.load import apply_days
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import CUSTOMER_DDL, FACT_COLS, FACT_DDL, FROZEN_FACT_COLS, PRODUCT_DDL
 from tallyhouse.session import work_root
+from tallyhouse.sources.files import exists
 from tests.feeds_fixture import _o, build_feeds, files_for
 
 DAYS = [dt.date(2025, 12, day) for day in range(1, 7)]
@@ -172,3 +173,17 @@ def test_bad_records_are_set_aside_and_the_rest_loads(spark):
     assert aside == {("orders", 3): "bad_value", ("orders", 4): "bad_value", ("orders", 5): "missing_key", ("orders", 6): "missing_key",
                      ("orders", 7): "conflicting_values", ("orders", 8): "conflicting_values", ("customers", 1): "conflicting_values",
                      ("customers", 2): "conflicting_values", ("customers", 3): "missing_key", ("customers", 5): "bad_value"}
+
+
+def test_a_new_warehouse_has_six_tables_and_keeps_their_rows(spark):
+    wh = Warehouse(spark, work_root(spark, "new")).create_missing()
+    tables = [wh.fact_path, wh.customers_path, wh.products_path, *map(wh.staging_path, ("orders", "customers", "products"))]
+    assert all(exists(spark, path) for path in tables) and wh.facts().isEmpty()
+    lost = [_o(1, DAYS[0], 1, "2025-12-01", 1, 10, 1, 5, "USD", "placed"), _o(2, DAYS[0], 2, "2025-12-01", 1, 10, 1, 5, "USD", "placed"),
+            _o(3, DAYS[1], 1, "2025-12-01", 1, 10, 1, 6, "USD", None), _o(4, DAYS[1], 3, "2025-12-01", 1, 10, 1, 5, "USD", "placed"),
+            _o(5, DAYS[1], 4, "never", 1, 10, 1, 5, "USD", "placed"), _o(6, DAYS[1], 2, "2025-12-01", 1, 10, 1, 5, "USD", "placed")]
+    result = apply_days(wh, build_feeds(spark, orders=lost, files=files_for(DAYS[:2])), DAYS[0], DAYS[1])
+    before = table(wh.facts())
+    assert table(wh.create_missing().facts()) == before and set(before) == {1, 2}
+    assert {tuple(row)[:5] for row in changes.lost_orders(result).collect()} == {
+        (1, "outdated", DAYS[1], "failed_staging", 3), (3, "missing", DAYS[1], "failed_staging", 4)}
