@@ -207,8 +207,8 @@ def reconcile_day(spark: SparkSession, data_dir: str, ds=jobs.DEFAULT_DAY, stric
 def reconcile_backfill(spark: SparkSession, data_dir: str, start=jobs.FEED_START, end=jobs.FEED_END) -> DataFrame:
     """Per day whose orders merge ran: staged valid orders against the fact table the run wrote.
 
-    An order's current values are checked on the last day that loaded it (the
-    days before were overwritten by design); existence is checked every day.
+    Every day is compared with the rows as its load left them.  On the last day that loaded
+    an order, these must also be its current values.
     """
     res = jobs.backfill(spark, data_dir, start, end)
     plan, wh = res.plan, res.warehouse
@@ -216,15 +216,17 @@ def reconcile_backfill(spark: SparkSession, data_dir: str, start=jobs.FEED_START
     last = b.groupBy("order_id").agg(F.max("ds").alias("last_ds"))
     f = wh.facts().select("order_id", F.col("quantity").alias("fq"), F.col("total_amount").alias("fa"),
                           F.col("status").alias("fs"), F.lit(True).alias("_hit"))
+    then = wh.deliveries().select("ds", "order_id", F.struct("quantity", "total_amount", "status").alias("_then"))
     same = (F.col("quantity").eqNullSafe(F.col("fq")) & F.col("total_amount").eqNullSafe(F.col("fa"))
             & F.col("status").eqNullSafe(F.col("fs")))
+    same_then = F.struct("quantity", "total_amount", "status").eqNullSafe(F.col("_then"))
     per = (
-        b.join(last, "order_id").join(f, "order_id", "left")
+        b.join(last, "order_id").join(f, "order_id", "left").join(then, ["ds", "order_id"], "left")
         .groupBy("ds").agg(
             F.count(F.lit(1)).alias("staged_valid"),
             F.count_if(F.col("order_date") == F.col("ds")).alias("staged_for_day"),
-            F.count_if(F.col("_hit").isNull()).alias("missing"),
-            F.count_if(F.col("_hit").isNotNull() & (F.col("last_ds") == F.col("ds")) & ~same).alias("differing"),
+            F.count_if(F.col("_hit").isNull() | F.col("_then").isNull()).alias("missing"),
+            F.count_if(F.col("_hit").isNotNull() & F.col("_then").isNotNull() & (~same_then | ((F.col("last_ds") == F.col("ds")) & ~same))).alias("differing"),
         ).collect()
     )
     per = {r["ds"]: r for r in per}
