@@ -169,7 +169,7 @@ class Warehouse:
         if hidden is None:
             unfinished = self._runs().groupBy("seq").agg(F.bool_or("finished").alias("finished")).where("not finished")
             hidden = [r.seq for r in unfinished.collect()]
-        return rows.where(F.col("seq").isNull() | ~F.col("seq").isin(hidden)) if hidden else rows
+        return rows.where(F.col("seq").isNull() | ~F.col("seq").isin(*hidden)) if hidden else rows
 
     # ---- reads -------------------------------------------------------
     def dimension_path(self, which: str) -> str:
