@@ -1,10 +1,15 @@
 """Removing passages of lines that an earlier document already holds.
 
-Every line is hashed.  From each line on, and up to each line, the shortest run of lines with enough
-words is a window.  A repeated passage is the union of the windows inside it, wherever it stands and
-however its lines are spread over other documents, so a line is removed if it lies in a window that
-has an earlier place.  Neighbouring windows that repeat the same lines are joined to passages,
-which are compared byte by byte and then removed; the first occurrence stays.
+Every line is hashed, and a rolling hash over the line hashes chooses where a text is cut into chunks.
+The cuts depend only on the lines beside them, so a passage falls into the same chunks wherever it stands.
+A chunk with enough words that has an earlier place is a repeat.
+
+Passages may begin or end within a chunk.  From each line on, and up to each line, the shortest run of lines with
+enough words is a window, and windows with an earlier place are repeats, too.  Those inside a
+repeated chunk need no lookup: the chunk covers their lines, and its first occurrence holds them earlier.
+So every line goes that lies in a repeated passage, however its lines are spread over other documents.
+Neighbouring repeats of the same lines are joined to passages, which are compared byte by byte and
+then removed; the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -17,45 +22,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.id_filter import split_by_ids
-from tallyhouse.llm.text_arrays import SLICE_BYTES, map_texts, powers
+from tallyhouse.llm.text_arrays import SLICE_BYTES, map_texts, mixed, powers
 from tallyhouse.session import saved
 
 FEWEST_WORDS = 50
+CHUNK_LINES = 8  # lines of a chunk on average, where lines are short
+SPANS = "array<struct<start: long, stop: long, hash: long>>"
+CHUNKS = f"doc_id long, start long, stop long, chunk long, inner {SPANS}, crossing {SPANS}"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def windows(fewest_words: int):
-    """For rows (doc_id, lines, words), the windows of each document with the hash of their lines."""
+def _cuts(hashes: np.ndarray, words: np.ndarray, begins: np.ndarray, fewest_words: int) -> np.ndarray:
+    """The first line of each chunk.  A line that has enough words by itself is a chunk of its own."""
+    cut = np.zeros(len(hashes), bool)
+    cut[2:] = mixed(hashes[:-2] * np.uint64(3) + hashes[1:-1]) % np.uint64(CHUNK_LINES) == 0
+    cut[begins[begins + 1 < len(cut)] + 1] = False  # only one line of the text stands before it
+    long_line = words >= fewest_words
+    cut |= long_line
+    cut[1:] |= long_line[:-1]
+    cut[begins] = True
+    return np.flatnonzero(cut)
+
+
+def chunks(fewest_words: int):
+    """For rows (doc_id, lines, words), each document's chunks, with the windows inside and those that cross the end.
+
+    ``chunk`` is the hash of the chunk's lines, or null if it has too few words.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, lines, words = batch.columns
             bounds = lines.offsets.to_numpy().astype(np.int64) - lines.offsets[0].as_py()
-            hashes = lines.flatten().to_numpy().view(np.uint64)
-            total = np.concatenate([[0], np.cumsum(words.flatten().to_numpy(), dtype=np.int64)])
-            place = np.arange(len(hashes))
+            hashes, counts = lines.flatten().to_numpy().view(np.uint64), words.flatten().to_numpy()
+            up, down = powers(max(len(hashes), SLICE_BYTES) + 1)
+            summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+            total = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+            place, row = np.arange(len(hashes)), np.repeat(np.arange(len(docs)), np.diff(bounds))
+
+            def hashed(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+                return ((summed[stop] - summed[start]) * down[start]).view(np.int64)
+
             ends = np.searchsorted(total, total[:-1] + fewest_words, "left")
             begins = np.searchsorted(total, total[1:] - fewest_words, "right") - 1
             other = ends[begins] != place + 1  # the rest are windows from their first line, too
             start, stop = np.concatenate([place, begins[other]]), np.concatenate([ends, place[other] + 1])
-            row = np.repeat(np.arange(len(docs)), np.diff(bounds))
-            row = np.concatenate([row, row[other]])
-            inside = (start >= bounds[row]) & (stop <= bounds[row + 1])
-            start, stop, row = start[inside], stop[inside], row[inside]
-            up, down = powers(max(len(hashes), SLICE_BYTES) + 1)
-            summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
-            window = (summed[stop] - summed[start]) * down[start]
-            columns = [docs.take(pa.array(row)), pa.array(start - bounds[row]), pa.array(stop - bounds[row]), pa.array(window.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "window"])
+            owner = np.concatenate([row, row[other]])
+            inside = (start >= bounds[owner]) & (stop <= bounds[owner + 1])
+            start, stop = start[inside], stop[inside]
+
+            first = _cuts(hashes, counts, bounds[:-1][np.diff(bounds) > 0], fewest_words)
+            last = np.append(first[1:], len(hashes))[: len(first)]
+            holder = np.searchsorted(first, start, "right") - 1
+            crosses = stop > last[holder]
+
+            def spans(chosen: np.ndarray) -> pa.Array:
+                order = np.flatnonzero(chosen)[np.argsort(holder[chosen], kind="stable")]
+                offsets = np.searchsorted(holder[order], np.arange(len(first) + 1)).astype(np.int32)
+                begin, end = start[order], stop[order]
+                shift = bounds[row[begin]]
+                fields = [pa.array(begin - shift), pa.array(end - shift), pa.array(hashed(begin, end))]
+                return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, ["start", "stop", "hash"]))
+
+            shift = bounds[row[first]]
+            chunk = pa.array(hashed(first, last), mask=total[last] - total[first] < fewest_words)
+            columns = [docs.take(pa.array(row[first])), pa.array(first - shift), pa.array(last - shift), chunk, spans(~crosses), spans(crosses)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "chunk", "inner", "crossing"])
 
     return found
 
 
+def _with_first(spans: DataFrame, key: str, name: str) -> DataFrame:
+    """``spans`` whose ``key`` stands in several places, with the first of them.
+
+    The firsts are written before the join, so Spark knows their size and can split a very common key.
+    """
+    place = F.struct("doc_id", "start")
+    several = spans.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return spans.join(saved(several.select(key, "first"), name), key)
+
+
 def _covering(repeats: list[dict]) -> list[list[int]]:
-    """[first_doc, shift, start, stop] of as few passages as hold all lines of the given windows, which are sorted."""
+    """[first_doc, shift, start, stop] of as few passages as hold all lines of the given repeats, which are sorted."""
     joined: list[list[int]] = []
     for first_doc, shift, start, stop in map(dict.values, repeats):
         if joined and joined[-1][:2] == [first_doc, shift] and start <= joined[-1][3]:
@@ -89,14 +140,18 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     hashed = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     lined = rows.select("doc_id", hashed.alias("lines"), counted.alias("words"))
-    placed = saved(map_texts(lined, windows(fewest_words), "doc_id long, start long, stop long, window long"), "windows")
-
-    place = F.struct("doc_id", "start")
-    first = placed.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    cut = saved(map_texts(lined, chunks(fewest_words), CHUNKS), "chunks")
+
+    is_repeat = F.struct("doc_id", "start") != F.col("first")
+    long_enough = cut.where("chunk is not null")
+    again = saved(_with_first(long_enough.select("doc_id", "start", "stop", "chunk"), "chunk", "first-chunks").where(is_repeat), "repeated-chunks")
+    # a window inside a repeated chunk has an equal one in the chunk's first occurrence
+    inner = long_enough.select("doc_id", "start", "chunk", "inner").join(again, ["doc_id", "start", "chunk"], "left_anti").select("doc_id", F.inline("inner"))
+    windows = inner.union(cut.select("doc_id", F.inline("crossing")))
     shift = (F.col("start") - F.col("first.start")).alias("shift")
+    repeat = F.struct(F.col("first.doc_id").alias("first_doc"), shift, "start", "stop").alias("repeat")
     repeats = (
-        placed.join(first.select("window", "first"), "window").where(place != F.col("first"))
-        .select("doc_id", F.struct(F.col("first.doc_id").alias("first_doc"), shift, "start", "stop").alias("repeat"))
+        _with_first(windows, "hash", "first-windows").where(is_repeat).select("doc_id", repeat).union(again.select("doc_id", repeat))
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("repeat")).alias("repeats"))
     )
     return saved(map_texts(repeats, _passages, "doc_id long, start long, stop long, first_doc long, first_start long"), "passages")

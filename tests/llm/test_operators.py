@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,34 @@ def test_passages_of_lines_that_are_frequent_elsewhere(spark):
     assert rows[len(texts) - 1] == "u\nv"
 
 
+def test_long_passages_of_short_lines_whose_edges_move(spark):
+    rng = random.Random(5)
+    passages = [[prose(5000 + 100 * k + i, rng.randrange(1, 12)) for i in range(60)] for k in range(4)]
+    texts = []
+    for i in range(60):
+        whole = rng.choice(passages)
+        begin = rng.randrange(40)
+        own = [prose(20_000 + 10 * i + k, rng.randrange(1, 70)) for k in range(rng.randrange(5))]
+        texts.append("\n".join(own + whole[begin : begin + rng.randrange(3, 60)] + own[:1]))
+    rows = {row.doc_id: row.text for row in line_dedup.without_repeats(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == without_repeated_lines(texts)
+
+
+def test_a_passage_is_cut_into_the_same_chunks_wherever_it_stands():
+    rng = np.random.default_rng(3)
+    passage, before = rng.integers(0, 1 << 63, 400).astype(np.uint64), rng.integers(0, 1 << 63, 7).astype(np.uint64)
+    lines = np.concatenate([passage, before, passage])
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2]), pa.ListArray.from_arrays(pa.array([0, 400, 807], pa.int32()), pa.array(lines.view(np.int64))),
+         pa.ListArray.from_arrays(pa.array([0, 400, 807], pa.int32()), pa.array(np.full(807, 9, np.int32)))],
+        ["doc_id", "lines", "words"],
+    )
+    rows = next(line_dedup.chunks(50)([batch])).to_pylist()
+    alone = {(row["start"], row["stop"], row["chunk"]) for row in rows if row["doc_id"] == 1}
+    moved = {(row["start"] - 7, row["stop"] - 7, row["chunk"]) for row in rows if row["doc_id"] == 2}
+    assert len(alone) > 30 and len(alone - moved) <= 2
+
+
 def test_fingerprints_estimate_what_sets_say(spark):
     texts = ODD + [prose(8, 900), prose(8, 900) + " " + prose(9, 300)]
     docs = documents(spark, texts).withColumn("print", fingerprints.fingerprint(F.col("text")))
