@@ -27,8 +27,8 @@ from tallyhouse.llm.ranges import key_ranges
 from tallyhouse.llm.text_arrays import map_texts
 from tallyhouse.session import saved
 
-SHARD_BYTES = 32 << 20  # of payload, before compression
-FILE_BYTES = 256 << 20  # compressed
+SHARD_BYTES = 256 << 20  # of payload, before compression; one task writes a shard
+FILE_BYTES = 16 << 20  # compressed, so a shard usually fills several files
 LEAST_REVISIT = 1000
 WARC_DATE = "2026-01-01T00:00:00Z"
 MANIFEST = "file string, temporary string, records long, bytes long, sha1 string"
@@ -37,7 +37,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder that all executors share, and the folder's path in it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri)))
 
 
 def _base32(digest: bytes) -> str:
@@ -116,7 +116,7 @@ def write(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_byt
     # A revisit's original is sent as a row of its own, sorted just before the page, so pages move only once.
     notes = revisits(rows).select(shards.number.alias("shard"), "page_id", "digest", "original", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
     records = rows.select(shards.number.alias("shard"), "page_id", digest, F.lit(None).cast("long").alias("original"), "url", "html")
-    ordered = notes.union(records).repartition(shards.count, "shard").sortWithinPartitions(
+    ordered = notes.union(records).repartitionById(shards.count, "shard").sortWithinPartitions(
         "shard", "page_id", "digest", F.desc_nulls_last("original"), "url"
     )
 
