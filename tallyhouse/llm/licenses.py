@@ -1,9 +1,9 @@
 """Licence notices in texts, found by a positional index of rare words.
 
-The index posts every word of the notices and phrases below with its position.
-Corpus frequencies tell which of a notice's words are rarest.  Where a text has such a
-word, its postings propose where a notice would begin; the other words are then expected at their relative
-positions, and the notice's key phrases must stand in full.
+The index posts every word of the notices and phrases below with its position, and corpus frequencies tell
+how rare each word is.  Of a notice's words that a text holds, the rarest are looked up: each of their places
+proposes where the notice would begin, and only beginnings on which several words agree go on.
+There the other words are expected at their relative positions, and the notice's key phrases must stand in full.
 """
 
 from __future__ import annotations
@@ -22,30 +22,68 @@ from tallyhouse.llm.text_arrays import map_texts
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Openings of common licence notices, with the phrases without which a text is another notice.
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2.0", ["apache license version 2 0"]),
-    "mit-grant": (
+NOTICES = [
+    ("apache-2.0", "licensed under the apache license version 2.0", ["apache license version 2 0"]),
+    (
+        "mit-grant",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
         " documentation files the software to deal in the software without restriction",
         ["permission is hereby granted", "without restriction"],
     ),
-    "mit-named": ("released under the mit license", ["under the mit license"]),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", ["general public license version 3"]),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", ["general public license version 2"]),
-    "lgpl": ("under the terms of the gnu lesser general public license", ["lesser general public license"]),
-    "agpl-3.0": ("under the terms of the gnu affero general public license", ["affero general public license"]),
-    "bsd": (
+    ("mit-named", "released under the mit license", ["under the mit license"]),
+    (
+        "apache-2.0",
+        "licensed under the apache license version 2.0 the license you may not use this file except in compliance with"
+        " the license you may obtain a copy of the license at",
+        ["apache license version 2 0", "except in compliance with the license"],
+    ),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", ["general public license version 3"]),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", ["general public license version 2"]),
+    (
+        "gpl-3.0",
+        "is free software you can redistribute it and or modify it under the terms of the gnu general public license as"
+        " published by the free software foundation either version 3 of the license or at your option any later version",
+        ["gnu general public license as published", "version 3 of the license"],
+    ),
+    (
+        "gpl-2.0",
+        "is free software you can redistribute it and or modify it under the terms of the gnu general public license as"
+        " published by the free software foundation either version 2 of the license or at your option any later version",
+        ["gnu general public license as published", "version 2 of the license"],
+    ),
+    ("lgpl", "under the terms of the gnu lesser general public license", ["lesser general public license"]),
+    ("agpl-3.0", "under the terms of the gnu affero general public license", ["affero general public license"]),
+    (
+        "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted provided that"
         " the following conditions are met",
         ["redistribution and use", "are permitted provided"],
     ),
-    "mpl-2.0": ("subject to the terms of the mozilla public license v 2.0", ["mozilla public license"]),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4.0", ["cc by nc 4 0"]),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4.0", ["cc by sa 4 0"]),
-    "cc-by-4.0": ("licensed under cc by 4.0", ["cc by 4 0"]),
-    "isc": ("permission to use copy modify and or distribute this software for any purpose", ["permission to use copy modify"]),
-}
-RAREST = 3
+    (
+        "bsd-3-clause",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission",
+        ["endorse or promote products derived from this software"],
+    ),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2.0", ["mozilla public license"]),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4.0", ["cc by nc 4 0"]),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4.0", ["cc by sa 4 0"]),
+    ("cc-by-4.0", "licensed under cc by 4.0", ["cc by 4 0"]),
+    (
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        ["free and unencumbered software"],
+    ),
+    (
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held"
+        " liable for any damages arising from the use of this software",
+        ["in no event will the authors be held liable"],
+    ),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose", ["permission to use copy modify"]),
+]
+RAREST = 6  # words of a notice to look up in a text
+AGREEING = 2  # of them that must propose the same beginning
 LEAST_COVER = 0.7
 
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -66,7 +104,7 @@ class Notice:
 
 def notices() -> list[Notice]:
     whole = [Notice(label, words_of(phrase), [words_of(phrase)], True) for phrase, label in PHRASES.items()]
-    return whole + [Notice(label, words_of(text), [words_of(key) for key in keys], False) for label, (text, keys) in NOTICES.items()]
+    return whole + [Notice(label, words_of(text), [words_of(key) for key in keys], False) for label, text, keys in NOTICES]
 
 
 def rarity(docs: DataFrame) -> dict[bytes, float]:
@@ -86,25 +124,41 @@ def rarity(docs: DataFrame) -> dict[bytes, float]:
 
 
 class NoticeIndex:
-    """Postings (notice, position) of the rarest words of each notice."""
+    """Positions of every word of each notice, its rarest words first."""
 
     def __init__(self, idf: dict[bytes, float]):
-        self.idf, self.notices, self.postings = idf, notices(), defaultdict(list)
-        for number, notice in enumerate(self.notices):
-            rare = sorted(set(notice.words), key=lambda word: (-idf[word], word))[: 1 if notice.is_phrase else RAREST]
+        self.idf, self.notices, self.postings = idf, notices(), []
+        for notice in self.notices:
+            positions: dict[bytes, list[int]] = defaultdict(list)
             for position, word in enumerate(notice.words):
-                if word in rare:
-                    self.postings[word].append((number, position))
+                positions[word].append(position)
+            self.postings.append({word: positions[word] for word in sorted(positions, key=lambda word: (-idf[word], word))})
+        self.needed = [{word for key in notice.keys for word in key} for notice in self.notices]
+
+    def _proposed(self, words: list[bytes]) -> set[tuple[int, int]]:
+        """(notice, first word) wherever enough of the text's rarest words of a notice agree."""
+        held = set(words)
+        rare = {
+            number: [word for word in self.postings[number] if word in held][:RAREST]
+            for number, needed in enumerate(self.needed) if needed <= held
+        }
+        if not rare:
+            return set()
+        places: dict[bytes, list[int]] = {word: [] for chosen in rare.values() for word in chosen}
+        for place, word in enumerate(words):
+            if word in places:
+                places[word].append(place)
+        proposed = set()
+        for number, chosen in rare.items():
+            votes: Counter[int] = Counter()
+            for word in chosen:
+                votes.update({place - position for place in places[word] for position in self.postings[number][word]})
+            proposed.update((number, start) for start, agreeing in votes.items() if agreeing >= AGREEING)
+        return proposed
 
     def find(self, words: list[bytes]) -> list[tuple[str, int, int, float, bool]]:
         """(label, first word, length, cover, whether a base phrase) of each notice, in order of place."""
-        if self.postings.keys().isdisjoint(words):
-            return []
-        proposed = {
-            (number, place - position)
-            for place, word in enumerate(words) if word in self.postings
-            for number, position in self.postings[word]
-        }
+        proposed = self._proposed(words)
         found = []
         for number, start in proposed:
             notice = self.notices[number]

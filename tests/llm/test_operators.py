@@ -261,6 +261,23 @@ def test_notices_and_phrases(spark):
     assert [{m.label for m in rows[i].notices} for i in (last + 1, last + 2)] == [{"apache", "apache-2.0"}, {"mit-grant"}]
 
 
+def test_notices_of_source_files(spark):
+    # made-up file headers around the standard notices
+    gpl = """ * Example is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version."""
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at"""
+    words = "free software foundation license version 3 general public gnu published terms redistribute"
+    texts = [gpl.format(3), gpl.format(2), prose(1, 500) + "\n" + apache + "\n" + gpl.format(3), words, " ".join([words] * 50)]
+    rows = {row.doc_id: {m.label for m in row.notices} for row in licenses.scan(documents(spark, texts)).collect()}
+    assert rows[0] == {"gpl", "gpl-3.0"} and rows[1] == {"gpl", "gpl-2.0"}
+    assert rows[2] == {"apache", "apache-2.0", "gpl", "gpl-3.0"}
+    assert rows[3] == rows[4] == set()
+
+
 def test_archive_round_trip(spark):
     same = "<p>" + "x" * 2000
     pages = [(1, "http://a/", same), (2, None, same), (3, "http://a/ b\n", same), (4, "http://a/", "tiny"), (5, "http://a/", "tiny"), (6, "u", None), (7, "u", "é" * 700)]
