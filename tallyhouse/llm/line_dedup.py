@@ -98,11 +98,13 @@ def chunks(fewest_words: int):
 def _with_first(spans: DataFrame, key: str, name: str) -> DataFrame:
     """``spans`` whose ``key`` stands in several places, with the first of them.
 
-    The firsts are written before the join, so Spark knows their size and can split a very common key.
+    The firsts are written before the join, so Spark knows their size and can split a very common key, and only
+    spans that may have one of them are moved.
     """
     place = F.struct("doc_id", "start")
     several = spans.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    return spans.join(saved(several.select(key, "first"), name), key)
+    firsts = saved(several.select(key, "first"), name)
+    return split_by_ids(spans, key, firsts, key)[0].join(firsts, key)
 
 
 def _covering(repeats: list[dict]) -> list[list[int]]:
@@ -146,8 +148,9 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     long_enough = cut.where("chunk is not null")
     again = saved(_with_first(long_enough.select("doc_id", "start", "stop", "chunk"), "chunk", "first-chunks").where(is_repeat), "repeated-chunks")
     # a window inside a repeated chunk has an equal one in the chunk's first occurrence
-    inner = long_enough.select("doc_id", "start", "chunk", "inner").join(again, ["doc_id", "start", "chunk"], "left_anti").select("doc_id", F.inline("inner"))
-    windows = inner.union(cut.select("doc_id", F.inline("crossing")))
+    some, others = split_by_ids(long_enough.select("doc_id", "start", "chunk", "inner"), "chunk", again, "chunk")
+    looked_up = some.join(again, ["doc_id", "start", "chunk"], "left_anti").union(others)
+    windows = looked_up.select("doc_id", F.inline("inner")).union(cut.select("doc_id", F.inline("crossing")))
     shift = (F.col("start") - F.col("first.start")).alias("shift")
     repeat = F.struct(F.col("first.doc_id").alias("first_doc"), shift, "start", "stop").alias("repeat")
     repeats = (
