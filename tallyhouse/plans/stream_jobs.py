@@ -46,7 +46,7 @@ def streamed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     root = work_root(spark, "stream-quarantine")
     _finish(streams.stream_quarantine(spark, table_stream(spark, data_dir, "order_feed"), root, f"{root}/_ckpt"))
-    return streams.committed(spark, root, "quarantine")
+    return streams.quarantined(spark, root)
 
 
 def streamed_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.arrivals import late_file_arrivals
 from tallyhouse.operators.history import merged_dimension_days
 from tallyhouse.operators.merge import merge_dimension
-from tallyhouse.operators.staging import drop_failed_days, failed_days, stage_customers, stage_orders
+from tallyhouse.operators.staging import failed_days, stage_customers, stage_orders
 from tallyhouse.operators.validity import quarantine, valid_order
 from tallyhouse.schemas import CUSTOMER_ATTRS, CUSTOMER_COLS
-from tallyhouse.session import saved
 from tallyhouse.sources.files import exists, remove_own
 
 COMMIT_DDL = "batch_id BIGINT, part STRING"
@@ -60,61 +59,72 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> S
             .trigger(availableNow=True).start())
 
 
+def _append(spark: SparkSession, state: str, batch_id: int, table: str, rows: DataFrame, staged: DataFrame) -> None:
+    """Append a batch's ``rows`` to a table of the stream, with the days whose staging fails in this batch."""
+    part = f"part-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{state}/{table}/{part}")
+    failed_days(staged).coalesce(1).write.parquet(f"{state}/failed_days/{part}")
+    _commit(spark, state, batch_id, part)
+
+
+def _of_loaded_days(spark: SparkSession, state: str, table: str) -> DataFrame | None:
+    """The rows of days without any value that staging can't hold, whichever batch brought that value."""
+    rows = committed(spark, state, table)
+    if rows is None:
+        return None
+    failed = committed(spark, state, "failed_days").distinct()  # at most one row per calendar day
+    return rows.join(F.broadcast(failed), "feed_date", "left_anti").select(*rows.columns)
+
+
 def stream_daily_counts(spark: SparkSession, source: DataFrame, state: str, checkpoint: str) -> StreamingQuery:
-    """Running count of valid records and distinct valid order ids per order date; see :func:`daily_counts`.
+    """Count valid records and distinct valid order ids per order date; :func:`daily_counts` reads the counts.
 
-    Each batch appends its counts and the (order_date, order_id) pairs not seen before.
+    A batch only appends what it holds, one row per feed day and order, and never reads earlier ones.
     Late records of any age count; nothing is dropped.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
-        part = f"part-{uuid.uuid4().hex}"
-        staged = drop_failed_days(stage_orders(batch))
+        staged = stage_orders(batch)
         valid = staged.where(valid_order() & F.col("order_timestamp").isNotNull())
-        per_order = saved(valid.groupBy(F.to_date("order_timestamp").alias("order_date"), "order_id")
-                          .agg(F.count("*").alias("records")), "batch-orders")
-        pairs = per_order.where("order_id is not null").select("order_date", "order_id")
-        seen = committed(spark, state, "seen_pairs")
-        if seen is not None:
-            pairs = pairs.join(seen, ["order_date", "order_id"], "left_anti")
-        pairs.write.parquet(f"{state}/seen_pairs/{part}")
-        fresh = spark.read.schema(pairs.schema).parquet(f"{state}/seen_pairs/{part}").select(
-            "order_date", F.lit(1).alias("distinct_orders"), F.lit(0).alias("records"))
-        counted = per_order.select("order_date", F.lit(0).alias("distinct_orders"), "records").union(fresh)
-        _summed(counted).write.parquet(f"{state}/counts/{part}")
-        _commit(spark, state, batch_id, part)
+        orders = valid.groupBy("feed_date", F.to_date("order_timestamp").alias("order_date"), "order_id").agg(F.count("*").alias("records"))
+        _append(spark, state, batch_id, "orders", orders, staged)
 
     return _run(source, handle, checkpoint)
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("order_date").agg(F.sum("distinct_orders").alias("distinct_orders"), F.sum("records").alias("records"))
-
-
 def daily_counts(spark: SparkSession, state: str) -> DataFrame:
-    """(order_date, distinct_orders, records) over all committed batches of :func:`stream_daily_counts`."""
-    counts = committed(spark, state, "counts")
-    if counts is None:
+    """(order_date, distinct_orders, records) over all committed batches of :func:`stream_daily_counts`.
+
+    A day with a value that staging can't hold does not count, even if its records came in several batches.
+    """
+    orders = _of_loaded_days(spark, state, "orders")
+    if orders is None:
         return spark.createDataFrame([], "order_date DATE, distinct_orders BIGINT, records BIGINT")
-    return _summed(counts)
+    per_order = orders.groupBy("order_date", "order_id").agg(F.sum("records").alias("records"))
+    return per_order.groupBy("order_date").agg(F.count("order_id").alias("distinct_orders"), F.sum("records").alias("records"))
 
 
 def stream_quarantine(spark: SparkSession, source: DataFrame, state: str, checkpoint: str) -> StreamingQuery:
-    """Append invalid order records with their reasons; ``committed(spark, state, "quarantine")`` reads them.
-
-    A day whose staging fails within a batch is left out, as in the batch load.
-    """
+    """Append invalid order records with their reasons to a table; :func:`quarantined` reads it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _guard(spark, state, batch_id):
             return
-        part = f"part-{uuid.uuid4().hex}"
-        quarantine(drop_failed_days(stage_orders(batch))).write.parquet(f"{state}/quarantine/{part}")
-        _commit(spark, state, batch_id, part)
+        staged = stage_orders(batch)
+        _append(spark, state, batch_id, "quarantine", quarantine(staged), staged)
 
     return _run(source, handle, checkpoint)
 
 
+def quarantined(spark: SparkSession, state: str) -> DataFrame:
+    """(record_id, feed_date, order_id, reasons) over all committed batches of :func:`stream_quarantine`.
+
+    A day with a value that staging can't hold is left out as a whole, as in the batch load.
+    """
+    rows = _of_loaded_days(spark, state, "quarantine")
+    return spark.createDataFrame([], "record_id BIGINT, feed_date DATE, order_id BIGINT, reasons ARRAY<STRING>") if rows is None else rows
+
+
 def stream_customer_upserts(spark: SparkSession, source: DataFrame, initial: DataFrame, state: str,
                             checkpoint: str) -> StreamingQuery:
     """Merge streamed customer records into ``<state>/dim_customers`` one file day at a time.

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import quarantine_invalid_orders
 from tallyhouse.streaming import feeds as streams
-from tests.feeds_fixture import ORDER_FEED_DDL, ORDERS
+from tests.feeds_fixture import D1, D2, ORDER_FEED_DDL, ORDERS
 
 
 def finish(q):
@@ -39,7 +40,7 @@ def test_counts_and_quarantine_across_restart(spark):
     # valid records by written date: 12-06 has 100-104 from day 1 and 106 from day 2; 12-05 has 105;
     # 12-07 has the re-send of 100 (its new time) and 110
     assert counts == {"2025-12-06": (6, 6), "2025-12-05": (1, 1), "2025-12-07": (2, 2)}
-    got = sorted(r.record_id for r in streams.committed(spark, f"{root}/q", "quarantine").collect())
+    got = sorted(r.record_id for r in streams.quarantined(spark, f"{root}/q").collect())
     want = sorted(r.record_id for r in quarantine_invalid_orders(df).collect())
     assert got == want
 
@@ -53,7 +54,7 @@ def test_a_batch_stopped_before_its_commit_counts_once(spark, tmp_path, monkeypa
 
     for run, read in (
         (streams.stream_daily_counts, lambda state: streams.daily_counts(spark, state)),
-        (streams.stream_quarantine, lambda state: streams.committed(spark, state, "quarantine")),
+        (streams.stream_quarantine, lambda state: streams.quarantined(spark, state)),
     ):
         results = []
         for crash in (False, True):
@@ -67,3 +68,21 @@ def test_a_batch_stopped_before_its_commit_counts_once(spark, tmp_path, monkeypa
             finish(run(spark, source, state, f"{state}-ckpt"))
             results.append(sorted(map(str, read(state).collect())))
         assert results[0] == results[1] != []
+
+
+def test_a_failed_day_split_over_batches_is_left_out_as_a_whole(spark, tmp_path):
+    # made-up records: the last one of the first day has an amount that staging can't hold
+    too_much = (15, D1, 111, "2025-12-06T16:00:00", 1, 10, 1.0, Decimal("10000000000.000"), "USD", "placed")
+    first = [row for row in ORDERS if row[1] == D1]
+    batches = [first[:5], [row for row in ORDERS if row[1] == D2], [*first[5:], too_much]]
+    (tmp_path / "orders").mkdir()
+    source = spark.readStream.schema(ORDER_FEED_DDL).parquet(f"{tmp_path}/orders")
+    for rows in batches:
+        spark.createDataFrame(rows, ORDER_FEED_DDL).write.mode("append").parquet(f"{tmp_path}/orders")
+        finish(streams.stream_daily_counts(spark, source, f"{tmp_path}/counts", f"{tmp_path}/counts-ckpt"))
+        finish(streams.stream_quarantine(spark, source, f"{tmp_path}/bad", f"{tmp_path}/bad-ckpt"))
+    counts = {r.order_date.isoformat(): (r.distinct_orders, r.records) for r in streams.daily_counts(spark, f"{tmp_path}/counts").collect()}
+    assert counts == {"2025-12-06": (1, 1), "2025-12-07": (2, 2)}
+    everything = spark.createDataFrame([row for rows in batches for row in rows], ORDER_FEED_DDL)
+    want = quarantine_invalid_orders(everything).collect()
+    assert sorted(map(str, streams.quarantined(spark, f"{tmp_path}/bad").collect())) == sorted(map(str, want)) != []
