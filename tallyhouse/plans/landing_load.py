@@ -10,12 +10,14 @@ the staging of its own day; the other days load.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.staging import failed_days
 from tallyhouse.plans.feeds import Feeds
-from tallyhouse.plans.load import RunResult, apply_days
+from tallyhouse.plans.load import NOT_READY, RunResult, apply_days
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.landing import landing_files
 from tallyhouse.sources.scans import ORDER_KEYS, scan_csv, scan_orders_auto
@@ -50,3 +52,17 @@ def landing_feeds(spark: SparkSession, base: str, start: dt.date, end: dt.date)
 def load_landing_range(wh: Warehouse, base: str, start: dt.date, end: dt.date, threshold: int = 10) -> RunResult:
     """Load every day of [start, end] from the landing folder onto the warehouse, in date order."""
     return apply_days(wh, landing_feeds(wh.spark, base, start, end), start, end, threshold)
+
+
+def outcomes_by_feed(result: RunResult) -> DataFrame:
+    """The run's outcome per day, with ``bad_feeds``: the feeds whose file could not be read or staged.
+
+    The list is empty for days that were not ready.  It tells an operator which file to ask for again.
+    """
+    plan, spark = result.plan, result.warehouse.spark
+    failed = [failed_days(staged).select(F.col("feed_date").alias("ds"), F.lit(place).alias("place"), F.lit(feed).alias("feed"))
+              for place, (feed, staged) in enumerate(
+                  (("customers", plan.staged_customers), ("products", plan.staged_products), ("orders", plan.staged_orders)))]
+    feeds = reduce(DataFrame.unionByName, failed).groupBy("ds").agg(F.array_sort(F.collect_list(F.struct("place", "feed"))).alias("feeds"))
+    bad = F.when(F.col("outcome") != NOT_READY, F.col("feeds.feed"))
+    return result.to_df(spark).join(feeds, "ds", "left").withColumn("bad_feeds", F.coalesce(bad, F.array().cast("array<string>"))).drop("feeds")

@@ -30,6 +30,7 @@ import time
 from contextlib import contextmanager
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,11 +246,30 @@ class RunResult:
         )
 
 
+ID_RANGES = 64
+
+
+def within_id_ranges(ids: DataFrame, key: str, ranges: int = ID_RANGES) -> Column:
+    """A condition that every id in ``ids`` meets: at most ``ranges`` spans, each from a smallest to a largest id.
+
+    Parquet skips row groups whose smallest and largest id lie outside all spans, so a lookup by id
+    reads only the parts of a table that can hold one.  False when there are no ids.
+    """
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // ranges + 1
+    spans = ids.where(F.col(key).isNotNull()).groupBy(F.expr(f"(cast({key} as decimal(20, 0)) - ({low})) div {width}")).agg(
+        F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    return reduce(Column.__or__, [F.col(key).between(r.low, r.high) for r in spans])
+
+
 def merge_fact_batch(wh: Warehouse, batch: DataFrame, scratch: list[str], day_col: str = "ds") -> DataFrame:
     """A batch's latest row of each order, with ``stored_date`` where the fact table has the order already.
 
     Both are kept as batch-sized tables, whose folders are added to ``scratch``: with the
     batch's size known, Spark can send its ids to the stored pairs instead of shuffling those.
+    Only parts of the fact table whose ids lie near the batch's are read.
     """
     def kept(rows: DataFrame, name: str) -> DataFrame:
         scratch.append(wh.scratch(name))
@@ -257,7 +277,7 @@ def merge_fact_batch(wh: Warehouse, batch: DataFrame, scratch: list[str], day_co
         return wh.spark.read.schema(rows.schema).parquet(scratch[-1])
 
     latest = kept(merge_fact(empty_facts(wh.spark), batch, day_col), "facts")
-    stored = wh.base_facts().select("order_id", F.col("order_date").alias("stored_date"))
+    stored = wh.base_facts().where(within_id_ranges(latest, "order_id")).select("order_id", F.col("order_date").alias("stored_date"))
     known = kept(stored.join(latest.select("order_id"), "order_id", "left_semi"), "known-orders")
     first = F.when(F.col("stored_date").isNotNull(), F.lit(TARGET_ORDER).cast("date")).otherwise(F.col("first_loaded"))
     return latest.join(known, "order_id", "left").withColumn("first_loaded", first)

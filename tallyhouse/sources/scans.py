@@ -14,7 +14,9 @@ into positions.  No file is ever funnelled through a single task for numbering.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,12 @@ ORDER_KEYS = ("order_id", "order_timestamp", "customer_id", "product_id", "quant
 ORDER_SCAN_DDL = ("order_id STRING, order_timestamp STRING, customer_id STRING, product_id STRING, "
                   "quantity STRING, total_amount STRING, currency STRING, status STRING")
 
+HOSTLESS = r"^(\w+):///"  # file:///a and file:/a name the same file
+
+# The first key of a JSON text that is no order key, in quotes.  Everything before it is passed over without backtracking.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+UNKNOWN_KEY = rf'^(?:[^"]++|"(?:{"|".join(ORDER_KEYS)})"\s*+:|{_TEXT}(?!\s*+:))*+({_TEXT})\s*+:'
+
 
 class LandingFileError(ValueError):
     """A landing file cannot be read as its feed's format."""
@@ -34,33 +42,38 @@ def _day_from_name(path_col) -> F.Column:
     return F.to_date(F.regexp_extract(path_col, r"_(\d{8})\.[a-z]+$", 1), "yyyyMMdd")
 
 
-def with_positions(df: DataFrame, file_col: str = "_file", out: str = "position") -> DataFrame:
-    """Add the 1-based position of each row within its file (see module notes)."""
+def _numbered(df: DataFrame, **first: F.Column) -> DataFrame:
+    """Rows with ``_index``, their 0-based place within their ``_file``, and the given values of the file's first row."""
     tagged = df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_task", F.spark_partition_id())
-    splits = tagged.groupBy(file_col, "_task").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(file_col).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(file_col, "_task", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    splits = tagged.groupBy("_file", "_task").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), *[F.min_by(value, "_id").alias(name) for name, value in first.items()])
+    earlier = Window.partitionBy("_file").orderBy("_first")
+    offsets = splits.select(
+        "_file", "_task", "_first", F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        *[F.first(name).over(earlier).alias(name) for name in first])
     return (
-        tagged.join(offsets, [file_col, "_task"])
-        .withColumn(out, (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int"))
+        tagged.join(offsets, ["_file", "_task"])
+        .withColumn("_index", F.col("_before") + F.col("_id") - F.col("_first"))
         .drop("_id", "_task", "_first", "_before")
     )
 
 
-def _reader(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    fs, hpath = _fs_and_path(spark, path)
-    return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+def with_positions(df: DataFrame) -> DataFrame:
+    """Add the 1-based ``position`` of each row within its ``_file`` (see module notes)."""
+    return _numbered(df).withColumn("position", (F.col("_index") + 1).cast("int")).drop("_index")
+
+
+def _file_names(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Each path by the name under which Spark's readers report its file; no file is opened."""
+    names = {}
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        names[re.sub(HOSTLESS, r"\1:/", fs.makeQualified(hpath).toUri().toString())] = path
+    return names
 
 
-def peek(spark: SparkSession, path: str) -> str | None:
-    """The first line of a file (None for a zero-byte file)."""
-    reader = _reader(spark, path)
-    try:
-        line = reader.readLine()
-    finally:
-        reader.close()
-    return None if line is None else line.lstrip("\ufeff").rstrip("\r")
+def _file_name() -> F.Column:
+    return F.regexp_replace("_metadata.file_path", HOSTLESS, "$1:/")
 
 
 def _cells(raw: F.Column) -> F.Column:
@@ -68,59 +81,50 @@ def _cells(raw: F.Column) -> F.Column:
     return F.length(F.regexp_replace(F.regexp_replace(raw, '"([^"]|"")*"', ""), "[^,]", "")) + 1
 
 
-def _unreadable(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], position: str) -> DataFrame:
-    """One broken record for each file of which nothing can be read, so that its day fails."""
-    days = spark.createDataFrame([(p,) for p in paths], "path STRING").select(_day_from_name(F.col("path")).alias("ds"))
-    empty = [F.lit(None).cast("string").alias(c) for c in columns]
-    return days.select("ds", F.lit(0).alias(position), *empty, F.lit(True).alias("broken"))
-
-
 def scan_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multiline: bool = True,
              strict: bool = True) -> DataFrame:
     """Headed CSV files into (ds, line, *columns) text columns, matched by header name.
 
-    Files are grouped by header so each group is read with its own column
-    order; a column a header lacks is null.  A zero-byte file, an unknown
+    The tasks that read a file also find its header, so files may order their columns differently;
+    a column a header lacks is null.  A file without a header, an unknown
     column or a row with more cells than its header raises LandingFileError.
     Without ``strict`` such a file gives records marked as ``broken`` instead,
     which fail their own day and no other.
     """
-    groups: dict[str, list[str]] = {}
-    unreadable = []
-    for p in paths:
-        head = peek(spark, p)
-        unknown = [] if head is None else [n for n in map(str.strip, head.split(",")) if n not in columns]
-        if head is not None and not unknown:
-            groups.setdefault(head, []).append(p)
-        elif strict:
-            raise LandingFileError(f"zero-byte CSV file: {p}" if head is None else f"unknown CSV columns {unknown} in {p}")
-        else:
-            unreadable.append(p)
-    parts = [_unreadable(spark, unreadable, columns, "line")]
-    for head, files in groups.items():
-        names = [h.strip() for h in head.split(",")]
-        schema = ", ".join(f"`c{i}` STRING" for i in range(len(names))) + ", `_raw` STRING"
-        df = (
+    width = len(columns)
+    cells = F.array(*[f"c{i}" for i in range(width)])
+    n_cells = F.coalesce(_cells(F.col("_raw")), F.lit(width))  # the raw text is kept where the number differs
+    schema = ", ".join(f"`c{i}` STRING" for i in range(width)) + ", `_raw` STRING"
+    # one more row at the end of each file, so that a file without any row is seen too
+    rows = spark.createDataFrame([(name,) for name in _file_names(spark, paths)], "_file STRING").select(
+        *[F.lit(None).cast("string").alias(c) for c in (*(f"c{i}" for i in range(width)), "_raw")], "_file", F.lit(True).alias("_end"))
+    if paths:
+        rows = (
             spark.read.schema(schema)
-            .options(header="true", multiLine=str(multiline).lower(), escape='"', quote='"', mode="PERMISSIVE",
-                     enforceSchema="true", columnNameOfCorruptRecord="_raw", columnPruning="false")
-            .csv(files)
-            .withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("broken", F.coalesce(_cells(F.col("_raw")) > len(names), F.lit(False)))
+            .options(header="false", multiLine=str(multiline).lower(), escape='"', quote='"', mode="PERMISSIVE",
+                     columnNameOfCorruptRecord="_raw", columnPruning="false")
+            .csv(list(paths))
+            .select("*", _file_name().alias("_file"), F.lit(False).alias("_end"))
+            .unionByName(rows)
         )
-        if strict:
-            extra = df.where("broken").first()
-            if extra:
-                raise LandingFileError(f"row longer than its header in {extra['_file']}")
-        parts.append(with_positions(df, out="line").select(
-            _day_from_name(F.col("_file")).alias("ds"), "line",
-            *[(F.col(f"c{names.index(c)}") if c in names else F.lit(None).cast("string")).alias(c) for c in columns],
-            "broken",
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("broken") if strict else out
+    names = F.transform(F.slice(cells, 1, F.least(n_cells, F.lit(width))), lambda name: F.trim(F.ltrim(name, F.lit("\ufeff"))))
+    rows = _numbered(rows, _names=names, _width=n_cells)
+    known = F.forall("_names", lambda name: F.coalesce(name.isin(list(columns)), F.lit(False)))
+    unusable = (F.col("_width") > width) | ~known
+    found = (
+        # a file with an unusable header, or none, leaves one broken record in place of its rows
+        rows.where(F.when(unusable, F.col("_index") == 0).otherwise((F.col("_index") > 0) & ~F.col("_end")))
+        .select(
+            _day_from_name(F.col("_file")).alias("ds"), F.col("_index").cast("int").alias("line"),
+            *[F.when(~unusable, F.get(cells, F.array_position("_names", F.lit(c)).cast("int") - 1)).alias(c) for c in columns],
+            (unusable | (n_cells > F.col("_width"))).alias("broken"), "_file")
+    )
+    if not strict:
+        return found.drop("_file")
+    bad = found.where("broken").first()
+    if bad:
+        raise LandingFileError(f"{'no header of known columns' if bad.line == 0 else 'row longer than its header'} in {bad['_file']}")
+    return found.drop("broken", "_file")
 
 
 def as_orders(df: DataFrame) -> DataFrame:
@@ -146,30 +150,43 @@ def _typed_orders(df: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_keys(spark: SparkSession, paths: Sequence[str], multiline: bool) -> list[str]:
-    """Keys outside the order schema, which an explicit JSON schema would silently drop."""
-    found = spark.read.options(multiLine=str(multiline).lower(), primitivesAsString="true").json(list(paths)).columns
-    return [key for key in found if key not in (*ORDER_KEYS, "_corrupt_record")]
+@dataclass(frozen=True)
+class OrderFile:
+    """What the tasks that read an order file's text found out about it."""
 
+    path: str
+    is_array: bool
+    unknown_key: str | None  # the reader's schema would silently drop it
 
-def _scan_json(spark: SparkSession, paths: Sequence[str], multiline: bool, strict: bool) -> DataFrame:
-    layout = str(multiline).lower()
+
+def order_files(spark: SparkSession, paths: Sequence[str]) -> list[OrderFile]:
+    """The layout and first unknown key of each file that has any text; one row per file reaches the driver."""
     if not paths:
-        empty = spark.createDataFrame([], ORDER_SCAN_DDL + ", _corrupt_record STRING, _file STRING, position INT")
-        return _typed_orders(empty) if strict else as_orders(empty)
-    unknown = _unknown_keys(spark, paths, multiline)
-    if strict:
-        if unknown:
-            raise LandingFileError(f"unknown order key {unknown[0]!r}")
-        df = spark.read.schema(ORDER_SCAN_DDL).options(multiLine=layout, mode="FAILFAST").json(list(paths))
-        return _typed_orders(with_positions(df.withColumn("_file", F.col("_metadata.file_path"))))
-    odd = [p for p in paths if unknown and _unknown_keys(spark, [p], multiline)]
-    read = [p for p in paths if p not in odd]
-    out = _unreadable_orders(spark, odd)
+        return []
+    names = _file_names(spark, paths)
+    text = F.regexp_replace("value", r"^[\s\ufeff]+", "")
+    key = F.nullif(F.regexp_extract("value", UNKNOWN_KEY, 1), F.lit(""))
+    found = (
+        spark.read.text(list(paths)).select(_file_name().alias("_file"), F.substring(text, 1, 1).alias("start"), key.alias("key"),
+                                            F.monotonically_increasing_id().alias("_id"))
+        .where("start <> ''").groupBy("_file").agg(F.min_by("start", "_id").alias("start"), F.min("key").alias("key"))
+    )
+    return [OrderFile(names[r["_file"]], r.start == "[", r.key) for r in found.collect()]
+
+
+def _scan_json(spark: SparkSession, files: Sequence[OrderFile], multiline: bool, strict: bool) -> DataFrame:
+    odd = [f for f in files if f.unknown_key]
+    if strict and odd:
+        raise LandingFileError(f"unknown order key {odd[0].unknown_key} in {odd[0].path}")
+    read = [f.path for f in files if not f.unknown_key]
+    schema = ORDER_SCAN_DDL if strict else ORDER_SCAN_DDL + ", _corrupt_record STRING"
     if read:
-        df = spark.read.schema(ORDER_SCAN_DDL + ", _corrupt_record STRING").option("multiLine", layout).json(read)
-        out = out.unionByName(as_orders(with_positions(df.withColumn("_file", F.col("_metadata.file_path")))))
-    return out
+        df = (spark.read.schema(schema).options(multiLine=str(multiline).lower(), mode="FAILFAST" if strict else "PERMISSIVE")
+              .json(read).withColumn("_file", F.col("_metadata.file_path")))
+    else:
+        df = spark.createDataFrame([], schema + ", _file STRING")
+    df = with_positions(df)
+    return _typed_orders(df) if strict else as_orders(df).unionByName(_unreadable_orders(spark, [f.path for f in odd]))
 
 
 def _unreadable_orders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -180,27 +197,12 @@ def _unreadable_orders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def scan_orders_json_lines(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
     """One JSON object per line (blank lines skipped); splittable, so files may exceed a task's memory."""
-    return _scan_json(spark, paths, multiline=False, strict=strict)
+    return _scan_json(spark, order_files(spark, paths), multiline=False, strict=strict)
 
 
 def scan_orders_json_array(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
     """Files holding one JSON array of order objects (each file is read by one task)."""
-    return _scan_json(spark, paths, multiline=True, strict=strict)
-
-
-def first_non_blank(spark: SparkSession, path: str) -> str | None:
-    """The first non-blank character of a file, None when it has none."""
-    reader = _reader(spark, path)
-    try:
-        while True:
-            c = reader.read()
-            if c < 0:
-                return None
-            ch = chr(c)
-            if not ch.isspace() and ch != "\ufeff":
-                return ch
-    finally:
-        reader.close()
+    return _scan_json(spark, order_files(spark, paths), multiline=True, strict=strict)
 
 
 def scan_orders_auto(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
@@ -209,9 +211,8 @@ def scan_orders_auto(spark: SparkSession, paths: Sequence[str], strict: bool = T
     Without ``strict``, numbers are typed and a damaged file gives records marked as
     ``broken``, which fail their own day and no other.
     """
-    arrays, lines, blank = [], [], []
-    for p in paths:
-        c = first_non_blank(spark, p)
-        (blank if c is None else arrays if c == "[" else lines).append(p)
-    out = scan_orders_json_array(spark, arrays, strict).unionByName(scan_orders_json_lines(spark, lines, strict))
-    return out if strict else out.unionByName(_unreadable_orders(spark, blank))
+    files = order_files(spark, paths)
+    out = _scan_json(spark, [f for f in files if f.is_array], True, strict).unionByName(
+        _scan_json(spark, [f for f in files if not f.is_array], False, strict))
+    with_text = {f.path for f in files}
+    return out if strict else out.unionByName(_unreadable_orders(spark, [p for p in paths if p not in with_text]))

@@ -26,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.feeds import Feeds
 from tallyhouse.plans.landing_load import CUSTOMER_CSV, PRODUCT_CSV, dimension_feed
-from tallyhouse.plans.load import RESULT_DDL, apply_days
+from tallyhouse.plans.load import apply_days
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.landing import feed_file_path
-from tallyhouse.sources.scans import ORDER_KEYS, ORDER_SCAN_DDL, as_orders, peek, with_positions
+from tallyhouse.sources.scans import ORDER_KEYS, ORDER_SCAN_DDL, as_orders, with_positions
 
 STREAM_DDL = ORDER_SCAN_DDL + ", _corrupt_record STRING"
 COMMIT_DDL = "batch_id BIGINT, ds DATE, loaded BOOLEAN, committed_at TIMESTAMP_NTZ"
@@ -73,15 +73,6 @@ def _committed(spark: SparkSession, wh: Warehouse, batch_id: int) -> bool:
     return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def _dims_readable(spark: SparkSession, base: str, day: dt.date) -> bool:
-    """True when both dimension files of a day have a usable header (not empty, no unknown column)."""
-    for feed, cols in (("customers", CUSTOMER_CSV), ("products", PRODUCT_CSV)):
-        head = peek(spark, f"{base}/{feed_file_path(feed, day)}")
-        if head is None or any(h.strip() not in cols for h in head.split(",")):
-            return False
-    return True
-
-
 def _dims_landed(spark: SparkSession, base: str, day: dt.date) -> bool:
     return all(exists(spark, f"{base}/{feed_file_path(f, day)}") for f in ("customers", "products"))
 
@@ -118,25 +109,17 @@ def landing_batch_handler(spark: SparkSession, base: str, wh: Warehouse, thresho
         retry_pending(spark, base, wh, threshold, without=days)
         landed = [d for d in days if _dims_landed(spark, base, d)]
         waiting = [d for d in days if d not in landed]
-        ready = [d for d in landed if _dims_readable(spark, base, d)]
-        unreadable = [d for d in landed if d not in ready]
         label = f"landing stream, batch {batch_id}"
-        if unreadable and not wh.has_finished(f"{label}, unreadable files"):
-            # a dimension file that cannot be staged fails its day, as in the batch load
-            run = wh.begin_run()
-            run.append_run_log(spark.createDataFrame(
-                [(d, "failed_staging", None, threshold, None) for d in unreadable], RESULT_DDL))
-            run.finish_run(f"{label}, unreadable files")
-        if ready and not wh.has_finished(label):
-            orders = _orders_as_feed(batch.where(_day_of(F.col("_file")).isin(ready)))
-            load_landed_days(spark, base, wh, ready, orders, threshold, label)
+        if landed and not wh.has_finished(label):
+            orders = _orders_as_feed(batch.where(_day_of(F.col("_file")).isin(landed)))
+            load_landed_days(spark, base, wh, landed, orders, threshold, label)
         if interrupt is not None and interrupt(batch_id, days):
             raise InterruptedBatch(f"batch {batch_id} stopped before its commit")
         if waiting:
             spark.createDataFrame([(d,) for d in waiting], "ds DATE").write.mode("append").parquet(f"{wh.root}/stream_pending")
         now = dt.datetime.now().replace(microsecond=0)
         # one commit row per order file of the batch (loaded or held back); retried days are in the run log
-        spark.createDataFrame([(batch_id, d, d in ready, now) for d in days] or [(batch_id, None, False, now)],
+        spark.createDataFrame([(batch_id, d, d in landed, now) for d in days] or [(batch_id, None, False, now)],
                               COMMIT_DDL).write.mode("append").parquet(f"{wh.root}/stream_commits")
 
     return handle

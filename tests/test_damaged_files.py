@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans.landing_load import load_landing_range
+from tallyhouse.plans.landing_load import load_landing_range, outcomes_by_feed
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import work_root
 from tallyhouse.streaming.landing import start_landing_stream
@@ -40,9 +40,10 @@ def test_range_load_loses_only_the_damaged_day(spark, tmp_path, damage):
     result = load_landing_range(wh, landing(tmp_path, damage), dt.date(2026, 1, 1), dt.date(2026, 1, 2))
     assert [row["outcome"] for row in result.rows] == ["failed_staging", "loaded"]
     assert [row.order_id for row in wh.facts().collect()] == [2]
+    assert {row.ds.day: row.bad_feeds for row in outcomes_by_feed(result).collect()} == {1: [DAMAGE[damage][0]], 2: []}
 
 
-@pytest.mark.parametrize("damage", ["overlong row", "cut line", "no number"])
+@pytest.mark.parametrize("damage", DAMAGE)
 def test_stream_loses_only_the_damaged_day(spark, tmp_path, damage):
     wh = Warehouse(spark, work_root(spark, "damaged"))
     start_landing_stream(spark, landing(tmp_path, damage), wh, work_root(spark, "damaged-stream")).awaitTermination()

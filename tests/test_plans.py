@@ -8,6 +8,7 @@ from tallyhouse.operators.projection import project_fact
 from tallyhouse.operators.staging import stage_customers, stage_orders
 from tallyhouse.operators.validity import filter_valid_orders
 from tallyhouse.operators.volume import daily_order_count
+from tallyhouse.plans.load import within_id_ranges
 from tallyhouse.plans.warehouse import write_fact_layout
 from tallyhouse.session import work_root
 from tallyhouse.sources.tables import read_table
@@ -45,3 +46,16 @@ def test_no_python_in_core_plans(spark, sf001):
     for df in frames:
         text = plan_text(df)
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_lookup_by_id_skips_row_groups_that_hold_none(spark, sf001):
+    stored = read_table(spark, sf001, "stored_orders")
+    wanted = stored.where("order_id % 97 = 0").select("order_id")
+    near = within_id_ranges(wanted, "order_id", ranges=5)
+    text = plan_text(stored.where(near).select("order_date"))
+    assert "GreaterThanOrEqual(order_id" in text.split("PushedFilters: [", 1)[1]
+    assert stored.where(near).join(wanted, "order_id", "left_semi").count() == wanted.count()
+    odd = spark.createDataFrame([(-2**63,), (None,), (5,), (2**63 - 1,)], "order_id BIGINT")
+    ids = spark.createDataFrame([(-2**63,), (4,), (5,), (2**63 - 1,)], "order_id BIGINT")
+    assert [r[0] for r in ids.where(within_id_ranges(odd, "order_id")).collect()] == [-2**63, 5, 2**63 - 1]
+    assert ids.where(within_id_ranges(odd.where("order_id is null"), "order_id")).isEmpty()

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from tallyhouse.sources.landing import landing_files
-from tallyhouse.sources.scans import LandingFileError, scan_csv, scan_orders_auto, scan_orders_json_lines
+from tallyhouse.sources.scans import LandingFileError, order_files, scan_csv, scan_orders_auto, scan_orders_json_lines
 
 COLS = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 
@@ -88,3 +88,24 @@ def test_overlong_rows_with_empty_cells_fail_too(spark):
             scan_csv(spark, [path], COLS)
     fine = write(base, "landing/customers/customers_20251215.csv", 'customer_id,first_name\n1,"Ada, B"\n2\n')
     assert scan_csv(spark, [fine], COLS).count() == 2
+
+
+def test_headers_are_found_per_file_also_without_rows(spark):
+    base = tempfile.mkdtemp(prefix="scan files-")  # a space in the path
+    texts = {1: "customer_id,country\n", 2: "\n\n", 3: "", 4: "country,shoe_size\nUS,40\nCA,41\n", 5: "\ufeffcountry, customer_id\nUS,7\n",
+             6: ",".join([*COLS, "more"]) + "\n1\n"}
+    paths = [write(base, f"landing/customers/customers_2025120{day}.csv", text) for day, text in texts.items()]
+    got = {(r.ds.day, r.line, r.customer_id, r.country, r.broken) for r in scan_csv(spark, paths, COLS, strict=False).collect()}
+    assert got == {(2, 0, None, None, True), (3, 0, None, None, True), (4, 0, None, None, True), (5, 1, "7", "US", False), (6, 0, None, None, True)}
+    assert scan_csv(spark, [], COLS).count() == 0
+
+
+def test_unknown_keys_are_told_from_texts_that_look_like_them(spark):
+    base = tempfile.mkdtemp(prefix="scan-")
+    texts = {1: r'{"order_id":1,"status":"a\"coupon\":1"}', 2: '[{"order_id":2,\n"status":"coupon"},\n{"order_id":3,"coupon" : null}]',
+             3: '{"order_id":4,"status":"x: {y}"}', 4: "\n \n", 5: '\n  [\n{"order_id":5}]', 6: '{"order_id":6,"status":"' + "z" * 300_000 + '"}'}
+    paths = [write(base, f"landing/orders/orders_2025120{day}.json", text) for day, text in texts.items()]
+    assert {(f.path[-6], f.is_array, f.unknown_key) for f in order_files(spark, paths)} == {
+        ("1", False, None), ("2", True, '"coupon"'), ("3", False, None), ("5", True, None), ("6", False, None)}
+    got = sorted((r.ds.day, r.position, r.order_id, r.broken) for r in scan_orders_auto(spark, paths, strict=False).collect())
+    assert got == [(1, 1, 1, False), (2, 0, None, True), (3, 1, 4, False), (4, 0, None, True), (5, 1, 5, False), (6, 1, 6, False)]
