@@ -26,12 +26,19 @@ from tallyhouse.sources.files import _fs_and_path
 ORDER_KEYS = ("order_id", "order_timestamp", "customer_id", "product_id", "quantity", "total_amount", "currency", "status")
 ORDER_SCAN_DDL = ("order_id STRING, order_timestamp STRING, customer_id STRING, product_id STRING, "
                   "quantity STRING, total_amount STRING, currency STRING, status STRING")
+PARSED_DDL = ORDER_SCAN_DDL + ", _corrupt_record STRING"
 
 HOSTLESS = r"^(\w+):///"  # file:///a and file:/a name the same file
 
 # The first key of a JSON text that is no order key, in quotes.  Everything before it is passed over without backtracking.
 _TEXT = r'"(?:[^"\\]++|\\.)*+"'
 UNKNOWN_KEY = rf'^(?:[^"]++|"(?:{"|".join(ORDER_KEYS)})"\s*+:|{_TEXT}(?!\s*+:))*+({_TEXT})\s*+:'
+# The end of a line that holds one whole object: its brace, and the comma after it if there is one.
+OBJECT_END = rf'^\{{(?:[^"{{}}]++|{_TEXT})*+(\}}\s*+,?+)\s*+$'
+BRACKET = r"^[\s\ufeff]*+[\[\]]\s*+$"
+# The next number after a colon, and all that lies between it and the number before.
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=[\s,}])"
+NEXT_NUMBER = rf"\G((?:[^\":]++|{_TEXT}|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})"
 
 
 class LandingFileError(ValueError):
@@ -157,6 +164,30 @@ class OrderFile:
     path: str
     is_array: bool
     unknown_key: str | None  # the reader's schema would silently drop it
+    by_line: bool  # an array with each bracket and each object on a line of its own
+
+
+OPENS, INNER, LAST, CLOSES, OTHER = range(5)  # what a line of an order file holds: '[', an object and a comma, an object, ']'
+
+
+def _line_kind(text: F.Column, end: F.Column) -> F.Column:
+    return (F.when(end.endswith(","), INNER).when(end != "", LAST).when(text.rlike(r"^\[\s*+$"), OPENS)
+            .when(text.rlike(r"^\]\s*+$"), CLOSES).otherwise(OTHER))
+
+
+def _array_by_line() -> F.Column:
+    """Whether a file's lines are '[', objects with a comma after all but the last, and ']'."""
+    def lines(kind: int) -> F.Column:
+        return F.count_if(F.col("kind") == kind)
+
+    def place(kind: int) -> F.Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("_id")))
+
+    return (
+        (lines(OTHER) == 0) & (lines(OPENS) == 1) & (lines(CLOSES) == 1) & (lines(LAST) <= 1)
+        & (place(OPENS) == F.min("_id")) & (place(CLOSES) == F.max("_id"))
+        & F.coalesce(place(INNER) < place(LAST), lines(INNER) == 0)
+    )
 
 
 def order_files(spark: SparkSession, paths: Sequence[str]) -> list[OrderFile]:
@@ -164,28 +195,54 @@ def order_files(spark: SparkSession, paths: Sequence[str]) -> list[OrderFile]:
     if not paths:
         return []
     names = _file_names(spark, paths)
-    text = F.regexp_replace("value", r"^[\s\ufeff]+", "")
-    key = F.nullif(F.regexp_extract("value", UNKNOWN_KEY, 1), F.lit(""))
+    # each step uses a value of the one before more than once, and so works it out only once for each line
+    lines = spark.read.text(list(paths)).select(
+        _file_name().alias("_file"), F.regexp_replace("value", r"^[\s\ufeff]+", "").alias("text"), F.monotonically_increasing_id().alias("_id"))
+    lines = lines.where("text <> ''").select("_file", "_id", "text", F.regexp_extract("text", OBJECT_END, 1).alias("end"))
     found = (
-        spark.read.text(list(paths)).select(_file_name().alias("_file"), F.substring(text, 1, 1).alias("start"), key.alias("key"),
-                                            F.monotonically_increasing_id().alias("_id"))
-        .where("start <> ''").groupBy("_file").agg(F.min_by("start", "_id").alias("start"), F.min("key").alias("key"))
+        lines.select("_file", "_id", F.col("text").startswith("[").alias("opens"), F.nullif(F.regexp_extract("text", UNKNOWN_KEY, 1), F.lit("")).alias("key"),
+                     _line_kind(F.col("text"), F.col("end")).alias("kind"))
+        .groupBy("_file").agg(F.min_by("opens", "_id").alias("is_array"), F.min("key").alias("key"), _array_by_line().alias("by_line"))
     )
-    return [OrderFile(names[r["_file"]], r.start == "[", r.key) for r in found.collect()]
+    return [OrderFile(names[r["_file"]], r.is_array, r.key, r.by_line) for r in found.collect()]
+
+
+def _objects_by_line(spark: SparkSession, paths: Sequence[str], in_array: bool, strict: bool) -> DataFrame:
+    """Files with one object per line, which any number of tasks can share; arrays have their brackets on the first and last line."""
+    rows = (spark.read.schema(PARSED_DDL).options(mode="FAILFAST" if strict and not in_array else "PERMISSIVE")
+            .json(list(paths)).withColumn("_file", F.col("_metadata.file_path")))
+    if not in_array:
+        return with_positions(rows)
+    bad = F.col("_corrupt_record")
+    damaged = F.raise_error(F.concat(F.lit("malformed order in "), "_file")).cast("boolean") if strict else F.lit(True)
+    return (_numbered(rows).where(F.when(bad.isNull(), True).when(bad.rlike(BRACKET), False).otherwise(damaged))
+            .withColumn("position", F.col("_index").cast("int")).drop("_index"))
+
+
+def _whole_arrays(spark: SparkSession, paths: Sequence[str], strict: bool) -> DataFrame:
+    """Arrays in any other form, each parsed by one task.
+
+    Numbers are put in quotes first: the parser then keeps them as written, without going back to the file for each.
+    """
+    text = F.regexp_replace(F.ltrim("value", F.lit("\ufeff")), NEXT_NUMBER, '$1"$2"')
+    orders = F.from_json(text, f"array<struct<{ORDER_SCAN_DDL.replace(' STRING', ': STRING')}>>", {"mode": "FAILFAST" if strict else "PERMISSIVE"})
+    parsed = spark.read.text(list(paths), wholetext=True).select(F.col("_metadata.file_path").alias("_file"), orders.alias("orders"))
+    # an array that can't be parsed leaves one damaged record
+    found = parsed.select("_file", F.posexplode(F.coalesce("orders", F.array(F.lit(None)))).alias("_index", "order"))
+    return found.select("order.*", F.when(F.col("order").isNull(), "").alias("_corrupt_record"), "_file", (F.col("_index") + 1).alias("position"))
 
 
-def _scan_json(spark: SparkSession, files: Sequence[OrderFile], multiline: bool, strict: bool) -> DataFrame:
+def _scan_json(spark: SparkSession, files: Sequence[OrderFile], arrays: bool, strict: bool) -> DataFrame:
     odd = [f for f in files if f.unknown_key]
     if strict and odd:
         raise LandingFileError(f"unknown order key {odd[0].unknown_key} in {odd[0].path}")
-    read = [f.path for f in files if not f.unknown_key]
-    schema = ORDER_SCAN_DDL if strict else ORDER_SCAN_DDL + ", _corrupt_record STRING"
-    if read:
-        df = (spark.read.schema(schema).options(multiLine=str(multiline).lower(), mode="FAILFAST" if strict else "PERMISSIVE")
-              .json(read).withColumn("_file", F.col("_metadata.file_path")))
-    else:
-        df = spark.createDataFrame([], schema + ", _file STRING")
-    df = with_positions(df)
+    whole = [f.path for f in files if not f.unknown_key and arrays and not f.by_line]
+    by_line = [f.path for f in files if not f.unknown_key and f.path not in whole]
+    df = spark.createDataFrame([], f"{PARSED_DDL}, _file STRING, position INT")
+    if by_line:
+        df = df.unionByName(_objects_by_line(spark, by_line, arrays, strict))
+    if whole:
+        df = df.unionByName(_whole_arrays(spark, whole, strict))
     return _typed_orders(df) if strict else as_orders(df).unionByName(_unreadable_orders(spark, [f.path for f in odd]))
 
 
@@ -197,12 +254,12 @@ def _unreadable_orders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def scan_orders_json_lines(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
     """One JSON object per line (blank lines skipped); splittable, so files may exceed a task's memory."""
-    return _scan_json(spark, order_files(spark, paths), multiline=False, strict=strict)
+    return _scan_json(spark, order_files(spark, paths), arrays=False, strict=strict)
 
 
 def scan_orders_json_array(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
-    """Files holding one JSON array of order objects (each file is read by one task)."""
-    return _scan_json(spark, order_files(spark, paths), multiline=True, strict=strict)
+    """Files holding one JSON array of order objects; splittable if each object has a line of its own, else one task reads a file."""
+    return _scan_json(spark, order_files(spark, paths), arrays=True, strict=strict)
 
 
 def scan_orders_auto(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from tallyhouse.sources.landing import landing_files
-from tallyhouse.sources.scans import LandingFileError, order_files, scan_csv, scan_orders_auto, scan_orders_json_lines
+from tallyhouse.sources.scans import LandingFileError, order_files, scan_csv, scan_orders_auto, scan_orders_json_array, scan_orders_json_lines
 
 COLS = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 
@@ -109,3 +109,44 @@ def test_unknown_keys_are_told_from_texts_that_look_like_them(spark):
         ("1", False, None), ("2", True, '"coupon"'), ("3", False, None), ("5", True, None), ("6", False, None)}
     got = sorted((r.ds.day, r.position, r.order_id, r.broken) for r in scan_orders_auto(spark, paths, strict=False).collect())
     assert got == [(1, 1, 1, False), (2, 0, None, True), (3, 1, 4, False), (4, 0, None, True), (5, 1, 5, False), (6, 1, 6, False)]
+
+
+def an_order(number, status="placed", amount="12.50"):
+    return (f'{{"order_id": {number}, "order_timestamp": null, "customer_id": 1, "product_id": 2, "quantity": 1e1, '
+            f'"total_amount": {amount}, "currency": "USD", "status": "{status}"}}')
+
+
+def test_arrays_in_any_form_give_the_same_orders(spark):
+    base = tempfile.mkdtemp(prefix="scan-")
+    objs = [an_order(1), an_order(2, r"a\": 1.50, }] {", "-0.10"), an_order(3, "[", "7")]
+    forms = ["[\n" + ",\n".join(objs) + "\n]\n", "[" + ", ".join(objs) + "]", "\ufeff [ \n\n" + " ,\n\n".join(objs) + "\n ] ",
+             ("[" + ",".join(objs) + "]").replace(", \"", ",\n  \"").replace("{\"order", "{\n  \"order"), "[\n" + "\n,".join(objs) + "\n]"]
+    paths = [write(base, f"landing/orders/orders_2025120{i}.json", text) for i, text in enumerate(forms, 1)]
+    paths.append(write(base, "landing/orders/orders_20251209.json", "[\n]"))
+    assert [f.by_line for f in sorted(order_files(spark, paths), key=lambda f: f.path)] == [True, False, True, False, False, True]
+    want = [(1, 1, "1e1", "12.50", "placed"), (2, 2, "1e1", "-0.10", 'a": 1.50, }] {'), (3, 3, "1e1", "7", "[")]
+    for scan in (scan_orders_json_array, scan_orders_auto):
+        got = sorted((r.ds.day, r.position, r.order_id, r.quantity, r.total_amount, r.status) for r in scan(spark, paths).collect())
+        assert got == [(day, *row) for day in range(1, 6) for row in want]
+
+
+@pytest.mark.parametrize("text", ["[\n{0}\n{0}\n]", "[\n{0},\n]", "[\n{0},\n{0}", "[\n{1}\n]", "[{1}]"])
+def test_damaged_arrays_fail_or_are_marked(spark, text):
+    """Made-up damage: a missing comma, one too many, no end, a value that is no JSON."""
+    path = write(tempfile.mkdtemp(prefix="scan-"), "landing/orders/orders_20251206.json", text.format(an_order(1), an_order(2, amount="1x")))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_orders_json_array(spark, [path]).collect()
+    assert any(r.broken for r in scan_orders_auto(spark, [path], strict=False).collect())
+
+
+@pytest.mark.parametrize("between", [",\n", ", "])
+def test_an_array_is_read_a_few_times_and_not_once_per_number(spark, between):
+    path = write(tempfile.mkdtemp(prefix="scan-"), "landing/orders/orders_20251206.json",
+                 f"[{between[1:]}" + between.join(an_order(i) for i in range(2000)) + f"{between[1:]}]")
+
+    def read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = read()
+    assert len(scan_orders_json_array(spark, [path]).collect()) == 2000
+    assert read() - before < 10 * os.path.getsize(path)
