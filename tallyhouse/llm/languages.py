@@ -4,21 +4,24 @@ Each language has an interpolated Kneser-Ney model of its letters: how likely a
 mixed with shorter contexts.  The probabilities lie in sorted arrays of hashed letter groups.  A text belongs to the
 language whose model needs the fewest bits per letter.
 
-Groups of letters are counted over all given texts.  A model keeps the most frequent ones, ``MODEL_GRAMS`` for all
-languages together, so its size has a bound.  A tenth of the texts, chosen by a hash, is not counted but sets how sure
+Groups of letters are counted over all given texts, and the models keep every one.  Where there are more than
+``MODEL_GRAMS``, they are dealt into parts by their middle letters; texts are then read once for each part, and what
+the parts say of a text is added up.  So a worker's memory has a bound and no group is lost.  A tenth of the texts, chosen by a hash, is not counted but sets how sure
 a given lead in bits makes, and from how many bits per letter on a text is not in its language after all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text_arrays import SLICE_BYTES, map_texts, slices
@@ -99,16 +102,30 @@ class Model:
         """From the columns ``gram`` and ``n``.  Below the top level a group counts once for each different letter before it."""
         levels = []
         for width in range(ORDER, 0, -1):
-            once, twice = (counts["n"] == 1).sum(), (counts["n"] == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            by_context = counts["n"].groupby(counts["gram"].str[:-1])
-            total, context = by_context.transform("sum"), by_context.agg(["sum", "size"])
-            rows = zip((counts["gram"], (counts["n"] - discount) / total), (context.index, discount * context["size"] / context["sum"]), strict=True)
-            (grams, contexts), (known, weights) = rows
-            levels.append((*cls._sorted(grams, known, width), *cls._sorted(contexts, weights, width - 1)))
+            levels.append(cls._level(counts, width, cls._discount((counts["n"] == 1).sum(), (counts["n"] == 2).sum())))
             counts = counts["gram"].str[1:].value_counts().rename_axis("gram").reset_index(name="n")
         return cls(levels[::-1])
 
+    @classmethod
+    def joined(cls, counts: pd.DataFrame) -> Model:
+        """From the columns ``width``, ``gram`` and ``n`` of some groups at each level, and how many of all groups there occur ``once`` and ``twice``."""
+        levels = []
+        for width in range(1, ORDER + 1):
+            own = counts[counts["width"] == width]
+            levels.append(cls._level(own, width, cls._discount(own["once"].max(), own["twice"].max()) if len(own) else 0.5))
+        return cls(levels)
+
+    @staticmethod
+    def _discount(once: int, twice: int) -> float:
+        return once / (once + 2 * twice) if once and twice else 0.5
+
+    @classmethod
+    def _level(cls, counts: pd.DataFrame, width: int, discount: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        by_context = counts["n"].groupby(counts["gram"].str[:-1])
+        total, context = by_context.transform("sum"), by_context.agg(["sum", "size"])
+        known, weights = (counts["n"] - discount) / total, discount * context["size"] / context["sum"]
+        return *cls._sorted(counts["gram"], known, width), *cls._sorted(context.index, weights, width - 1)
+
     @staticmethod
     def _sorted(grams: pd.Series, values: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = _hashes(_codes("".join(grams)).reshape(len(grams), width))
@@ -125,31 +142,95 @@ class Model:
 
     @staticmethod
     def _looked_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+        if not len(hashes):
+            return np.full(len(wanted), missing)
         places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
         return np.where(hashes[places] == wanted, values[places], missing)
 
 
+@dataclass
+class Models:
+    """The models of all languages in ``names``, made from their counted groups one part at a time."""
+
+    names: list[str]
+    counts: DataFrame  # lang, gram, n
+    parts: int = 1
+    _levels: DataFrame | None = None
+    _latest: dict[int, Broadcast] = field(default_factory=dict)
+
+    def part(self, number: int) -> Broadcast:
+        """Every language's model of the groups of one part, on all workers; the part before is given up."""
+        if number not in self._latest:
+            for shared in self._latest.values():
+                shared.unpersist()
+            if self.parts == 1:
+                rows, fitted = self.counts.toPandas(), Model.fitted
+            else:
+                if self._levels is None:
+                    self._levels = saved(_levels(self.counts), "letter-levels")
+                # pairs and single letters serve all parts
+                middle = F.substring("gram", F.col("width") - 2, F.lit(2))
+                own = (F.ascii(middle).cast("long") * 31 + F.ascii(F.substring(middle, 2, 1))) % self.parts == number
+                rows, fitted = self._levels.where((F.col("width") <= 2) | own).toPandas(), Model.joined
+            groups = dict(iter(rows.groupby("lang")))
+            none = rows[:0]
+            models = [fitted(groups.get(name, none).drop(columns="lang").reset_index(drop=True)) for name in self.names]
+            self._latest = {number: self.counts.sparkSession.sparkContext.broadcast(models)}
+        return self._latest[number]
+
+
+def _part(groups: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the models that judges each row of letters, as ``Models.part`` deals them out."""
+    return (groups[:, 1].astype(np.int64) * 31 + groups[:, 2]) % parts
+
+
+def _levels(counts: DataFrame) -> DataFrame:
+    """(lang, width, gram, n, once, twice): groups of each width; shorter ones count once for each different letter before them."""
+    levels = [counts.select("lang", F.lit(ORDER).alias("width"), "gram", "n")]
+    for width in range(ORDER - 1, 0, -1):
+        shorter = levels[-1].groupBy("lang", F.substring("gram", 2, width).alias("gram")).agg(F.count("*").alias("n"))
+        levels.append(shorter.select("lang", F.lit(width).alias("width"), "gram", "n"))
+    found = reduce(DataFrame.unionByName, levels)
+    rare = found.groupBy("lang", "width").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    return found.join(F.broadcast(rare), ["lang", "width"])
+
+
 @dataclass
 class Classifier:
-    models: dict[str, Model]
+    models: Models
     sharpness: float = 1.0
     limits: dict[str, float] | None = None  # bits per letter
 
 
-def with_bits(docs: DataFrame, models: dict[str, Model], text: str) -> DataFrame:
+def with_bits(docs: DataFrame, models: Models, text: str) -> DataFrame:
     """Add ``bits``, what each model needs per letter (null without letters), and ``letters``, how many there are."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    if models.parts == 1 or not models.names:
+        return _judged(docs, models, 0, text)
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    found = [saved(_judged(rows.select("_row", text), models, number, text).drop(text), "judged-part") for number in range(models.parts)]
+    bits = F.array(*(F.sum(F.get("bits", F.lit(place))) for place in range(len(models.names))))
+    total = reduce(DataFrame.unionByName, found).groupBy("_row").agg(bits.alias("bits"), F.max("letters").alias("letters"))
+    return rows.join(total.withColumn("bits", F.when(F.col("letters") > 0, F.col("bits"))), "_row").drop("_row")
+
+
+def _judged(docs: DataFrame, models: Models, number: int, text: str) -> DataFrame:
+    """``with_bits`` as far as one part of the models knows."""
+    shared = models.part(number) if models.names else None
+    parts, count = models.parts, len(models.names)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(batch.schema.names.index(text))
             bits, letters = [], []
             for start, stop in slices(own):
-                groups, _, number, sizes = _groups(_letters(own.slice(start, stop - start)))
-                each = np.array([model.bits(groups) for model in shared.value.values()]).reshape(len(shared.value), len(groups))
+                groups, _, places, sizes = _groups(_letters(own.slice(start, stop - start)))
+                each = np.zeros((count, len(groups)))
+                if count:
+                    held = _part(groups, parts) == number
+                    each[:, held] = np.array([model.bits(groups[held]) for model in shared.value])
                 ends = np.cumsum(sizes)
                 for size, end in zip(sizes.tolist(), ends.tolist(), strict=True):
-                    bits.append(each[:, number[end - size : end]].mean(axis=1).tolist() if size and len(each) else None)
+                    bits.append(each[:, places[end - size : end]].mean(axis=1).tolist() if size and count else None)
                     letters.append(size)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits, pa.list_(pa.float64())), pa.array(letters, pa.int64())], [*batch.schema.names, "bits", "letters"])
 
@@ -168,14 +249,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Classifier
     own = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
     aside = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     counts = saved(gram_counts(own.where(~aside), "text", "lang"), "letter-groups")
-    languages = counts.select("lang").distinct().count()
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= MODEL_GRAMS // max(1, languages))
-    rows = kept.select("lang", "gram", "n").toPandas()
-    models = {name: Model.fitted(group[["gram", "n"]].reset_index(drop=True)) for name, group in rows.groupby("lang")}
-    if not models:
+    sizes = dict(map(tuple, counts.groupBy("lang").count().collect()))
+    models = Models(sorted(sizes), counts, max(1, -(-sum(sizes.values()) // MODEL_GRAMS)))
+    if not sizes:
         return Classifier(models)
-    place = F.array_position(F.array(*map(F.lit, models)), F.col("lang"))
+    place = F.array_position(F.array(*map(F.lit, models.names)), F.col("lang"))
     judged = saved(with_bits(own.where(aside), models, "text").where("bits is not null").select("lang", "bits", "letters", place.cast("int").alias("place")).where("place > 0"), "judged")
     misses = judged.agg(*(F.avg(F.pow(1 - F.element_at(_likelihoods(value), F.col("place")), 2)) for value in SHARPNESS)).first()
     limits = judged.groupBy("lang").agg(F.percentile_approx(F.element_at("bits", F.col("place")), USUAL)).collect()
@@ -191,8 +269,8 @@ def identify(docs: DataFrame, classifier: Classifier, key: str = "doc_id", text:
     so does every text if nothing was learned.  Ties go to the language first in order of names.
     """
     judged = with_bits(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), classifier.models, "text").drop("text")
-    names = F.array(*map(F.lit, classifier.models)).cast("array<string>")
-    limits = F.array(*(F.lit((classifier.limits or {}).get(name, float("inf"))) for name in classifier.models)).cast("array<double>")
+    names = F.array(*map(F.lit, classifier.models.names)).cast("array<string>")
+    limits = F.array(*(F.lit((classifier.limits or {}).get(name, float("inf"))) for name in classifier.models.names)).cast("array<double>")
     least = F.array_min("bits")
     place = F.array_position("bits", least).cast("int")
     known = F.col("bits").isNotNull()

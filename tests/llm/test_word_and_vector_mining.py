@@ -110,6 +110,21 @@ def test_languages_of_unseen_texts(spark):
     assert rows[600].lang_pred in SYLLABLES and not rows[600].accepted
 
 
+def test_rare_letter_groups_count_however_many_there_are(spark, monkeypatch):
+    rng = random.Random(5)
+    known = [(i, sentence(rng, lang, 30), lang) for i, lang in enumerate([*SYLLABLES] * 20)] + [(90, "漢字 é", "bb")]
+    fresh = [(i, sentence(rng, lang, 12) + " 漢字", None) for i, lang in enumerate([*SYLLABLES] * 5)] + [(7, None, None), (None, "--", None)]
+    known, fresh = (spark.createDataFrame(rows, "doc_id long, text string, lang string") for rows in (known, fresh))
+
+    def found():
+        rows = languages.identify(fresh, languages.train(known)).collect()
+        return sorted(((str(r.doc_id), r.lang_pred, r.accepted, round(r.score, 9), round(r.bits_per_letter or 0, 9)) for r in rows))
+
+    whole = found()
+    monkeypatch.setattr(languages, "MODEL_GRAMS", 400)
+    assert found() == whole and languages.train(known).models.parts > 2
+
+
 def test_model_probabilities_add_up(spark):
     rng = random.Random(4)
     counts = languages.gram_counts(spark.createDataFrame([(sentence(rng, "cc", 400), "cc")], "text string, lang string"), "text", "lang").toPandas()
