@@ -4,7 +4,9 @@ Features are built with built-in expressions and joins that aggregate first:
 order size and amount, currency mismatch, weekday and hour, the product's
 category and price, the customer's country, and the customer's and product's
 smoothed historical return rates (taken from orders before the training window,
-so no row sees its own label).  Spark ML fits the
+so no row sees its own label).  What is known of each customer and of each product
+is put together first, so orders meet each of the two tables once.  The rows of the fit
+are stored, since fitting reads them again and again.  Spark ML fits the
 model on executors; only the coefficients reach the driver.
 """
 
@@ -20,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import saved
+
 RETURNED = ("returned", "cancelled")
 _PRIOR_WEIGHT = 20.0
 
@@ -30,14 +34,15 @@ def _rates(train: DataFrame, key: str, prior: float) -> DataFrame:
     )
 
 
-def _features(orders: DataFrame, customers: DataFrame, products: DataFrame, c_rates, p_rates, prior: float) -> DataFrame:
+def _features(orders: DataFrame, customers: DataFrame, products: DataFrame, prior: float, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and the features; customers and products come with their return rates."""
+    needed = dict.fromkeys([*keep, "customer_id", "product_id", "quantity", "total_amount", "currency_mismatch_flag", "order_timestamp_utc"])
     return (
-        orders.join(products.select("product_id", "category", "unit_price"), "product_id", "left")
-        .join(customers.select("customer_id", "country"), "customer_id", "left")
-        .join(c_rates, "customer_id", "left")
-        .join(p_rates, "product_id", "left")
+        orders.select(*needed)
+        .join(products, "product_id", "left")
+        .join(customers, "customer_id", "left")
         .select(
-            "*",
+            *keep,
             F.log1p(F.coalesce(F.col("quantity").cast("double"), F.lit(0.0))).alias("f_qty"),
             F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0))).alias("f_amount"),
             F.log1p(F.coalesce(F.col("unit_price").cast("double"), F.lit(0.0))).alias("f_price"),
@@ -64,7 +69,8 @@ def return_risk(stored_orders: DataFrame, customers: DataFrame, products: DataFr
     train = labelled.where((F.col("order_date") >= F.lit(rates_until)) & (F.col("order_date") < F.lit(split_date)))
     test = labelled.where(F.col("order_date") >= F.lit(split_date))
     prior = earlier.agg(F.avg("label")).collect()[0][0] or 0.0
-    c_rates, p_rates = _rates(earlier, "customer_id", prior), _rates(earlier, "product_id", prior)
+    customers = saved(customers.select("customer_id", "country").join(_rates(earlier, "customer_id", prior), "customer_id", "full"), "customer-rates")
+    products = saved(products.select("product_id", "category", "unit_price").join(_rates(earlier, "product_id", prior), "product_id", "full"), "product-rates")
     cats = ["f_dow", "f_category", "f_country"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]))
@@ -72,13 +78,14 @@ def return_risk(stored_orders: DataFrame, customers: DataFrame, products: DataFr
         inputCols=["f_qty", "f_amount", "f_price", "f_flag", "f_hour", "f_crate", "f_prate"] + [f"{c}_v" for c in cats],
         outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(_features(train, customers, products, c_rates, p_rates, prior))
+    model = Pipeline(stages=stages).fit(saved(_features(train, customers, products, prior, ["label"]), "risk-features"))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(
-        model.transform(_features(test, customers, products, c_rates, p_rates, prior)))
-    scored = model.transform(_features(new_orders, customers, products, c_rates, p_rates, prior))
+        model.transform(_features(test, customers, products, prior, ["label"])))
+    ids = ["record_id", "order_id", "customer_id", "product_id"]
+    scored = model.transform(_features(new_orders, customers, products, prior, ids))
     risk = vector_to_array("probability")[1]
     out = scored.select(
-        "record_id", "order_id", "customer_id", "product_id", risk.alias("risk"),
+        *ids, risk.alias("risk"),
         F.when(risk >= 0.2, "high").when(risk >= 0.08, "medium").otherwise("low").alias("band"),
     )
     return out, float(auc)

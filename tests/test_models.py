@@ -31,3 +31,5 @@ def test_risk_rates_do_not_hold_the_labels_of_the_fit(spark):
     new = stored.where("order_date = '2025-09-01'").selectExpr("order_id AS record_id", "*")
     scores, _ = return_risk(stored, spark.createDataFrame([], CUSTOMER_DDL), spark.createDataFrame([], PRODUCT_DDL), new)
     assert len({round(row["risk"], 9) for row in scores.collect()}) == 1
+    joins = [line for line in scores._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert len(joins) == 2  # orders meet customers and products once each
