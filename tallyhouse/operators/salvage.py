@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.validity import valid_order
+from tallyhouse.session import saved
 
 ASIDE_DDL = "feed STRING, feed_date DATE, record_id BIGINT, reason STRING"
 
@@ -39,6 +40,8 @@ def without_bad_records(orders: DataFrame, customers: DataFrame, products: DataF
         "customers": _sorted_out(customers, "customer_id", always, F.col("customer_id").isNull()),
         "products": _sorted_out(products, "product_id", always, F.col("product_id").isNull()),
     }
+    # stored, since both the load and the list of what was set aside read them
+    found = {feed: saved(rows, f"sorted-{feed}") for feed, rows in found.items()}
     kept = tuple(rows.where("reason is null").drop("reason").withColumn("bad", F.lit(False)) for rows in found.values())
     aside = None
     for feed, rows in found.items():

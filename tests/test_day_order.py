@@ -11,8 +11,9 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.operators.salvage import without_bad_records
 from tallyhouse.plans import changes
-from tallyhouse.plans.load import apply_days
+from tallyhouse.plans.load import apply_days, stage_feeds
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import CUSTOMER_DDL, FACT_COLS, FACT_DDL, FROZEN_FACT_COLS, PRODUCT_DDL
 from tallyhouse.session import work_root
@@ -175,6 +176,13 @@ def test_bad_records_are_set_aside_and_the_rest_loads(spark):
                      ("customers", 2): "conflicting_values", ("customers", 3): "missing_key", ("customers", 5): "bad_value"}
 
 
+def test_records_are_sorted_out_once_for_the_load_and_the_list(spark):
+    feeds = build_feeds(spark, orders=[_o(1, DAYS[0], 20, "2025-12-01", 1, 10, 1, 5, "USD", "placed")], files=files_for(DAYS[:1]))
+    kept, aside = without_bad_records(*stage_feeds(feeds))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (*kept, aside)]
+    assert not any(step in plan for plan in plans for step in ("Window", "Aggregate"))
+
+
 def test_a_new_warehouse_has_six_tables_and_keeps_their_rows(spark):
     wh = Warehouse(spark, work_root(spark, "new")).create_missing()
     tables = [wh.fact_path, wh.customers_path, wh.products_path, *map(wh.staging_path, ("orders", "customers", "products"))]
