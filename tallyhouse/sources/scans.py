@@ -8,8 +8,9 @@ Positions without a per-file window: rows are tagged with
 ``monotonically_increasing_id`` at the scan, where ids are consecutive inside a
 task and a file's splits are read in offset order.  One small aggregate per
 (file, task) gives each split's first id and row count; a running sum over
-that small table gives each split's offset in its file, and a join turns ids
-into positions.  No file is ever funnelled through a single task for numbering.
+that small table gives each split's offset in its file.  It is sent to all tasks,
+which turn ids into positions where they read the rows: no row is shuffled for
+its number.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _numbered(df: DataFrame, **first: F.Column) -> DataFrame:
         "_file", "_task", "_first", F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         *[F.first(name).over(earlier).alias(name) for name in first])
     return (
-        tagged.join(offsets, ["_file", "_task"])
+        tagged.join(F.broadcast(offsets), ["_file", "_task"])
         .withColumn("_index", F.col("_before") + F.col("_id") - F.col("_first"))
         .drop("_id", "_task", "_first", "_before")
     )

@@ -150,3 +150,21 @@ def test_an_array_is_read_a_few_times_and_not_once_per_number(spark, between):
     before = read()
     assert len(scan_orders_json_array(spark, [path]).collect()) == 2000
     assert read() - before < 10 * os.path.getsize(path)
+
+
+def test_numbering_rows_does_not_shuffle_them(spark):
+    base = tempfile.mkdtemp(prefix="scan-")
+    array = write(base, "landing/orders/orders_20251206.json", "[\n" + ",\n".join(an_order(i) for i in range(1, 2001)) + "\n]")
+    lines = write(base, "landing/orders/orders_20251207.json", "\n".join(an_order(i) for i in range(1, 2001)))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "50000"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        orders = scan_orders_auto(spark, [array, lines])
+        assert "SortMergeJoin" not in orders._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.ds.day, r.position, r.order_id) for r in orders.collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == [(day, i, i) for day in (6, 7) for i in range(1, 2001)]
