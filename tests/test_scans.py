@@ -1,10 +1,12 @@
 """Landing-file scans over small files written by the test (odd rows included; all content is made up)."""
 
+import datetime
 import os
 import tempfile
 
 import pytest
 
+from tallyhouse.plans.landing_load import landing_feeds
 from tallyhouse.sources.landing import landing_files
 from tallyhouse.sources.scans import LandingFileError, order_files, scan_csv, scan_orders_auto, scan_orders_json_array, scan_orders_json_lines
 
@@ -168,3 +170,20 @@ def test_numbering_rows_does_not_shuffle_them(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert got == [(day, i, i) for day in (6, 7) for i in range(1, 2001)]
+
+
+def test_landing_feeds_number_their_rows_without_a_shuffle(spark):
+    base = tempfile.mkdtemp(prefix="scan-")
+    write(base, "landing/customers/customers_20251206.csv", "customer_id,first_name\n1,Ada\n2,Bo\n")
+    write(base, "landing/products/products_20251206.csv", "product_id,product_name\n2,Pen\n")
+    write(base, "landing/orders/orders_20251206.json", f"[\n{an_order(7)},\n{an_order(8)}\n]")
+    day, key = datetime.date(2025, 12, 6), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "-1")
+        feeds = landing_feeds(spark, base, day, day)
+        for feed, ids in ((feeds.customers, [1, 2]), (feeds.products, [2]), (feeds.orders, [7, 8])):
+            assert "SortMergeJoin" not in feed._jdf.queryExecution().executedPlan().toString()
+            assert sorted((r.record_id, r[2]) for r in feed.collect()) == list(enumerate(ids, 1))
+    finally:
+        spark.conf.set(key, before)
