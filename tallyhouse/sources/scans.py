@@ -166,6 +166,12 @@ class OrderFile:
     is_array: bool
     unknown_key: str | None  # the reader's schema would silently drop it
     by_line: bool  # an array with each bracket and each object on a line of its own
+    closed: bool  # the text ends with a closing bracket, as every whole array does
+
+    @property
+    def cut(self) -> bool:
+        """Whether it is an array that lacks its end, or has more text after it."""
+        return self.is_array and not self.closed
 
 
 OPENS, INNER, LAST, CLOSES, OTHER = range(5)  # what a line of an order file holds: '[', an object and a comma, an object, ']'
@@ -202,10 +208,11 @@ def order_files(spark: SparkSession, paths: Sequence[str]) -> list[OrderFile]:
     lines = lines.where("text <> ''").select("_file", "_id", "text", F.regexp_extract("text", OBJECT_END, 1).alias("end"))
     found = (
         lines.select("_file", "_id", F.col("text").startswith("[").alias("opens"), F.nullif(F.regexp_extract("text", UNKNOWN_KEY, 1), F.lit("")).alias("key"),
-                     _line_kind(F.col("text"), F.col("end")).alias("kind"))
-        .groupBy("_file").agg(F.min_by("opens", "_id").alias("is_array"), F.min("key").alias("key"), _array_by_line().alias("by_line"))
+                     _line_kind(F.col("text"), F.col("end")).alias("kind"), F.col("text").rlike(r"\]\s*+$").alias("closes"))
+        .groupBy("_file").agg(F.min_by("opens", "_id").alias("is_array"), F.min("key").alias("key"), _array_by_line().alias("by_line"),
+                              F.max_by("closes", "_id").alias("closed"))
     )
-    return [OrderFile(names[r["_file"]], r.is_array, r.key, r.by_line) for r in found.collect()]
+    return [OrderFile(names[r["_file"]], r.is_array, r.key, r.by_line, r.closed) for r in found.collect()]
 
 
 def _objects_by_line(spark: SparkSession, paths: Sequence[str], in_array: bool, strict: bool) -> DataFrame:
@@ -226,7 +233,9 @@ def _whole_arrays(spark: SparkSession, paths: Sequence[str], strict: bool) -> Da
     Numbers are put in quotes first: the parser then keeps them as written, without going back to the file for each.
     """
     text = F.regexp_replace(F.ltrim("value", F.lit("\ufeff")), NEXT_NUMBER, '$1"$2"')
-    orders = F.from_json(text, f"array<struct<{ORDER_SCAN_DDL.replace(' STRING', ': STRING')}>>", {"mode": "FAILFAST" if strict else "PERMISSIVE"})
+    # as a field's value: the parser ignores text after an array that stands alone
+    orders = F.from_json(F.concat(F.lit('{"orders":'), text, F.lit("}")), f"orders array<struct<{ORDER_SCAN_DDL.replace(' STRING', ': STRING')}>>",
+                         {"mode": "FAILFAST" if strict else "PERMISSIVE"})["orders"]
     parsed = spark.read.text(list(paths), wholetext=True).select(F.col("_metadata.file_path").alias("_file"), orders.alias("orders"))
     # an array that can't be parsed leaves one damaged record
     found = parsed.select("_file", F.posexplode(F.coalesce("orders", F.array(F.lit(None)))).alias("_index", "order"))
@@ -237,14 +246,18 @@ def _scan_json(spark: SparkSession, files: Sequence[OrderFile], arrays: bool, st
     odd = [f for f in files if f.unknown_key]
     if strict and odd:
         raise LandingFileError(f"unknown order key {odd[0].unknown_key} in {odd[0].path}")
-    whole = [f.path for f in files if not f.unknown_key and arrays and not f.by_line]
-    by_line = [f.path for f in files if not f.unknown_key and f.path not in whole]
+    cut = [f for f in files if f.cut and not f.unknown_key]  # known to be damaged, however large: no task need parse it whole
+    if strict and cut:
+        raise LandingFileError(f"malformed order array in {cut[0].path}: its last line does not end it")
+    readable = [f for f in files if not f.unknown_key and not f.cut]
+    whole = [f.path for f in readable if arrays and not f.by_line]
+    by_line = [f.path for f in readable if not arrays or f.by_line]
     df = spark.createDataFrame([], f"{PARSED_DDL}, _file STRING, position INT")
     if by_line:
         df = df.unionByName(_objects_by_line(spark, by_line, arrays, strict))
     if whole:
         df = df.unionByName(_whole_arrays(spark, whole, strict))
-    return _typed_orders(df) if strict else as_orders(df).unionByName(_unreadable_orders(spark, [f.path for f in odd]))
+    return _typed_orders(df) if strict else as_orders(df).unionByName(_unreadable_orders(spark, [f.path for f in odd + cut]))
 
 
 def _unreadable_orders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ DAMAGE = {
     "zero bytes": ("customers", ""),
     "unknown column": ("customers", "customer_id,shoe_size\n1,40\n"),
     "cut line": ("orders", GOOD % (1, 1) + '{"order_id": 2, "order_ti'),
+    "cut line after an array": ("orders", f'[\n{GOOD % (1, 1)}]\n{{"order_id": 2'),
     "no number": ("orders", GOOD % (1, 1) + (GOOD % (2, 1)).replace("5.0", '"five"')),
 }
 

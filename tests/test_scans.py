@@ -141,6 +141,24 @@ def test_damaged_arrays_fail_or_are_marked(spark, text):
     assert any(r.broken for r in scan_orders_auto(spark, [path], strict=False).collect())
 
 
+@pytest.mark.parametrize("array", ["[\n%s,\n%s\n]", "[%s, %s]"])
+@pytest.mark.parametrize("more", ['{"order_id": 3', an_order(3), "]", "[]"])
+def test_arrays_with_more_text_after_them_are_damaged(spark, array, more):
+    """Made-up damage: a cut order, a whole one, another bracket or another array after the end."""
+    path = write(tempfile.mkdtemp(prefix="scan-"), "landing/orders/orders_20251206.json", array % (an_order(1), an_order(2)) + "\n" + more)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_orders_auto(spark, [path]).collect()
+    assert any(r.broken for r in scan_orders_auto(spark, [path], strict=False).collect())
+
+
+def test_no_task_parses_an_array_without_its_end(spark):
+    """However large the damaged file is, its text is only looked through line by line."""
+    path = write(tempfile.mkdtemp(prefix="scan-"), "landing/orders/orders_20251206.json", f'[\n{an_order(1)}\n]\n{{"order_id": 2')
+    orders = scan_orders_auto(spark, [path], strict=False)
+    assert "FileScan" not in orders._jdf.queryExecution().executedPlan().toString()
+    assert [(r.ds.day, r.order_id, r.broken) for r in orders.collect()] == [(6, None, True)]
+
+
 @pytest.mark.parametrize("between", [",\n", ", "])
 def test_an_array_is_read_a_few_times_and_not_once_per_number(spark, between):
     path = write(tempfile.mkdtemp(prefix="scan-"), "landing/orders/orders_20251206.json",
