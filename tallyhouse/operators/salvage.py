Bad records are found in one pass over each feed (salvage_backfill)

Symptom: a backfill that sets bad records aside read and typed every feed twice before loading it.
Evidence: its plan had two scans of each feed, one for records that can't break a merge and one for the rest; over 2.8 million order records the whole run took 346 s of JVM CPU and read 41.5 million rows.
Fix: one grouping handles both kinds; a record that no merge will see gets a number of its own, so it stays a row of its own.
Effect: at 1 GB of input CPU 2378 -> 1814 s, shuffle 7.50 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.89 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 12959 -> 7732 s, shuffle 64.53 -> 64.93 GB, spill 5.50 -> 5.34 GB, read 40.12 -> 36.43 GB, longest task 104 -> 38 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 2839 -> 1579 s, shuffle 7.39 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 5.84 GB, longest task 65 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -17,13 +17,14 @@ def _sorted_out(staged: DataFrame, key: str, judged: Column, incomplete: Column)
     Rules apply in order, each to what the earlier ones left.  Only ``judged`` records can break a merge.
     """
     values = [c for c in staged.columns if c not in ("record_id", "feed_date", "bad")]
-    first = F.when(F.col("bad"), "bad_value").when(judged & incomplete, "missing_key")
+    # a record that no merge will see gets a number of its own (below zero if it is bad), and so stays a row of its own
+    number = F.monotonically_increasing_id()
+    told = staged.withColumn("_apart", F.when(F.col("bad"), -1 - number).when(~judged | incomplete, number))
     # equal records become one before keys are compared, so a record repeated often is one row of its key
-    told = staged.withColumn("reason", first).withColumn("_merges", judged & F.col("reason").isNull())
-    merging = told.where("_merges").groupBy("feed_date", *values).agg(F.min("record_id").alias("record_id"))
-    versions = F.count("*").over(Window.partitionBy("feed_date", key))
-    merging = merging.withColumn("reason", F.when(versions > 1, "conflicting_values"))
-    return told.where("not _merges").select("record_id", "feed_date", *values, "reason").unionByName(merging)
+    rows = told.groupBy("feed_date", *values, "_apart").agg(F.min("record_id").alias("record_id"))
+    versions = F.count("*").over(Window.partitionBy("feed_date", key, "_apart"))
+    reason = F.when(F.col("_apart") < 0, "bad_value").when(judged & incomplete, "missing_key").when(versions > 1, "conflicting_values")
+    return rows.select("record_id", "feed_date", *values, reason.alias("reason"))
 
 
 def without_bad_records(orders: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[tuple[DataFrame, DataFrame, DataFrame], DataFrame]:

@@ -10,13 +10,14 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.salvage import without_bad_records
+from tallyhouse.operators.salvage import _sorted_out, without_bad_records
 from tallyhouse.plans import changes
 from tallyhouse.plans.load import apply_days, stage_feeds
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import CUSTOMER_DDL, FACT_COLS, FACT_DDL, FROZEN_FACT_COLS, PRODUCT_DDL
-from tallyhouse.session import work_root
+from tallyhouse.session import saved, work_root
 from tallyhouse.sources.files import exists
 from tests.feeds_fixture import _o, build_feeds, files_for
 
@@ -183,6 +184,19 @@ def test_records_are_sorted_out_once_for_the_load_and_the_list(spark):
     assert not any(step in plan for plan in plans for step in ("Window", "Aggregate"))
 
 
+def test_records_are_read_once_to_sort_them_out(spark):
+    rows = [(1, False, 7, 5), (2, False, 7, 5), (3, True, 7, 5), (3, True, 7, 5), (4, False, None, 5), (4, False, None, 5),
+            (5, False, 8, None), (6, False, 8, 1), (7, False, 8, -1), (7, False, 8, -1)]
+    staged = saved(spark.createDataFrame([(DAYS[0], *row) for row in rows], "feed_date date, record_id long, bad boolean, order_id long, amount int"))
+    judged = F.coalesce(F.col("amount") >= 0, F.lit(True))
+    found = _sorted_out(staged, "order_id", judged, F.col("order_id").isNull())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    # only equal records that load become one; the others stay, also where they come twice
+    assert sorted((row.record_id, row.reason or "") for row in found.collect()) == [
+        (1, ""), (3, "bad_value"), (3, "bad_value"), (4, "missing_key"), (4, "missing_key"),
+        (5, "conflicting_values"), (6, "conflicting_values"), (7, ""), (7, "")]
+
+
 def test_a_new_warehouse_has_six_tables_and_keeps_their_rows(spark):
     wh = Warehouse(spark, work_root(spark, "new")).create_missing()
     tables = [wh.fact_path, wh.customers_path, wh.products_path, *map(wh.staging_path, ("orders", "customers", "products"))]
