@@ -36,6 +36,8 @@ _TEXT = r'"(?:[^"\\]++|\\.)*+"'
 UNKNOWN_KEY = rf'^(?:[^"]++|"(?:{"|".join(ORDER_KEYS)})"\s*+:|{_TEXT}(?!\s*+:))*+({_TEXT})\s*+:'
 # The end of a line that holds one whole object: its brace, and the comma after it if there is one.
 OBJECT_END = rf'^\{{(?:[^"{{}}]++|{_TEXT})*+(\}}\s*+,?+)\s*+$'
+# The same for an object that has order keys only; UNKNOWN_KEY finds nothing in such a line.
+KNOWN_OBJECT = rf'^\{{(?:[^"{{}}]++|"(?:{"|".join(ORDER_KEYS)})"\s*+:|{_TEXT}(?!\s*+:))*+(\}}\s*+,?+)\s*+$'
 BRACKET = r"^[\s\ufeff]*+[\[\]]\s*+$"
 # The next number after a colon, and all that lies between it and the number before.
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=[\s,}])"
@@ -205,10 +207,13 @@ def order_files(spark: SparkSession, paths: Sequence[str]) -> list[OrderFile]:
     # each step uses a value of the one before more than once, and so works it out only once for each line
     lines = spark.read.text(list(paths)).select(
         _file_name().alias("_file"), F.regexp_replace("value", r"^[\s\ufeff]+", "").alias("text"), F.monotonically_increasing_id().alias("_id"))
-    lines = lines.where("text <> ''").select("_file", "_id", "text", F.regexp_extract("text", OBJECT_END, 1).alias("end"))
+    # nearly all lines are whole objects with known keys: one search tells, and the others are left out
+    lines = lines.where("text <> ''").select("_file", "_id", "text", F.regexp_extract("text", KNOWN_OBJECT, 1).alias("known"))
+    odd, end = F.col("known") == "", F.col("end")
+    lines = lines.select("*", F.when(odd, F.regexp_extract("text", OBJECT_END, 1)).otherwise(F.col("known")).alias("end"))
     found = (
-        lines.select("_file", "_id", F.col("text").startswith("[").alias("opens"), F.nullif(F.regexp_extract("text", UNKNOWN_KEY, 1), F.lit("")).alias("key"),
-                     _line_kind(F.col("text"), F.col("end")).alias("kind"), F.col("text").rlike(r"\]\s*+$").alias("closes"))
+        lines.select("_file", "_id", F.col("text").startswith("[").alias("opens"), F.when(odd, F.nullif(F.regexp_extract("text", UNKNOWN_KEY, 1), F.lit(""))).alias("key"),
+                     _line_kind(F.col("text"), end).alias("kind"), ((end == "") & F.col("text").rlike(r"\]\s*+$")).alias("closes"))
         .groupBy("_file").agg(F.min_by("opens", "_id").alias("is_array"), F.min("key").alias("key"), _array_by_line().alias("by_line"),
                               F.max_by("closes", "_id").alias("closed"))
     )

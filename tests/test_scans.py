@@ -5,10 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.landing_load import landing_feeds
 from tallyhouse.sources.landing import landing_files
-from tallyhouse.sources.scans import LandingFileError, order_files, scan_csv, scan_orders_auto, scan_orders_json_array, scan_orders_json_lines
+from tallyhouse.sources.scans import (KNOWN_OBJECT, OBJECT_END, UNKNOWN_KEY, LandingFileError, order_files, scan_csv, scan_orders_auto,
+                                      scan_orders_json_array, scan_orders_json_lines)
 
 COLS = ["customer_id", "first_name", "last_name", "email", "signup_date", "country"]
 
@@ -190,6 +192,17 @@ def test_numbering_rows_does_not_shuffle_them(spark):
     assert got == [(day, i, i) for day in (6, 7) for i in range(1, 2001)]
 
 
+def test_one_search_finds_whole_objects_with_known_keys(spark):
+    """Made-up lines, whole, cut and odd: the search must agree with those for an object's end and for an unknown key."""
+    whole = [an_order(1), an_order(2, r"a\": 1.50, }] {") + " , ", '{}', '{"status" : "status", "currency":"order_id"},', '{"status":"x","coupon":1}',
+             '{"status":"coupon"}', '{"status":{"order_id":1}}', '{"order_id":["status", null]}\t', r'{"order\u005fid":1}', '{"order_id":1}]', '{"order_id":1},,', "[", "]", "x"]
+    lines = spark.createDataFrame([(line[:n],) for line in whole for n in range(1, len(line) + 1)], "line string")
+    end, key, known = (F.regexp_extract("line", search, 1) for search in (OBJECT_END, UNKNOWN_KEY, KNOWN_OBJECT))
+    found = lines.select("line", F.when(key == "", end).otherwise("").alias("want"), known.alias("known")).collect()
+    assert [row for row in found if row.want != row.known] == []
+    assert {row.line for row in found if row.known} >= {whole[0], whole[1], whole[3], whole[5], whole[7]}
+
+
 def test_landing_feeds_number_their_rows_without_a_shuffle(spark):
     base = tempfile.mkdtemp(prefix="scan-")
     write(base, "landing/customers/customers_20251206.csv", "customer_id,first_name\n1,Ada\n2,Bo\n")
